@@ -18,6 +18,7 @@ from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
 from ledgerline.plans import tracked as trk
 from ledgerline.session import fresh_dir
+from ledgerline.streaming import incremental, jobs
 from ledgerline.sources import read_parquet, write_csv, write_parquet, write_partitioned
 from ledgerline.sources.files import read_csv
 
@@ -311,3 +312,63 @@ def table_stats(spark: SparkSession, d: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, d: str) -> DataFrame:
     return aggregates.column_null_profile({name: table(spark, d, name) for name in RAW_TABLES})
+
+
+# -- incremental and streaming jobs ---------------------------------------------------
+
+def incremental_sales_load(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
+    """Clean orders loaded in ``runs`` runs cut at loaded_at values, into a fresh table."""
+    src = _orders(spark, d)
+    cuts = incremental.run_boundaries(src, "loaded_at", runs)
+    return jobs.incremental_sales_load(src, fresh_dir(spark, "clean_orders"), fresh_dir(spark, "clean_orders_state"),
+                                       cuts)
+
+
+def customer_profile_upsert(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
+    """Customer profiles merged in ``runs`` runs cut at updated_at values, into a fresh table."""
+    src = _accounts(spark, d)
+    cuts = incremental.run_boundaries(src, "updated_at", runs)
+    return jobs.customer_profile_upsert(src, fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_state"), cuts)
+
+
+def _stream(spark: SparkSession, d: str, name: str) -> DataFrame:
+    """The table's file as a file stream source (the folder, filtered to that file)."""
+    return (
+        spark.readStream.schema(table(spark, d, name).schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .parquet(d)
+    )
+
+
+def streaming_sales_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Run the streaming summary over the landed orders to the end; return the summary table."""
+    summary = fresh_dir(spark, "stream_summary")
+    q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), fresh_dir(spark, "stream_clean"), summary,
+                                  fresh_dir(spark, "stream_summary_ckpt"))
+    jobs.run_to_end(spark, q)
+    return read_parquet(spark, summary).orderBy(F.col("total_amount").desc_nulls_last(), "region")
+
+
+def streaming_record_parse(spark: SparkSession, d: str) -> DataFrame:
+    """Run the streaming record load over the record lines to the end; return the records table."""
+    records_out = fresh_dir(spark, "stream_records")
+    qs = jobs.stream_record_parse(_stream(spark, d, "record_lines"), records_out, fresh_dir(spark, "stream_quarantine"),
+                                  fresh_dir(spark, "stream_records_ckpt"))
+    jobs.run_to_end(spark, *qs)
+    return read_parquet(spark, records_out)
+
+
+def hourly_region_sales_watermark(spark: SparkSession, d: str) -> DataFrame:
+    """Run the watermarked hourly aggregate over the landed orders; return the closed hours."""
+    out = fresh_dir(spark, "hourly_sales")
+    q = (
+        jobs.hourly_region_sales(_stream(spark, d, "sales_orders"))
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", fresh_dir(spark, "hourly_sales_ckpt"))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+    jobs.run_to_end(spark, q)
+    return read_parquet(spark, out)
