@@ -181,7 +181,7 @@ WHERE email IS NOT NULL AND email <> ''
 GROUP BY email HAVING count(*) >= 2
 """
 
-CUSTOMER_PROFILES_FLAT_SQL = _LATEST_CTE + f"""
+CUSTOMER_PROFILES_SQL = _LATEST_CTE + f"""
 SELECT customer_id, first_name, last_name, email, phone,
        CASE WHEN street IS NULL AND city IS NULL AND state IS NULL AND zip_code IS NULL AND country IS NULL
             THEN NULL ELSE {{'street': street, 'city': city, 'state': state, 'zip_code': zip_code,

@@ -109,6 +109,8 @@ UNION ALL SELECT 2, 'summary', count(DISTINCT region), 3 FROM clean_sales WHERE
 
 # -- simple table operators over the landed orders --------------------------
 
+READ_SALES_PARQUET_SQL = "SELECT * FROM sales_orders"
+
 
 def select_order_columns(orders: DataFrame) -> DataFrame:
     return tx.select_columns(orders, "customer_id", "order_id")

@@ -36,8 +36,7 @@ def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     The input's other columns are kept, and ``line_text`` holds the line
     without its carriage return.
     """
-    text = strip_line_end(F.col(value_col))
-    staged = lines.withColumn(LINE_TEXT, text).withColumn(
+    staged = lines.withColumn(LINE_TEXT, strip_line_end(F.col(value_col))).withColumn(
         "__f", F.split(F.regexp_replace(F.col(LINE_TEXT), r",+\z", ""), ",", -1)
     )
     raw = {name: F.get(F.col("__f"), i) for i, name in enumerate(RECORD_FIELDS)}
@@ -47,12 +46,13 @@ def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         "total_amount": parse_double(raw["total_amount"]),
         "transaction_date": parse_timestamp(raw["transaction_date"]),
     }
-    staged = staged.select(
-        *[c for c in lines.columns],
-        F.col(LINE_TEXT),
-        F.size("__f").alias("__n"),
-        *[typed.get(name, raw[name]).alias(name) for name in RECORD_FIELDS],
+    parsed = F.struct(
+        F.size("__f").alias("__n"), *[typed.get(name, raw[name]).alias(name) for name in RECORD_FIELDS]
     )
+    # Emitting the parsed record through a generator evaluates the parsing
+    # once per line: filters on the error (such as "valid lines only") stay
+    # above it instead of being rewritten into copies of every check.
+    staged = staged.select(*lines.columns, LINE_TEXT, F.inline(F.array(parsed)))
     error = (
         F.when(F.col("__n") < len(RECORD_FIELDS), F.lit("field_count"))
         .when(F.col("quantity").isNull(), F.lit("quantity"))
@@ -62,8 +62,8 @@ def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     )
     staged = staged.withColumn("error", error)
     return staged.select(
-        *[c for c in lines.columns],
-        F.col(LINE_TEXT),
+        *lines.columns,
+        LINE_TEXT,
         *[F.when(F.col("error").isNull(), F.col(n)).alias(n) for n in RECORD_FIELDS],
         "error",
     )
@@ -82,9 +82,14 @@ def record_line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def loaded_sales_records(lines: DataFrame) -> DataFrame:
-    """Valid records, one per distinct line text (replays loaded once)."""
-    valid = parse_record_lines(lines).filter(F.col("error").isNull())
-    return valid.dropDuplicates([LINE_TEXT]).select(*RECORD_FIELDS)
+    """Valid records, one per distinct line text (replays loaded once).
+
+    Equal texts parse equally, so the distinct texts are found first (a
+    partial aggregate that collapses replays map-side) and each is parsed once.
+    """
+    texts = lines.select(strip_line_end(F.col("value")).alias("value")).distinct()
+    parsed = parse_record_lines(texts)
+    return parsed.filter(F.col("error").isNull()).select(*RECORD_FIELDS)
 
 
 def load_sales_records(
