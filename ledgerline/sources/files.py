@@ -8,6 +8,8 @@ column pruning, partition pruning).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 # CSV options that make a write followed by a read return the same values:
@@ -26,8 +28,12 @@ CSV_ROUND_TRIP_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
-# Read-side counterpart: Spark reads a quoted empty field as emptyValue.
-_CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": ""}
+# Spark reads a quoted empty field ("") as emptyValue and then treats any
+# value equal to nullValue as NULL, so with both empty an empty string would
+# read back as NULL.  Quoted empties are read as this marker instead and
+# turned back into empty strings.
+_EMPTY_MARKER = "\u0001"
+_CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": _EMPTY_MARKER}
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -49,15 +55,24 @@ def read_csv(
 
     With ``schema`` the columns are typed as declared and no inference pass
     over the data is made; without it Spark infers the types, which costs one
-    extra pass over the input.  Field text is kept exactly (no trimming) and
-    an empty unquoted field reads as NULL.
+    extra pass over the input.  Field text is kept exactly (no trimming); an
+    empty unquoted field reads as NULL and a quoted empty field as the empty
+    string.
     """
     reader = spark.read.options(**_CSV_READ_OPTIONS).option("header", str(header).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.options(**options).csv(path)
+    df = reader.options(**options).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def read_jdbc(
