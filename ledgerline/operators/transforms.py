@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline.session import checkpoint_root
 
@@ -57,78 +56,28 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 OrderSpec = str | tuple[str, str]
 
 
-
-def ntz_micros(c: Column) -> Column:
-    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ, with no time zone involved."""
-    whole_day = F.unix_date(c.cast("date")).cast("long") * 86_400_000_000
-    in_day = (
-        F.hour(c).cast("long") * 3_600_000_000
-        + F.minute(c).cast("long") * 60_000_000
-        + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")
-    )
-    return whole_day + in_day
-
-
-def _ordering_fields(df: DataFrame, order_by: Sequence[OrderSpec]) -> list[Column] | None:
-    """Translate sort specs into struct fields whose ascending order is the wanted order.
-
-    Each spec is a column name (ascending) or ``(name, "asc" | "desc")``; NULLs
-    always sort last.  Descending keys are negated, so only numeric, date and
-    timestamp columns can be descending; ``None`` is returned otherwise.
-    """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields: list[Column] = []
-    for i, spec in enumerate(order_by):
+def _sort_columns(order_by: Sequence[OrderSpec]) -> list[Column]:
+    cols = []
+    for spec in order_by:
         name, direction = (spec, "asc") if isinstance(spec, str) else spec
         c = F.col(name)
-        fields.append(c.isNull().alias(f"n{i}"))
-        if direction == "asc":
-            fields.append(c.alias(f"k{i}"))
-            continue
-        dt = types[name]
-        if isinstance(dt, T.TimestampType):
-            fields.append((-F.unix_micros(c)).alias(f"k{i}"))
-        elif isinstance(dt, T.TimestampNTZType):
-            fields.append((-ntz_micros(c)).alias(f"k{i}"))
-        elif isinstance(dt, T.DateType):
-            fields.append((-F.unix_date(c)).alias(f"k{i}"))
-        elif isinstance(dt, T.FloatType | T.DoubleType):
-            # NaN is the largest value, so it comes first in descending order.
-            fields.append((~F.isnan(c)).alias(f"nan{i}"))
-            fields.append((-c).alias(f"k{i}"))
-        elif isinstance(dt, T.NumericType):
-            fields.append((-c.cast("decimal(38,0)")).alias(f"k{i}"))
-        else:
-            return None
-    return fields
+        cols.append(c.asc_nulls_last() if direction == "asc" else c.desc_nulls_last())
+    return cols
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[OrderSpec]) -> DataFrame:
-    """One row per key: the first in ``order_by`` order (NULLs last).
+    """One row per key: the first in ``order_by`` order, NULLs last; NULL keys form one group.
 
-    Written as an aggregate of ``min(struct(ordering..., row))`` so Spark
-    combines rows map-side before the shuffle: a key holding a third of all
-    rows costs one row per map task, not a third of the data in one task.
-    Descending text keys fall back to a ``row_number`` window.
+    Each spec is a column name (ascending) or ``(name, "asc" | "desc")``.
+    Written as ``row_number() = 1`` over a window per key, which Spark plans
+    with a partial group limit before the shuffle: every map task keeps only
+    its best row per key, so a key holding a third of all rows sends one row
+    per task across the network, not a third of the data to one task.
     """
     if not keys:
         raise ValueError("keep_first needs at least one key column")
-    fields = _ordering_fields(df, order_by)
-    if fields is None:
-        return keep_first_window(df, keys, order_by)
-    row = F.struct(*[F.col(c) for c in df.columns])
-    best = F.min(F.struct(*fields, row.alias("row"))).alias("best")
-    return df.groupBy(*keys).agg(best).select("best.row.*")
-
-
-def keep_first_window(df: DataFrame, keys: Sequence[str], order_by: Sequence[OrderSpec]) -> DataFrame:
-    """Window form of :func:`keep_first`, for orderings that cannot be negated."""
-    sort_cols = []
-    for spec in order_by:
-        name, direction = (spec, "asc") if isinstance(spec, str) else spec
-        sort_cols.append(F.col(name).asc_nulls_last() if direction == "asc" else F.col(name).desc_nulls_last())
-    w = Window.partitionBy(*keys).orderBy(*sort_cols)
-    return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+    w = Window.partitionBy(*keys).orderBy(*_sort_columns(order_by))
+    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
 def dedup_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[OrderSpec] | None = None) -> DataFrame:

@@ -111,7 +111,7 @@ def customer_identity_clusters(accounts: DataFrame) -> DataFrame:
 
     cluster_id is the smallest customer_id of the cluster; cluster_size counts it.
     """
-    latest = latest_customer_accounts(accounts).select("customer_id", "email", "phone").cache()
+    latest = latest_customer_accounts(accounts).select("customer_id", "email", "phone")
     email_links = latest.select(
         "customer_id", F.concat(F.lit("e:"), _normalized_email()).alias("link")
     ).filter(F.col("link").isNotNull() & (F.col("link") != "e:"))

@@ -52,10 +52,11 @@ def test_keep_first_matches_sorted_brute_force(spark):
         assert (a[1] is None and b[1] is None) or (math.isnan(a[1]) and math.isnan(b[1])) or a[1] == b[1]
 
 
-def test_keep_first_uses_partial_aggregation(spark):
+def test_keep_first_limits_each_key_before_the_shuffle(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     plan = tx.keep_first(df, ["k"], [("v", "desc")])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_min" in plan
+    before_shuffle = plan[plan.index("Exchange"):]
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
 
 
 def test_dedup_by_requires_keys(spark):
