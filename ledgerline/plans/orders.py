@@ -455,3 +455,24 @@ def sales_by_segment(orders: DataFrame, profiles: DataFrame) -> DataFrame:
             F.sum("amount").alias("total_amount"),
         )
     )
+
+
+JOIN_ORDERS_ACCOUNTS_SQL = """
+WITH latest AS (
+  SELECT customer_id, email FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn FROM customer_accounts) a
+  WHERE rn = 1)
+SELECT o.customer_id, o.order_id, l.email FROM sales_orders o JOIN latest l ON o.customer_id = l.customer_id
+"""
+
+SALES_BY_SEGMENT_SQL = _with_clean("""
+, latest AS (
+  SELECT customer_id, loyalty_points FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS rn FROM customer_accounts) a
+  WHERE rn = 1)
+SELECT CASE WHEN l.loyalty_points >= 1000 THEN 'Premium' WHEN l.loyalty_points >= 500 THEN 'Standard'
+            WHEN l.loyalty_points IS NOT NULL THEN 'Basic' END AS segment,
+       count(*) AS orders, count(DISTINCT c.customer_id) AS customers, sum(c.amount) AS total_amount
+FROM clean_sales c JOIN latest l ON c.customer_id = l.customer_id
+GROUP BY 1
+""")

@@ -222,3 +222,131 @@ SELECT regexp_replace(value, '\r$', '') AS value, count(DISTINCT source_file) AS
        count(*) AS row_count, min(source_file) AS first_file
 FROM record_lines GROUP BY 1 HAVING count(DISTINCT source_file) >= 2
 """
+
+
+# DuckDB statement of parse_record_lines: the same checks as regular
+# expressions, and calendar validity through a cast of the rebuilt timestamp.
+PARSED_LINES_SQL = r"""
+WITH l AS (
+  SELECT source_file, line_no, value, regexp_replace(value, '\r$', '') AS line_text FROM record_lines
+), s AS (
+  SELECT *, string_split(regexp_replace(line_text, ',+$', ''), ',') AS f FROM l
+), d AS (
+  SELECT *, f[9] AS ts_text,
+         regexp_full_match(f[9], '([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(\.([0-9]{1,9}))?') AS ts_ok
+  FROM s
+), t AS (
+  SELECT source_file, line_no, value, line_text, len(f) AS n,
+    f[1] AS order_id, f[2] AS customer_id, f[3] AS product_id, f[4] AS product_name, f[5] AS category,
+    CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS quantity,
+    CASE WHEN regexp_full_match(f[7], '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*')
+         THEN TRY_CAST(trim(f[7]) AS DOUBLE) END AS unit_price,
+    CASE WHEN regexp_full_match(f[8], '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*')
+         THEN TRY_CAST(trim(f[8]) AS DOUBLE) END AS total_amount,
+    CASE WHEN ts_ok
+          AND CAST(regexp_extract(ts_text, ' ([0-9]{1,2}):', 1) AS INTEGER) <= 23
+          AND CAST(regexp_extract(ts_text, ':([0-9]{1,2}):', 1) AS INTEGER) <= 59
+          AND CAST(regexp_extract(ts_text, ':([0-9]{1,2})(\.|$)', 1) AS INTEGER) <= 59
+         THEN TRY_CAST(printf('%s-%02d-%02d %02d:%02d:%02d.%s',
+                 regexp_extract(ts_text, '^([0-9]{4})', 1),
+                 CAST(regexp_extract(ts_text, '^[0-9]{4}-([0-9]{1,2})', 1) AS INTEGER),
+                 CAST(regexp_extract(ts_text, '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1) AS INTEGER),
+                 CAST(regexp_extract(ts_text, ' ([0-9]{1,2}):', 1) AS INTEGER),
+                 CAST(regexp_extract(ts_text, ':([0-9]{1,2}):', 1) AS INTEGER),
+                 CAST(regexp_extract(ts_text, ':([0-9]{1,2})(\.|$)', 1) AS INTEGER),
+                 rpad(substr(regexp_extract(ts_text, '\.([0-9]{1,9})$', 1), 1, 6), 6, '0')) AS TIMESTAMP)
+    END AS transaction_date,
+    f[10] AS region, f[11] AS sales_person
+  FROM d
+), e AS (
+  SELECT *, CASE WHEN n < 11 THEN 'field_count' WHEN quantity IS NULL THEN 'quantity'
+                 WHEN unit_price IS NULL THEN 'unit_price' WHEN total_amount IS NULL THEN 'total_amount'
+                 WHEN transaction_date IS NULL THEN 'transaction_date' END AS error
+  FROM t
+)
+SELECT source_file, line_no, value, line_text,
+  CASE WHEN error IS NULL THEN order_id END AS order_id,
+  CASE WHEN error IS NULL THEN customer_id END AS customer_id,
+  CASE WHEN error IS NULL THEN product_id END AS product_id,
+  CASE WHEN error IS NULL THEN product_name END AS product_name,
+  CASE WHEN error IS NULL THEN category END AS category,
+  CASE WHEN error IS NULL THEN quantity END AS quantity,
+  CASE WHEN error IS NULL THEN unit_price END AS unit_price,
+  CASE WHEN error IS NULL THEN total_amount END AS total_amount,
+  CASE WHEN error IS NULL THEN transaction_date END AS transaction_date,
+  CASE WHEN error IS NULL THEN region END AS region,
+  CASE WHEN error IS NULL THEN sales_person END AS sales_person,
+  error
+FROM e
+"""
+
+_FIELDS_SQL = ("order_id, customer_id, product_id, product_name, category, quantity, unit_price, total_amount, "
+               "transaction_date, region, sales_person")
+
+PARSE_RECORD_LINES_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT source_file, line_no, {_FIELDS_SQL}, error FROM parsed
+"""
+
+RECORD_LINE_REJECTS_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT source_file, line_no, value, error FROM parsed WHERE error IS NOT NULL
+"""
+
+ADD_LINE_TOTAL_SQL = f"""
+WITH parsed AS ({PARSED_LINES_SQL})
+SELECT source_file, line_no, quantity, unit_price, quantity * unit_price AS line_value
+FROM parsed WHERE error IS NULL
+"""
+
+# The loaded records: one row per distinct valid line text.
+_LOADED_CTE = f"""
+WITH parsed AS ({PARSED_LINES_SQL}),
+loaded AS (
+  SELECT {_FIELDS_SQL} FROM (SELECT DISTINCT line_text, {_FIELDS_SQL} FROM parsed WHERE error IS NULL) x
+)
+"""
+
+LOAD_SALES_RECORDS_SQL = _LOADED_CTE + "SELECT * FROM loaded"
+
+RECORD_AMOUNT_MISMATCHES_SQL = _LOADED_CTE + """
+SELECT order_id, product_id, quantity, unit_price, total_amount, quantity * unit_price AS expected_total
+FROM loaded WHERE abs(total_amount - quantity * unit_price) > 0.005
+"""
+
+UNKNOWN_PRODUCT_LINES_SQL = _LOADED_CTE + """
+SELECT product_id, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS quantity_sum FROM loaded
+WHERE product_id NOT IN (SELECT product_id FROM product_catalog WHERE product_id IS NOT NULL)
+GROUP BY product_id
+"""
+
+CATALOG_PRICE_DEVIATION_SQL = _LOADED_CTE + """
+SELECT c.product_id, c.unit_price AS catalog_price, count(*) AS line_count,
+       count(*) FILTER (WHERE abs(l.unit_price - c.unit_price) > 0.005) AS deviating_lines
+FROM loaded l JOIN product_catalog c ON l.product_id = c.product_id
+WHERE c.unit_price IS NOT NULL GROUP BY c.product_id, c.unit_price
+"""
+
+CATEGORY_REGION_SALES_SQL = _LOADED_CTE + """
+SELECT category, region, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS quantity_sum,
+       sum(total_amount) AS amount_sum
+FROM loaded GROUP BY category, region
+"""
+
+SALES_PERSON_TOTALS_SQL = _LOADED_CTE + """
+SELECT sales_person, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+       sum(total_amount) AS amount_sum
+FROM loaded GROUP BY sales_person
+"""
+
+PRODUCT_SALES_RANKING_SQL = _LOADED_CTE + """
+SELECT product_id, quantity_sum, line_count, CAST(rank() OVER (ORDER BY quantity_sum DESC) AS INTEGER) AS sales_rank
+FROM (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS quantity_sum, count(*) AS line_count
+      FROM loaded GROUP BY product_id) p
+"""
+
+CATEGORY_PRICE_STATS_SQL = _LOADED_CTE + """
+SELECT category, count(*) AS line_count, min(unit_price) AS min_price, max(unit_price) AS max_price,
+       avg(unit_price) AS avg_price
+FROM loaded GROUP BY category
+"""
