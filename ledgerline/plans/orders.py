@@ -10,7 +10,7 @@ result over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators import aggregates as agg
@@ -402,14 +402,39 @@ def approx_region_customer_counts(orders: DataFrame, relative_error: float = 0.0
     )
 
 
-def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Median, 90th and 99th percentile of cleaned amounts per region (rank error about 1/accuracy)."""
-    clean = clean_sales(orders).filter(F.col("region").isNotNull())
-    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
-    return (
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned amounts per region.
+
+    Large regions use ``percentile_approx`` (rank error about 1/accuracy plus
+    one row).  A region with fewer than ``exact_below`` orders takes the
+    nearest-rank value exactly, rank ``round(q * n)``, from a window over its
+    own rows; such a window never holds more than ``exact_below`` rows, so
+    neither path gathers a large group in one task.
+    """
+    clean = clean_sales(orders).filter(F.col("region").isNotNull()).select("region", "amount")
+    approx = (
         clean.groupBy("region")
-        .agg(F.count(F.lit(1)).alias("orders"), q.alias("q"))
-        .select("region", "orders", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.percentile_approx("amount", list(QUANTILES), accuracy).alias("q"))
+    )
+    small = approx.filter(F.col("orders") < exact_below).select("region", "orders")
+    w = Window.partitionBy("region").orderBy(F.col("amount").asc())
+    ranked = clean.join(small, "region").withColumn("rn", F.row_number().over(w))
+
+    def nearest(q: float) -> Column:
+        target = F.greatest(F.lit(1), F.least(F.col("orders"), F.round(F.col("orders") * F.lit(q)).cast("long")))
+        return F.max(F.when(F.col("rn") == target, F.col("amount")))
+
+    exact = ranked.groupBy("region").agg(
+        *[nearest(q).alias(f"e{i}") for i, q in enumerate(QUANTILES)]
+    )
+    names = ["p50", "p90", "p99"]
+    return approx.join(exact, "region", "left").select(
+        "region",
+        "orders",
+        *[F.coalesce(F.col(f"e{i}"), F.col("q")[i]).alias(names[i]) for i in range(len(QUANTILES))],
     )
 
 
