@@ -316,19 +316,25 @@ def column_null_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # -- incremental and streaming jobs ---------------------------------------------------
 
+# Hash buckets of the incrementally maintained tables; size it so one bucket
+# holds on the order of a few hundred megabytes at the table's full size.
+TABLE_BUCKETS = 16
+
+
 def incremental_sales_load(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
     """Clean orders loaded in ``runs`` runs cut at loaded_at values, into a fresh table."""
     src = _orders(spark, d)
     cuts = incremental.run_boundaries(src, "loaded_at", runs)
     return jobs.incremental_sales_load(src, fresh_dir(spark, "clean_orders"), fresh_dir(spark, "clean_orders_state"),
-                                       cuts)
+                                       cuts, buckets=TABLE_BUCKETS)
 
 
 def customer_profile_upsert(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
     """Customer profiles merged in ``runs`` runs cut at updated_at values, into a fresh table."""
     src = _accounts(spark, d)
     cuts = incremental.run_boundaries(src, "updated_at", runs)
-    return jobs.customer_profile_upsert(src, fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_state"), cuts)
+    return jobs.customer_profile_upsert(src, fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_state"), cuts,
+                                        buckets=TABLE_BUCKETS)
 
 
 def _stream(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -344,7 +350,7 @@ def streaming_sales_summary(spark: SparkSession, d: str) -> DataFrame:
     """Run the streaming summary over the landed orders to the end; return the summary table."""
     summary = fresh_dir(spark, "stream_summary")
     q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), fresh_dir(spark, "stream_clean"), summary,
-                                  fresh_dir(spark, "stream_summary_ckpt"))
+                                  fresh_dir(spark, "stream_summary_ckpt"), buckets=TABLE_BUCKETS)
     jobs.run_to_end(spark, q)
     return read_parquet(spark, summary).orderBy(F.col("total_amount").desc_nulls_last(), "region")
 

@@ -60,7 +60,6 @@ def merge_survivors(
     fresh = keep_first(updates, [key], full_order).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
-    fresh = fresh.checkpoint(eager=True)
     # One small integer per touched bucket, at most ``buckets`` values.
     touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
     if not touched:
