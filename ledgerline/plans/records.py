@@ -26,7 +26,7 @@ from ledgerline.sources import read_parquet, write_parquet, write_partitioned
 LINE_TEXT = "line_text"
 
 
-def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_record_lines(lines: DataFrame, value_col: str = "value", strict: bool = False) -> DataFrame:
     """Parse each line into the eleven typed record fields plus ``error``.
 
     One trailing carriage return is removed, then all trailing commas, then
@@ -34,7 +34,8 @@ def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     check (field_count, quantity, unit_price, total_amount,
     transaction_date) or is NULL; when it is set the eleven fields are NULL.
     The input's other columns are kept, and ``line_text`` holds the line
-    without its carriage return.
+    without its carriage return.  With ``strict=True`` the first bad line
+    fails the job instead, naming its check.
     """
     staged = lines.withColumn(LINE_TEXT, strip_line_end(F.col(value_col))).withColumn(
         "__f", F.split(F.regexp_replace(F.col(LINE_TEXT), r",+\z", ""), ",", -1)
@@ -60,6 +61,8 @@ def parse_record_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         .when(F.col("total_amount").isNull(), F.lit("total_amount"))
         .when(F.col("transaction_date").isNull(), F.lit("transaction_date"))
     )
+    if strict:
+        error = F.when(error.isNotNull(), F.raise_error(F.concat(F.lit("bad record line: "), error)))
     staged = staged.withColumn("error", error)
     return staged.select(
         *lines.columns,

@@ -98,3 +98,10 @@ def test_parse_plan_filters_once(spark):
     plan = recs.loaded_sales_records(df)._jdf.queryExecution().executedPlan().toString()
     assert "Generate" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_strict_mode_fails_on_a_bad_line(spark):
+    df = spark.createDataFrame([("f", 1, line()), ("f", 2, line(q="x"))], "source_file string, line_no long, value string")
+    assert recs.parse_record_lines(df.limit(1), strict=True).count() == 1
+    with pytest.raises(Exception, match="bad record line: quantity"):
+        recs.parse_record_lines(df, strict=True).collect()
