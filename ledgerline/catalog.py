@@ -15,6 +15,7 @@ from ledgerline.operators import aggregates
 from ledgerline.plans import csv_orders
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
+from ledgerline.plans import quality
 from ledgerline.plans import records as recs
 from ledgerline.plans import tracked as trk
 from ledgerline.session import fresh_dir
@@ -165,6 +166,14 @@ def sales_by_segment(spark: SparkSession, d: str) -> DataFrame:
     return ords.sales_by_segment(_orders(spark, d), cust.customer_profiles(_accounts(spark, d)))
 
 
+def region_label_variants(spark: SparkSession, d: str) -> DataFrame:
+    return quality.region_label_variants(_orders(spark, d))
+
+
+def arrival_delay_profile(spark: SparkSession, d: str) -> DataFrame:
+    return quality.arrival_delay_profile(_orders(spark, d))
+
+
 # -- sinks over landed orders ---------------------------------------------------
 
 def write_sales_parquet(spark: SparkSession, d: str) -> DataFrame:
