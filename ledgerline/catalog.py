@@ -19,7 +19,7 @@ from ledgerline.plans import quality
 from ledgerline.plans import records as recs
 from ledgerline.plans import tracked as trk
 from ledgerline.session import fresh_dir
-from ledgerline.streaming import incremental, jobs
+from ledgerline.streaming import incremental, jobs, summary_state
 from ledgerline.sources import read_parquet, write_csv, write_parquet, write_partitioned
 from ledgerline.sources.files import read_csv
 
@@ -357,11 +357,11 @@ def _stream(spark: SparkSession, d: str, name: str) -> DataFrame:
 
 def streaming_sales_summary(spark: SparkSession, d: str) -> DataFrame:
     """Run the streaming summary over the landed orders to the end; return the summary table."""
-    summary = fresh_dir(spark, "stream_summary")
-    q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), fresh_dir(spark, "stream_clean"), summary,
-                                  fresh_dir(spark, "stream_summary_ckpt"), buckets=TABLE_BUCKETS)
+    state = fresh_dir(spark, "stream_summary_state")
+    q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), state, fresh_dir(spark, "stream_summary_ckpt"),
+                                  buckets=TABLE_BUCKETS)
     jobs.run_to_end(spark, q)
-    return read_parquet(spark, summary).orderBy(F.col("total_amount").desc_nulls_last(), "region")
+    return summary_state.read_summary(spark, state).orderBy(F.col("total_amount").desc_nulls_last(), "region")
 
 
 def streaming_record_parse(spark: SparkSession, d: str) -> DataFrame:

@@ -32,7 +32,8 @@ from ledgerline.session import checkpoint_root
 BUCKET = "bucket"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
@@ -44,43 +45,64 @@ def _ntz(value: dt.datetime):
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def merge_survivors(
+def stage_survivors(
     updates: DataFrame,
     table_path: str,
     key: str,
     order_by: Sequence[OrderSpec],
     buckets: int = 64,
-) -> None:
-    """Merge ``updates`` into the survivor table at ``table_path`` (created if absent)."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """Merge ``updates`` with the stored survivors of their buckets, without writing.
+
+    Returns ``(merged, replaced)``: ``merged`` holds every row of the touched
+    buckets after the merge (with the bucket column), ``replaced`` the stored
+    rows of the updated keys before it (``None`` when nothing is stored yet).
+    Both are checkpointed, so they survive the table being rewritten.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
     columns = updates.columns
-    full_order = list(order_by) + [c for c in columns if c != key and c not in {
-        s if isinstance(s, str) else s[0] for s in order_by}]
+    named = {s if isinstance(s, str) else s[0] for s in order_by}
+    full_order = list(order_by) + [c for c in columns if c != key and c not in named]
     fresh = keep_first(updates, [key], full_order).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
     # One small integer per touched bucket, at most ``buckets`` values.
     touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = _read_or_none(spark, table_path)
-    if current is not None:
-        stored = current.filter(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-        merged = keep_first(stored.unionByName(fresh), [key], full_order)
-    else:
-        merged = fresh
+    current = read_or_none(spark, table_path) if touched else None
+    if current is None:
+        return fresh.select(*columns, BUCKET).checkpoint(eager=True), None
+    stored = current.filter(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+    replaced = stored.join(fresh.select(key), key, "left_semi").checkpoint(eager=True)
+    merged = keep_first(stored.unionByName(fresh), [key], full_order)
     # Rebalance so each bucket folder gets few files; adaptive execution splits a
     # bucket that is too large for one task.
     merged = merged.select(*columns, BUCKET).hint("rebalance", BUCKET).checkpoint(eager=True)
+    return merged, replaced
+
+
+def commit_buckets(rows: DataFrame, table_path: str, bucket_col: str = BUCKET) -> None:
+    """Replace the bucket folders present in ``rows``; other buckets stay as they are."""
     (
-        merged.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(bucket_col)
         .parquet(table_path)
     )
 
 
+def merge_survivors(
+    updates: DataFrame,
+    table_path: str,
+    key: str,
+    order_by: Sequence[OrderSpec],
+    buckets: int = 64,
+) -> None:
+    """Merge ``updates`` into the survivor table at ``table_path`` (created if absent)."""
+    merged, _ = stage_survivors(updates, table_path, key, order_by, buckets)
+    commit_buckets(merged, table_path)
+
+
 def read_survivors(spark: SparkSession, table_path: str) -> DataFrame:
     """The survivor table without its bucket column."""
     return spark.read.parquet(table_path).drop(BUCKET)
@@ -88,7 +110,7 @@ def read_survivors(spark: SparkSession, table_path: str) -> DataFrame:
 
 def last_watermark(spark: SparkSession, state_path: str):
     """Greatest watermark logged as processed, or None before the first run."""
-    log = _read_or_none(spark, state_path)
+    log = read_or_none(spark, state_path)
     if log is None:
         return None
     return log.agg(F.max("watermark")).first()[0]

@@ -26,7 +26,8 @@ from ledgerline.operators import transforms as tx
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
-from ledgerline.streaming.incremental import incremental_merge, merge_survivors, read_survivors
+from ledgerline.streaming import summary_state
+from ledgerline.streaming.incremental import incremental_merge
 
 
 def _clean_prepare(run: DataFrame) -> DataFrame:
@@ -71,27 +72,24 @@ def customer_profile_upsert(
 
 def stream_sales_summary(
     orders_stream: DataFrame,
-    clean_path: str,
-    summary_path: str,
+    state_root: str,
     checkpoint_path: str,
     buckets: int = 64,
 ):
     """Start a streaming query keeping the regional summary current.
 
-    Each micro-batch is merged into the cleaned orders table under the
-    ``clean_sales`` rule (so a correction replaces the order it corrects),
-    then the summary is recomputed from that table and replaced.  Progress
-    lives in ``checkpoint_path``; a batch replayed after a restart merges to
-    the same table.  Returns the started ``StreamingQuery``.
+    Each micro-batch is folded into the summary state under ``state_root``
+    (:func:`ledgerline.streaming.summary_state.apply_orders`): a later copy of
+    an order replaces the one it corrects under the ``clean_sales`` rule and
+    only the customer buckets the batch touches are recomputed.  Source
+    progress lives in ``checkpoint_path``; a batch replayed after a restart
+    leaves the same state.  Read the result with
+    :func:`ledgerline.streaming.summary_state.read_summary`.  Returns the
+    started ``StreamingQuery``.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        rows = _clean_prepare(batch)
-        merge_survivors(rows, clean_path, "order_id", ords.SURVIVOR_ORDER, buckets)
-        spark = batch.sparkSession
-        clean = read_survivors(spark, clean_path)
-        summary = ords.summarize_regions(clean.filter(F.col("region").isNotNull()))
-        summary.coalesce(1).write.mode("overwrite").parquet(summary_path)
+        summary_state.apply_orders(batch, state_root, buckets)
 
     return (
         orders_stream.writeStream.foreachBatch(apply)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
-from ledgerline.streaming import jobs
+from ledgerline.streaming import jobs, summary_state
 from ledgerline.streaming.incremental import run_boundaries
 from tests.compare import same_multiset
 
@@ -95,11 +95,11 @@ def test_streaming_summary_restates_corrections_and_restarts(spark, data_root, t
     batches = sorted(os.listdir(landing))
     stream_dir = tmp_path / "stream"
     stream_dir.mkdir()
-    clean, summary, ckpt = str(tmp_path / "clean"), str(tmp_path / "summary"), str(tmp_path / "ckpt")
+    state, ckpt = str(tmp_path / "state"), str(tmp_path / "ckpt")
 
     def run():
         src = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(str(stream_dir))
-        jobs.run_to_end(spark, jobs.stream_sales_summary(src, clean, summary, ckpt, buckets=4))
+        jobs.run_to_end(spark, jobs.stream_sales_summary(src, state, ckpt, buckets=4))
 
     # Files arrive in two waves with a stop in between.
     for b in batches[:2]:
@@ -110,7 +110,7 @@ def test_streaming_summary_restates_corrections_and_restarts(spark, data_root, t
         os.symlink(os.path.join(landing, b, [f for f in os.listdir(os.path.join(landing, b)) if f.endswith(".parquet")][0]),
                    stream_dir / f"{b}.parquet")
     run()
-    got = rows_of(spark.read.parquet(summary))
+    got = rows_of(summary_state.read_summary(spark, state))
     want = rows_of(ords.sales_summary(orders))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
@@ -161,3 +161,24 @@ def test_hourly_watermark_drops_rows_for_closed_hours(spark, tmp_path):
     assert (dt.datetime(2024, 1, 1, 10), 1, 1.0) in got
     assert (dt.datetime(2024, 1, 1, 13), 1, 2.0) in got
     assert all(h != dt.datetime(2024, 1, 1, 16) for h, _, _ in got)
+
+
+def test_summary_state_survives_replays_and_moves_between_customers(spark, tmp_path):
+    orders = made_up_orders(spark)
+    t = dt.datetime(2024, 1, 1)
+    moved = spark.createDataFrame(
+        [("O2", "C9", "South", 3.0, "p", t, t + dt.timedelta(hours=9)),      # order moves to another customer
+         ("O6", "C6", "West", float("nan"), "p", t, t + dt.timedelta(hours=8)),
+         ("O6", "C6", "West", 1.0, "p", t, t + dt.timedelta(hours=10))],     # NaN replaced later
+        ORDER_SCHEMA,
+    )
+    root = str(tmp_path / "state")
+    summary_state.apply_orders(orders, root, buckets=3)
+    summary_state.apply_orders(orders, root, buckets=3)          # replayed batch
+    summary_state.apply_orders(moved.limit(2), root, buckets=3)
+    summary_state.apply_orders(moved, root, buckets=3)
+    summary_state.apply_orders(moved, root, buckets=3)           # replayed batch
+    got = rows_of(summary_state.read_summary(spark, root))
+    want = rows_of(ords.sales_summary(orders.unionByName(moved)))
+    ok, a, b = same_multiset(got, want)
+    assert ok, (a, b)
