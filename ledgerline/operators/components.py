@@ -2,10 +2,12 @@
 
 Nodes are linked when they share a link value (an email, a phone ...).  Each
 node starts labelled with itself; every round each link takes the smallest
-label among its nodes and each node the smallest label among its links.
-Labels only shrink, and when no label changes every node holds the smallest
-node of its component.  The number of rounds grows with the longest chain of
-links, not with the data size.
+label among its nodes and each node the smallest label among its links, and
+then the label of the node its label names (pointer jumping).  Labels only
+shrink and always name a node of the same component; when no label changes
+every node holds the smallest node of its component.  Pointer jumping makes
+the number of rounds grow with the logarithm of the longest chain of links,
+not with the chain or the data size.
 
 Every round is a pair of partial aggregates and joins, so a link shared by a
 third of all nodes is combined map-side rather than gathered in one task.
@@ -48,10 +50,22 @@ def connected_components(
             .agg(F.min("label").alias("link_label"))
         )
         node_min = edges.join(link_min, "link").groupBy("node").agg(F.min("link_label").alias("cand"))
+        spread = labels.join(node_min, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("cand", "label")).alias("label")
+        )
+        # Pointer jumping: also take the label of the node named by the label,
+        # which roughly doubles how far a label travels per round, so a chain
+        # of L links needs about log2(L) rounds rather than L.
+        hop = spread.select(F.col("node").alias("via"), F.col("label").alias("via_label"))
         updated = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("cand", "label")).alias("label"),
-                    (F.col("cand") < F.col("label")).alias("moved"))
+            spread.join(hop, spread["label"] == hop["via"], "left")
+            .select(
+                "node",
+                F.least("label", F.coalesce("via_label", "label")).alias("label"),
+                "old",
+            )
+            .withColumn("moved", F.col("label") < F.col("old"))
+            .drop("old")
             .checkpoint(eager=True)
         )
         moved = updated.filter("moved").limit(1).count()

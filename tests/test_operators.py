@@ -168,3 +168,14 @@ def test_column_null_profile_and_table_stats(spark):
     assert prof == {("t", "s"): (3, 1), ("t", "d"): (3, 1)}
     stats = agg.table_stats({"t": df}).collect()
     assert [(r.table_name, r.row_count, r.column_count) for r in stats] == [("t", 3, 2)]
+
+
+def test_connected_components_long_chain_converges(spark):
+    n = 257
+    nodes = [f"n{i:04d}" for i in range(n)]
+    # A chain whose smallest node sits at one end: labels must travel the whole way.
+    links = [(nodes[i], f"l{i}") for i in range(n - 1)] + [(nodes[i + 1], f"l{i}") for i in range(n - 1)]
+    nodes_df = spark.createDataFrame([(x,) for x in reversed(nodes)], "node string")
+    links_df = spark.createDataFrame(links, "node string, link string")
+    got = connected_components(nodes_df, links_df, "node", "link", "comp", max_rounds=40)
+    assert {r.comp for r in got.collect()} == {"n0000"}
