@@ -5,13 +5,15 @@ State under one root folder, all Parquet:
 * ``clean``   -- cleaned orders, one survivor per order_id, in order-id hash
   buckets (see :mod:`ledgerline.streaming.incremental`).
 * ``by_customer`` -- the same orders narrowed to order_id, customer_id,
-  region and amount, in customer-id hash buckets.
-* ``region_parts`` -- per customer bucket and region: amount sum and distinct
-  customers.  A customer lives in exactly one bucket, so the summary is the
-  plain sum of these parts over buckets.
+  region and amount, in buckets of the (customer_id, region) hash.
+* ``region_parts`` -- per bucket and region: amount sum and distinct
+  customers.  All orders of one (customer, region) pair live in one bucket,
+  so a region's distinct customers are the plain sum of its parts over
+  buckets, and so is its amount.  A customer with a large share of the
+  orders is spread over one bucket per region it buys in.
 * ``summary`` -- ``(region, total_amount, customer_count)``.
 
-A batch rewrites only the customer buckets holding an old or new version of
+A batch rewrites only the buckets holding an old or new version of
 its orders, recomputes those buckets' parts from scratch, re-adds the small
 parts table into the summary and finally commits the cleaned orders.  Each
 step is a pure function of the previous committed state and the batch, and
@@ -29,7 +31,7 @@ from ledgerline.operators import transforms as tx
 from ledgerline.plans import orders as ords
 from ledgerline.streaming.incremental import commit_buckets, read_or_none, stage_survivors
 
-CUSTOMER_BUCKET = "customer_bucket"
+PAIR_BUCKET = "pair_bucket"
 NARROW = ["order_id", "customer_id", "region", "amount"]
 
 
@@ -38,8 +40,8 @@ def state_paths(root: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("clean", "by_customer", "region_parts", "summary")}
 
 
-def _customer_bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(buckets)).cast("int")
+def _pair_bucket(buckets: int):
+    return F.pmod(F.xxhash64(F.col("customer_id"), F.col("region")), F.lit(buckets)).cast("int")
 
 
 def apply_orders(batch: DataFrame, root: str, buckets: int = 64) -> None:
@@ -52,11 +54,11 @@ def apply_orders(batch: DataFrame, root: str, buckets: int = 64) -> None:
     new_versions = merged.join(keys, "order_id", "left_semi").select(*NARROW)
     old_versions = replaced.select(*NARROW) if replaced is not None else None
 
-    cb = _customer_bucket(buckets)
-    new_versions = new_versions.withColumn(CUSTOMER_BUCKET, cb)
-    touched_src = new_versions.select(CUSTOMER_BUCKET)
+    cb = _pair_bucket(buckets)
+    new_versions = new_versions.withColumn(PAIR_BUCKET, cb)
+    touched_src = new_versions.select(PAIR_BUCKET)
     if old_versions is not None:
-        touched_src = touched_src.unionByName(old_versions.withColumn(CUSTOMER_BUCKET, cb).select(CUSTOMER_BUCKET))
+        touched_src = touched_src.unionByName(old_versions.withColumn(PAIR_BUCKET, cb).select(PAIR_BUCKET))
     # At most ``buckets`` small integers.
     touched = sorted(r[0] for r in touched_src.distinct().collect())
     if not touched:
@@ -66,34 +68,34 @@ def apply_orders(batch: DataFrame, root: str, buckets: int = 64) -> None:
     kept = None
     if stored is not None:
         kept = (
-            stored.filter(F.col(CUSTOMER_BUCKET).isin(touched) & F.col("order_id").isNotNull())
+            stored.filter(F.col(PAIR_BUCKET).isin(touched) & F.col("order_id").isNotNull())
             .join(keys, "order_id", "left_anti")
-            .select(*NARROW, CUSTOMER_BUCKET)
+            .select(*NARROW, PAIR_BUCKET)
         )
     # One marker row per touched bucket keeps a bucket that became empty in the
     # rewrite, so its old folder is replaced rather than left behind.
-    markers = spark.createDataFrame([(b,) for b in touched], f"{CUSTOMER_BUCKET} int").select(
+    markers = spark.createDataFrame([(b,) for b in touched], f"{PAIR_BUCKET} int").select(
         *[F.lit(None).cast(t).alias(c) for c, t in
           (("order_id", "string"), ("customer_id", "string"), ("region", "string"), ("amount", "double"))],
-        CUSTOMER_BUCKET,
+        PAIR_BUCKET,
     )
-    by_customer = new_versions.select(*NARROW, CUSTOMER_BUCKET).unionByName(markers)
+    by_customer = new_versions.select(*NARROW, PAIR_BUCKET).unionByName(markers)
     if kept is not None:
         by_customer = by_customer.unionByName(kept)
-    by_customer = by_customer.hint("rebalance", CUSTOMER_BUCKET).checkpoint(eager=True)
+    by_customer = by_customer.hint("rebalance", PAIR_BUCKET).checkpoint(eager=True)
 
     live = by_customer.filter(F.col("order_id").isNotNull() & F.col("region").isNotNull())
-    parts = live.groupBy(CUSTOMER_BUCKET, "region").agg(
+    parts = live.groupBy(PAIR_BUCKET, "region").agg(
         F.sum("amount").alias("amount_sum"), F.count_distinct("customer_id").alias("customers")
     )
-    part_markers = spark.createDataFrame([(b,) for b in touched], f"{CUSTOMER_BUCKET} int").select(
-        F.col(CUSTOMER_BUCKET), F.lit(None).cast("string").alias("region"),
+    part_markers = spark.createDataFrame([(b,) for b in touched], f"{PAIR_BUCKET} int").select(
+        F.col(PAIR_BUCKET), F.lit(None).cast("string").alias("region"),
         F.lit(None).cast("double").alias("amount_sum"), F.lit(0).cast("long").alias("customers"),
     )
     parts = parts.unionByName(part_markers).checkpoint(eager=True)
 
-    commit_buckets(by_customer, paths["by_customer"], CUSTOMER_BUCKET)
-    commit_buckets(parts, paths["region_parts"], CUSTOMER_BUCKET)
+    commit_buckets(by_customer, paths["by_customer"], PAIR_BUCKET)
+    commit_buckets(parts, paths["region_parts"], PAIR_BUCKET)
     summary = summary_from_parts(spark.read.parquet(paths["region_parts"]))
     summary.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
     commit_buckets(merged, paths["clean"])
