@@ -55,122 +55,152 @@ def _tracked(spark: SparkSession, d: str) -> DataFrame:
 # -- landed orders -----------------------------------------------------------
 
 def sales_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Flagship: total amount and distinct customers per region over cleaned orders, largest first."""
     return ords.sales_summary(_orders(spark, d))
 
 
 def clean_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Landed orders with NULL id, customer or amount dropped, one row per order_id (latest arrival)."""
     return ords.clean_sales(_orders(spark, d))
 
 
 def stage_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Row and column counts of the raw, clean and summary stages of the sales job."""
     return ords.stage_audit(_orders(spark, d))
 
 
 def read_sales_parquet(spark: SparkSession, d: str) -> DataFrame:
+    """The landed orders as stored."""
     return _orders(spark, d)
 
 
 def select_order_columns(spark: SparkSession, d: str) -> DataFrame:
+    """customer_id and order_id of every landed order row."""
     return ords.select_order_columns(_orders(spark, d))
 
 
 def rename_region_column(spark: SparkSession, d: str) -> DataFrame:
+    """The landed orders with region renamed to sales_region in place."""
     return ords.rename_region_column(_orders(spark, d))
 
 
 def filter_large_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Landed order rows with an amount above 1000 (NaN included)."""
     return ords.filter_large_orders(_orders(spark, d))
 
 
 def drop_null_order_keys(spark: SparkSession, d: str) -> DataFrame:
+    """Landed order rows that have both a customer_id and an amount."""
     return ords.drop_null_order_keys(_orders(spark, d))
 
 
 def region_amount_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Sum of amount per exact region text over all landed rows."""
     return ords.region_amount_totals(_orders(spark, d))
 
 
 def region_order_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Landed rows per exact region text, largest first."""
     return ords.region_order_counts(_orders(spark, d))
 
 
 def region_customer_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct customer_id values (NULL counted once) per exact region text."""
     return ords.region_customer_counts(_orders(spark, d))
 
 
 def dedup_order_rows(spark: SparkSession, d: str) -> DataFrame:
+    """The landed orders without exact repeated rows."""
     return ords.dedup_order_rows(_orders(spark, d))
 
 
 def dedup_orders_by_id(spark: SparkSession, d: str) -> DataFrame:
+    """One landed row per order_id (NULL ids together), latest arrival winning."""
     return ords.dedup_orders_by_id(_orders(spark, d))
 
 
 def orders_by_amount(spark: SparkSession, d: str) -> DataFrame:
+    """Every landed row with its 1-based position by amount, largest first."""
     return ords.orders_by_amount(_orders(spark, d))
 
 
 def customer_sales_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Orders, amount and first and last order time per customer over cleaned orders."""
     return ords.customer_sales_totals(_orders(spark, d))
 
 
 def top_customers_by_region(spark: SparkSession, d: str) -> DataFrame:
+    """The ten customers with the highest cleaned amount in each region."""
     return ords.top_customers_by_region(_orders(spark, d))
 
 
 def daily_region_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned order count and amount per calendar day and region."""
     return ords.daily_region_sales(_orders(spark, d))
 
 
 def monthly_active_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct ordering customers and orders per calendar month."""
     return ords.monthly_active_customers(_orders(spark, d))
 
 
 def repeat_customer_share(spark: SparkSession, d: str) -> DataFrame:
+    """Share of a region's customers with at least two cleaned orders there."""
     return ords.repeat_customer_share(_orders(spark, d))
 
 
 def multi_region_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Customers whose cleaned orders span two or more region texts."""
     return ords.multi_region_customers(_orders(spark, d))
 
 
 def region_amount_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Count, min, max, mean and population spread of cleaned amounts per region."""
     return ords.region_amount_stats(_orders(spark, d))
 
 
 def conflicting_order_copies(spark: SparkSession, d: str) -> DataFrame:
+    """Order ids landed more than once with differing content."""
     return ords.conflicting_order_copies(_orders(spark, d))
 
 
 def late_order_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per region: rows, rows arriving over a day late, rows arriving before the order."""
     return ords.late_order_report(_orders(spark, d))
 
 
 def approx_region_customer_counts(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per region over cleaned orders."""
     return ords.approx_region_customer_counts(_orders(spark, d))
 
 
 def approx_amount_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned amounts per region."""
     return ords.approx_amount_quantiles(_orders(spark, d))
 
 
 def join_orders_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Each landed order with its customer's current email, for orders with an account."""
     return ords.join_orders_accounts(_orders(spark, d), cust.latest_customer_accounts(_accounts(spark, d)))
 
 
 def orphan_order_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Customers on cleaned orders that have no customer account."""
     return ords.orphan_order_customers(_orders(spark, d), _accounts(spark, d))
 
 
 def sales_by_segment(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned orders, customers and amount per loyalty segment of the customer."""
     return ords.sales_by_segment(_orders(spark, d), cust.customer_profiles(_accounts(spark, d)))
 
 
 def region_label_variants(spark: SparkSession, d: str) -> DataFrame:
+    """Raw region texts grouped by their trimmed, lower-cased form."""
     return quality.region_label_variants(_orders(spark, d))
 
 
 def arrival_delay_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Landed rows per region and arrival delay class."""
     return quality.arrival_delay_profile(_orders(spark, d))
 
 
@@ -204,122 +234,150 @@ def write_sales_by_region(spark: SparkSession, d: str, region: str = "North") ->
 # -- customer accounts -------------------------------------------------------
 
 def latest_customer_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """The current version of each customer account."""
     return cust.latest_customer_accounts(_accounts(spark, d))
 
 
 def customer_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """One nested profile per customer with optional address and loyalty segment."""
     return cust.customer_profiles(_accounts(spark, d))
 
 
 def loyalty_segments(spark: SparkSession, d: str) -> DataFrame:
+    """Every account row with its loyalty segment."""
     return cust.loyalty_segments(_accounts(spark, d))
 
 
 def customer_account_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct account rows breaking account rules, with every rule broken."""
     return cust.customer_account_validation(_accounts(spark, d))
 
 
 def duplicate_email_accounts(spark: SparkSession, d: str) -> DataFrame:
+    """Normalized emails held by two or more current customers."""
     return cust.duplicate_email_accounts(_accounts(spark, d))
 
 
 def customer_identity_clusters(spark: SparkSession, d: str) -> DataFrame:
+    """Current customers grouped transitively through shared email or phone."""
     return cust.customer_identity_clusters(_accounts(spark, d))
 
 
 def segment_distribution_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Current customers per country and loyalty segment."""
     return cust.segment_distribution_by_country(_accounts(spark, d))
 
 
 def registration_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    """Customers and mean loyalty points per registration month."""
     return cust.registration_cohorts(_accounts(spark, d))
 
 
 def loyalty_rank_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Competition rank of current customers by points within their country."""
     return cust.loyalty_rank_by_country(_accounts(spark, d))
 
 
 # -- record lines --------------------------------------------------------------
 
 def parse_record_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Every raw record line as eleven typed fields plus the first failed check."""
     return recs.parsed_record_lines(_lines(spark, d))
 
 
 def record_line_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Raw record lines failing parsing, with the reason."""
     return recs.record_line_rejects(_lines(spark, d))
 
 
 def load_sales_records(spark: SparkSession, d: str) -> DataFrame:
+    """The record loading job: valid records by sale date plus a quarantine; returns the records."""
     return recs.load_sales_records_fresh(_lines(spark, d))
 
 
 def add_line_total(spark: SparkSession, d: str) -> DataFrame:
+    """Valid parsed lines with quantity times unit price."""
     return recs.add_line_total(_lines(spark, d))
 
 
 def record_line_replays(spark: SparkSession, d: str) -> DataFrame:
+    """Record line texts that arrived in more than one file."""
     return recs.record_line_replays(_lines(spark, d))
 
 
 def record_amount_mismatches(spark: SparkSession, d: str) -> DataFrame:
+    """Loaded records whose total differs from quantity times unit price."""
     return recs.record_amount_mismatches(_records(spark, d))
 
 
 def unknown_product_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Products on loaded records that are missing from the catalog."""
     return recs.unknown_product_lines(_records(spark, d), table(spark, d, "product_catalog"))
 
 
 def catalog_price_deviation(spark: SparkSession, d: str) -> DataFrame:
+    """Per sold catalog product: lines sold and lines off the catalog price."""
     return recs.catalog_price_deviation(_records(spark, d), table(spark, d, "product_catalog"))
 
 
 def category_region_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Lines, quantity and amount per category and region of loaded records."""
     return recs.category_region_sales(_records(spark, d))
 
 
 def sales_person_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Lines, distinct orders and amount per sales person of loaded records."""
     return recs.sales_person_totals(_records(spark, d))
 
 
 def product_sales_ranking(spark: SparkSession, d: str) -> DataFrame:
+    """Products ranked by quantity sold in loaded records."""
     return recs.product_sales_ranking(_records(spark, d))
 
 
 def category_price_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Line count and min, max and mean unit price per category of loaded records."""
     return recs.category_price_stats(_records(spark, d))
 
 
 def approx_top_products(spark: SparkSession, d: str) -> DataFrame:
+    """Products holding at least one percent of loaded records, with their counts."""
     return recs.approx_top_products(_records(spark, d))
 
 
 # -- order CSV lines -----------------------------------------------------------
 
 def order_csv_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Order CSV lines that cannot be read as a valid order, with the reason."""
     return csv_orders.order_csv_rejects(table(spark, d, "order_csv_lines"))
 
 
 # -- generic tracked records ------------------------------------------------------
 
 def active_records(spark: SparkSession, d: str) -> DataFrame:
+    """id, name and value of generic records whose status is exactly 'active'."""
     return trk.active_records(_tracked(spark, d))
 
 
 def category_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Sum of value per exact category of the generic records."""
     return trk.category_totals(_tracked(spark, d))
 
 
 def status_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and distinct ids per exact status of the generic records."""
     return trk.status_counts(_tracked(spark, d))
 
 
 # -- table profiles ------------------------------------------------------------------
 
 def table_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Row and column counts of every raw table."""
     return aggregates.table_stats({name: table(spark, d, name) for name in RAW_TABLES})
 
 
 def column_null_profile(spark: SparkSession, d: str) -> DataFrame:
+    """NULL counts of every column of every raw table."""
     return aggregates.column_null_profile({name: table(spark, d, name) for name in RAW_TABLES})
 
 

@@ -120,6 +120,7 @@ SELECT_ORDER_COLUMNS_SQL = "SELECT customer_id, order_id FROM sales_orders"
 
 
 def rename_region_column(orders: DataFrame) -> DataFrame:
+    """customer_id then order_id of every row, repeats and NULLs included."""
     return tx.rename_column(orders, "region", "sales_region")
 
 
@@ -144,6 +145,7 @@ DROP_NULL_ORDER_KEYS_SQL = "SELECT * FROM sales_orders WHERE customer_id IS NOT
 
 
 def region_amount_totals(orders: DataFrame) -> DataFrame:
+    """Rows with both a customer_id and an amount; NaN and blank texts stay."""
     return agg.group_sum(orders, "region", "amount", "total_amount")
 
 
@@ -151,6 +153,7 @@ REGION_AMOUNT_TOTALS_SQL = "SELECT region, sum(amount) AS total_amount FROM sale
 
 
 def region_order_counts(orders: DataFrame) -> DataFrame:
+    """Sum of amount per exact region text; the NULL region is a group."""
     return agg.group_count(orders, "region")
 
 
@@ -158,6 +161,7 @@ REGION_ORDER_COUNTS_SQL = "SELECT region, count(*) AS count FROM sales_orders GR
 
 
 def region_customer_counts(orders: DataFrame) -> DataFrame:
+    """Rows per exact region text, largest count first, ties by region."""
     return agg.group_count_distinct(orders, "region", "customer_id", "customer_count")
 
 
@@ -168,6 +172,7 @@ FROM sales_orders GROUP BY region
 
 
 def dedup_order_rows(orders: DataFrame) -> DataFrame:
+    """Distinct customer_id texts per region, a NULL customer counting as one value."""
     return tx.dedup_rows(orders.select(*ORDER_COLUMNS))
 
 
@@ -319,6 +324,7 @@ FROM clean_sales WHERE region IS NOT NULL AND order_ts IS NOT NULL GROUP BY 1, 2
 
 
 def monthly_active_customers(orders: DataFrame) -> DataFrame:
+    """Cleaned orders and amount per calendar day of order_ts (no zone shift) and region."""
     clean = clean_sales(orders).filter(F.col("order_ts").isNotNull())
     return clean.groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month")).agg(
         F.count_distinct("customer_id").alias("active_customers"), F.count(F.lit(1)).alias("orders")
@@ -333,6 +339,7 @@ FROM clean_sales WHERE order_ts IS NOT NULL GROUP BY 1
 
 
 def _region_customer_orders(orders: DataFrame) -> DataFrame:
+    """Distinct customers and orders per calendar month of order_ts over cleaned orders."""
     return (
         clean_sales(orders)
         .filter(F.col("region").isNotNull())

@@ -184,6 +184,7 @@ def category_region_sales(records: DataFrame) -> DataFrame:
 
 
 def sales_person_totals(records: DataFrame) -> DataFrame:
+    """Lines, quantity and total amount per exact (category, region) pair."""
     return records.groupBy("sales_person").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),

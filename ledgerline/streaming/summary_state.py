@@ -24,7 +24,7 @@ not drift and a replaced NaN amount leaves no trace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import transforms as tx
@@ -36,6 +36,7 @@ NARROW = ["order_id", "customer_id", "region", "amount"]
 
 
 def state_paths(root: str) -> dict[str, str]:
+    """Folders of the four state tables under ``root``."""
     root = root.rstrip("/")
     return {name: f"{root}/{name}" for name in ("clean", "by_customer", "region_parts", "summary")}
 
@@ -111,6 +112,7 @@ def summary_from_parts(parts: DataFrame) -> DataFrame:
     )
 
 
-def read_summary(spark, root: str) -> DataFrame:
+def read_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The current summary table of the state under ``root``."""
     return spark.read.parquet(state_paths(root)["summary"])
 
