@@ -125,6 +125,16 @@ def test_competition_rank_matches_brute_force(spark):
             assert got[cid] == 1 + sum(1 for _, g2, v2 in rows if g2 == g and v2 is not None and v2 > v)
 
 
+def test_global_competition_rank_matches_brute_force(spark):
+    rnd = random.Random(13)
+    rows = [(f"p{i}", rnd.choice([None, 0, 3, 3, 7, 10, 10, 10, -2] + list(range(40)))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id string, v int").repartition(6)
+    got = {r.id: r.rk for r in competition_rank(df, [], "v", "rk").collect()}
+    for pid, v in rows:
+        want = None if v is None else 1 + sum(1 for _, v2 in rows if v2 is not None and v2 > v)
+        assert got[pid] == want
+
+
 def _union_find_components(nodes, links):
     parent = {n: n for n in nodes}
 
