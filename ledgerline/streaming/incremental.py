@@ -67,6 +67,8 @@ def stage_survivors(
     fresh = keep_first(updates, [key], full_order).withColumn(
         BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
     )
+    # The run's survivors feed three steps below; compute them once.
+    fresh = fresh.checkpoint(eager=True)
     # One small integer per touched bucket, at most ``buckets`` values.
     touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
     current = read_or_none(spark, table_path) if touched else None
