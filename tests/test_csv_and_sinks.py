@@ -181,3 +181,24 @@ def test_parquet_write_keeps_types(spark, tmp_path):
     files = [f for f in os.listdir(p) if f.endswith(".parquet")]
     schema = pq.read_schema(os.path.join(p, files[0]))
     assert [f.name for f in schema] == ["k", "v"]
+
+
+def test_sales_summary_job_on_dirty_landed_files(spark, data_root, tmp_path):
+    lines = pq.read_table(str(data_root / "odd" / "order_csv_lines.parquet")).to_pylist()
+    by_file: dict[str, list[tuple[int, str]]] = {}
+    for r in lines:
+        by_file.setdefault(r["source_file"], []).append((r["line_no"], r["line"]))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    body = [HEADER]
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        ordered = [text for _, text in sorted(rows)]
+        (landing / f"part_{i:04d}.csv").write_text("\n".join(ordered) + "\n", encoding="utf-8")
+        body += ordered[1:]
+    out = csv_orders.sales_summary_job(spark, str(landing), str(tmp_path / "pq"), str(tmp_path / "csv"))
+    got = {r.region: (r.total_amount, r.customer_count) for r in out.collect()}
+    want = brute_force_summary(body)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][1] == want[k][1]
+        assert (got[k][0] is None and want[k][0] is None) or math.isclose(got[k][0], want[k][0], rel_tol=1e-9)
