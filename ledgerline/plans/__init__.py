@@ -1,0 +1 @@
+"""The jobs: orders, customers, record lines, order CSV files, generic records, data quality."""
