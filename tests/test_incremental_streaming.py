@@ -157,10 +157,9 @@ def test_hourly_watermark_drops_rows_for_closed_hours(spark, tmp_path):
     run()
     spark.createDataFrame(late, ORDER_SCHEMA).coalesce(1).write.parquet(str(src_dir / "2"))
     run()
-    got = {(r.hour_start, r.orders, r.total_amount) for r in spark.read.parquet(out).collect()}
-    assert (dt.datetime(2024, 1, 1, 10), 1, 1.0) in got
-    assert (dt.datetime(2024, 1, 1, 13), 1, 2.0) in got
-    assert all(h != dt.datetime(2024, 1, 1, 16) for h, _, _ in got)
+    got = sorted((r.hour_start, r.orders, r.total_amount) for r in spark.read.parquet(out).collect())
+    # Hour 10 closed in the first run: the late O3 neither changes it nor reopens it; hour 16 is still open.
+    assert got == [(dt.datetime(2024, 1, 1, 10), 1, 1.0), (dt.datetime(2024, 1, 1, 13), 1, 2.0)]
 
 
 def test_summary_state_survives_replays_and_moves_between_customers(spark, tmp_path):
