@@ -102,6 +102,8 @@ def merge_survivors(
 ) -> None:
     """Merge ``updates`` into the survivor table at ``table_path`` (created if absent)."""
     merged, _ = stage_survivors(updates, table_path, key, order_by, buckets)
+    if merged.isEmpty():
+        return
     commit_buckets(merged, table_path)
 
 
@@ -167,4 +169,8 @@ def incremental_merge(
             run = prepare(run)
         merge_survivors(run, table_path, key, order_by, buckets)
         log_watermark(spark, state_path, cut)
+    if read_or_none(spark, table_path) is None:
+        # Nothing has been merged yet: an empty table of the merged rows' shape.
+        shape = prepare(source) if prepare is not None else source
+        return shape.limit(0)
     return read_survivors(spark, table_path)

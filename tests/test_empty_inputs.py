@@ -58,3 +58,14 @@ def test_operators_on_empty_input(spark):
     assert connected_components(df.select("k"), empty(spark, "k string, link string"), "k", "link").count() == 0
     stats = agg.table_stats({"t": df}).collect()
     assert [(r.row_count, r.column_count) for r in stats] == [(0, 2)]
+
+
+def test_incremental_load_of_an_empty_source(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerline.streaming import jobs
+
+    o = empty(spark, ORDER_SCHEMA)
+    out = jobs.incremental_sales_load(o, str(tmp_path / "t"), str(tmp_path / "s"), [dt.datetime(2024, 1, 1)], buckets=2)
+    assert out.count() == 0
+    assert out.columns == orders.ORDER_COLUMNS
