@@ -81,7 +81,7 @@ def stream_sales_summary(
     Each micro-batch is folded into the summary state under ``state_root``
     (:func:`ledgerline.streaming.summary_state.apply_orders`): a later copy of
     an order replaces the one it corrects under the ``clean_sales`` rule and
-    only the (customer, region) buckets the batch touches are recomputed.  Source
+    only the buckets the batch touches are recomputed.  Source
     progress lives in ``checkpoint_path``; a batch replayed after a restart
     leaves the same state.  Read the result with
     :func:`ledgerline.streaming.summary_state.read_summary`.  Returns the
@@ -89,7 +89,7 @@ def stream_sales_summary(
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        summary_state.apply_orders(batch, state_root, buckets)
+        summary_state.apply_orders(batch, state_root, epoch_id, buckets)
 
     return (
         orders_stream.writeStream.foreachBatch(apply)

@@ -2,24 +2,31 @@
 
 State under one root folder, all Parquet:
 
-* ``clean``   -- cleaned orders, one survivor per order_id, in order-id hash
+* ``clean`` -- cleaned orders, one survivor per order_id, in order-id hash
   buckets (see :mod:`ledgerline.streaming.incremental`).
-* ``by_customer`` -- the same orders narrowed to order_id, customer_id,
-  region and amount, in buckets of the (customer_id, region) hash.
-* ``region_parts`` -- per bucket and region: amount sum and distinct
-  customers.  All orders of one (customer, region) pair live in one bucket,
-  so a region's distinct customers are the plain sum of its parts over
-  buckets, and so is its amount.  A customer with a large share of the
-  orders is spread over one bucket per region it buys in.
+* ``amount_parts`` -- per order bucket and region, the sum of the surviving
+  amounts.  A region's total is the sum of its parts over buckets.
+* ``pair_counts`` -- per (customer_id, region) pair, the number of surviving
+  orders and the id of the last batch that changed it, in pair hash buckets.
+  However many orders a customer places in a region, the pair is one row.
+* ``customer_parts`` -- per pair bucket and region, the number of pairs with
+  at least one order.  A region's distinct customers are the sum of its parts.
 * ``summary`` -- ``(region, total_amount, customer_count)``.
 
-A batch rewrites only the buckets holding an old or new version of
-its orders, recomputes those buckets' parts from scratch, re-adds the small
-parts table into the summary and finally commits the cleaned orders.  Each
-step is a pure function of the previous committed state and the batch, and
-the cleaned orders are written last, so replaying a batch after a stop at
-any point yields the same state.  No sum is ever decremented, so totals do
-not drift and a replaced NaN amount leaves no trace.
+A batch merges its orders into the survivors of the order buckets it
+touches, turns every order whose survivor changed into a -1 for the old
+(customer, region) pair and a +1 for the new one, and applies those to the
+pair counts.  Amount parts of touched order buckets and customer parts of
+touched pair buckets are recomputed from scratch (amounts are never
+decremented, so totals do not drift and a replaced NaN leaves no trace); the
+summary is the sum of the parts; the cleaned orders are written last.
+
+Replays: every step but the pair counts is a pure function of the committed
+cleaned orders and the batch.  A pair count carries the id of the batch that
+last changed it, and a replayed batch (same id) skips pairs it already
+changed, so a stop at any point followed by a replay yields the same state.
+Pairs that drop to zero orders stay as zero rows, so a replay never mistakes
+a removed pair for a new one.
 """
 
 from __future__ import annotations
@@ -29,85 +36,119 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import transforms as tx
 from ledgerline.plans import orders as ords
-from ledgerline.streaming.incremental import commit_buckets, read_or_none, stage_survivors
+from ledgerline.streaming.incremental import BUCKET, commit_buckets, read_or_none, stage_survivors
 
 PAIR_BUCKET = "pair_bucket"
-NARROW = ["order_id", "customer_id", "region", "amount"]
+STATE_TABLES = ("clean", "amount_parts", "pair_counts", "customer_parts", "summary")
 
 
 def state_paths(root: str) -> dict[str, str]:
-    """Folders of the four state tables under ``root``."""
+    """Folders of the state tables under ``root``."""
     root = root.rstrip("/")
-    return {name: f"{root}/{name}" for name in ("clean", "by_customer", "region_parts", "summary")}
+    return {name: f"{root}/{name}" for name in STATE_TABLES}
 
 
 def _pair_bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("customer_id"), F.col("region")), F.lit(buckets)).cast("int")
 
 
-def apply_orders(batch: DataFrame, root: str, buckets: int = 64) -> None:
-    """Fold one batch of landed orders into the summary state under ``root``."""
+def _bucket_markers(spark: SparkSession, column: str, buckets: list[int], fields: dict[str, str]) -> DataFrame:
+    """One placeholder row per bucket (NULL region), so a bucket left empty is still replaced."""
+    base = spark.createDataFrame([(b,) for b in buckets], f"{column} int")
+    return base.select(F.col(column), *[F.lit(None).cast(t).alias(c) for c, t in fields.items()])
+
+
+def apply_orders(batch: DataFrame, root: str, batch_id: int, buckets: int = 64) -> None:
+    """Fold one batch of landed orders into the summary state under ``root``.
+
+    ``batch_id`` must grow from batch to batch and stay the same when a batch
+    is replayed (a streaming epoch id does both).
+    """
     spark = batch.sparkSession
     paths = state_paths(root)
     rows = tx.drop_nulls(batch.select(*ords.ORDER_COLUMNS), "order_id", "customer_id", "amount")
     merged, replaced = stage_survivors(rows, paths["clean"], "order_id", ords.SURVIVOR_ORDER, buckets)
     keys = rows.select("order_id").distinct()
-    new_versions = merged.join(keys, "order_id", "left_semi").select(*NARROW)
-    old_versions = replaced.select(*NARROW) if replaced is not None else None
-
-    cb = _pair_bucket(buckets)
-    new_versions = new_versions.withColumn(PAIR_BUCKET, cb)
-    touched_src = new_versions.select(PAIR_BUCKET)
-    if old_versions is not None:
-        touched_src = touched_src.unionByName(old_versions.withColumn(PAIR_BUCKET, cb).select(PAIR_BUCKET))
+
+    # -- distinct customers: +1 / -1 per changed order on its (customer, region) pair
+    new_pairs = merged.join(keys, "order_id", "left_semi").select("customer_id", "region", F.lit(1).alias("d"))
+    changes = new_pairs
+    if replaced is not None:
+        changes = changes.unionByName(replaced.select("customer_id", "region", F.lit(-1).alias("d")))
+    deltas = (
+        changes.filter(F.col("region").isNotNull())
+        .groupBy("customer_id", "region")
+        .agg(F.sum("d").alias("d"))
+        .filter(F.col("d") != 0)
+        .withColumn(PAIR_BUCKET, _pair_bucket(buckets))
+        .checkpoint(eager=True)
+    )
     # At most ``buckets`` small integers.
-    touched = sorted(r[0] for r in touched_src.distinct().collect())
-    if not touched:
-        return
-
-    stored = read_or_none(spark, paths["by_customer"])
-    kept = None
-    if stored is not None:
-        kept = (
-            stored.filter(F.col(PAIR_BUCKET).isin(touched) & F.col("order_id").isNotNull())
-            .join(keys, "order_id", "left_anti")
-            .select(*NARROW, PAIR_BUCKET)
+    touched_pairs = sorted(r[0] for r in deltas.select(PAIR_BUCKET).distinct().collect())
+    if touched_pairs:
+        stored = read_or_none(spark, paths["pair_counts"])
+        if stored is None:
+            stored = spark.createDataFrame(
+                [], f"customer_id string, region string, n long, last_batch long, {PAIR_BUCKET} int"
+            )
+        current = stored.filter(F.col(PAIR_BUCKET).isin(touched_pairs)).alias("s")
+        applied = F.coalesce(F.col("s.last_batch"), F.lit(-1)) == F.lit(batch_id)
+        counts = (
+            current.join(deltas.alias("x"), ["customer_id", "region"], "full_outer")
+            .select(
+                "customer_id",
+                "region",
+                (F.coalesce(F.col("s.n"), F.lit(0))
+                 + F.when(applied, F.lit(0)).otherwise(F.coalesce(F.col("x.d"), F.lit(0)))).cast("long").alias("n"),
+                F.when(F.col("x.d").isNotNull(), F.lit(batch_id)).otherwise(F.col("s.last_batch"))
+                .cast("long").alias("last_batch"),
+                F.coalesce(F.col(f"s.{PAIR_BUCKET}"), F.col(f"x.{PAIR_BUCKET}")).alias(PAIR_BUCKET),
+            )
+            .checkpoint(eager=True)
         )
-    # One marker row per touched bucket keeps a bucket that became empty in the
-    # rewrite, so its old folder is replaced rather than left behind.
-    markers = spark.createDataFrame([(b,) for b in touched], f"{PAIR_BUCKET} int").select(
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("order_id", "string"), ("customer_id", "string"), ("region", "string"), ("amount", "double"))],
-        PAIR_BUCKET,
-    )
-    by_customer = new_versions.select(*NARROW, PAIR_BUCKET).unionByName(markers)
-    if kept is not None:
-        by_customer = by_customer.unionByName(kept)
-    by_customer = by_customer.hint("rebalance", PAIR_BUCKET).checkpoint(eager=True)
-
-    live = by_customer.filter(F.col("order_id").isNotNull() & F.col("region").isNotNull())
-    parts = live.groupBy(PAIR_BUCKET, "region").agg(
-        F.sum("amount").alias("amount_sum"), F.count_distinct("customer_id").alias("customers")
-    )
-    part_markers = spark.createDataFrame([(b,) for b in touched], f"{PAIR_BUCKET} int").select(
-        F.col(PAIR_BUCKET), F.lit(None).cast("string").alias("region"),
-        F.lit(None).cast("double").alias("amount_sum"), F.lit(0).cast("long").alias("customers"),
-    )
-    parts = parts.unionByName(part_markers).checkpoint(eager=True)
-
-    commit_buckets(by_customer, paths["by_customer"], PAIR_BUCKET)
-    commit_buckets(parts, paths["region_parts"], PAIR_BUCKET)
-    summary = summary_from_parts(spark.read.parquet(paths["region_parts"]))
-    summary.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
-    commit_buckets(merged, paths["clean"])
+        customer_parts = (
+            counts.filter(F.col("n") > 0)
+            .groupBy(PAIR_BUCKET, "region")
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .unionByName(_bucket_markers(spark, PAIR_BUCKET, touched_pairs,
+                                         {"region": "string", "customers": "long"}))
+        )
+        commit_buckets(counts, paths["pair_counts"], PAIR_BUCKET)
+        commit_buckets(customer_parts, paths["customer_parts"], PAIR_BUCKET)
+
+    # -- amounts: recomputed for every order bucket the batch touched
+    touched_orders = sorted(r[0] for r in merged.select(BUCKET).distinct().collect())
+    if touched_orders:
+        amount_parts = (
+            merged.filter(F.col("region").isNotNull())
+            .groupBy(BUCKET, "region")
+            .agg(F.sum("amount").alias("amount_sum"))
+            .unionByName(_bucket_markers(spark, BUCKET, touched_orders, {"region": "string", "amount_sum": "double"}))
+        )
+        commit_buckets(amount_parts, paths["amount_parts"], BUCKET)
+        summary = summary_from_parts(
+            spark.read.parquet(paths["amount_parts"]), read_or_none(spark, paths["customer_parts"])
+        )
+        summary.coalesce(1).write.mode("overwrite").parquet(paths["summary"])
+        commit_buckets(merged, paths["clean"])
 
 
-def summary_from_parts(parts: DataFrame) -> DataFrame:
-    """``(region, total_amount, customer_count)`` from per-bucket region parts."""
-    return (
-        parts.filter(F.col("region").isNotNull())
+def summary_from_parts(amount_parts: DataFrame, customer_parts: DataFrame | None) -> DataFrame:
+    """``(region, total_amount, customer_count)`` from the per-bucket parts; regions without customers drop out."""
+    totals = amount_parts.filter(F.col("region").isNotNull()).groupBy("region").agg(
+        F.sum("amount_sum").alias("total_amount")
+    )
+    if customer_parts is None:
+        return totals.limit(0).select("region", "total_amount", F.lit(0).cast("long").alias("customer_count"))
+    customers = (
+        customer_parts.filter(F.col("region").isNotNull())
         .groupBy("region")
-        .agg(F.sum("amount_sum").alias("total_amount"), F.sum("customers").cast("long").alias("customer_count"))
+        .agg(F.sum("customers").cast("long").alias("customer_count"))
+        .filter(F.col("customer_count") > 0)
+    )
+    return (
+        customers.join(totals, "region", "left")
+        .select("region", "total_amount", "customer_count")
         .orderBy(F.col("total_amount").desc_nulls_last(), F.col("region"))
     )
 
@@ -115,4 +156,3 @@ def summary_from_parts(parts: DataFrame) -> DataFrame:
 def read_summary(spark: SparkSession, root: str) -> DataFrame:
     """The current summary table of the state under ``root``."""
     return spark.read.parquet(state_paths(root)["summary"])
-

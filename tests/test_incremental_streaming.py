@@ -172,12 +172,40 @@ def test_summary_state_survives_replays_and_moves_between_customers(spark, tmp_p
         ORDER_SCHEMA,
     )
     root = str(tmp_path / "state")
-    summary_state.apply_orders(orders, root, buckets=3)
-    summary_state.apply_orders(orders, root, buckets=3)          # replayed batch
-    summary_state.apply_orders(moved.limit(2), root, buckets=3)
-    summary_state.apply_orders(moved, root, buckets=3)
-    summary_state.apply_orders(moved, root, buckets=3)           # replayed batch
+    summary_state.apply_orders(orders, root, 0, buckets=3)
+    summary_state.apply_orders(orders, root, 0, buckets=3)          # replayed batch
+    summary_state.apply_orders(moved.limit(2), root, 1, buckets=3)
+    summary_state.apply_orders(moved, root, 2, buckets=3)
+    summary_state.apply_orders(moved, root, 2, buckets=3)           # replayed batch
+    summary_state.apply_orders(moved, root, 3, buckets=3)           # the same rows delivered again
     got = rows_of(summary_state.read_summary(spark, root))
     want = rows_of(ords.sales_summary(orders.unionByName(moved)))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
+
+
+def test_summary_state_replay_after_a_stop_between_tables(spark, tmp_path, monkeypatch):
+    """A batch stopped after the pair counts were written, then replayed, counts every pair once."""
+    from ledgerline.streaming import summary_state as st
+
+    orders = made_up_orders(spark)
+    root = str(tmp_path / "state")
+    real_commit = st.commit_buckets
+    calls = {"n": 0}
+
+    def stop_after_pair_counts(rows, path, bucket_col="bucket"):
+        real_commit(rows, path, bucket_col)
+        calls["n"] += 1
+        if path.endswith("pair_counts"):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(st, "commit_buckets", stop_after_pair_counts)
+    try:
+        st.apply_orders(orders, root, 7, buckets=3)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(st, "commit_buckets", real_commit)
+    st.apply_orders(orders, root, 7, buckets=3)
+    got = rows_of(st.read_summary(spark, root))
+    ok, a, b = same_multiset(got, rows_of(ords.sales_summary(orders)))
+    assert ok, (a, b)
