@@ -202,3 +202,14 @@ def test_sales_summary_job_on_dirty_landed_files(spark, data_root, tmp_path):
     for k in want:
         assert got[k][1] == want[k][1]
         assert (got[k][0] is None and want[k][0] is None) or math.isclose(got[k][0], want[k][0], rel_tol=1e-9)
+
+
+def test_inferred_csv_types(spark, tmp_path):
+    clean = write_files(tmp_path, {"a.csv": [HEADER, "O1,C1,North,2.5,p", "O2,C2,South,10,q"]})
+    df = csv_orders.read_order_csv_inferred(spark, clean)
+    assert dict(df.dtypes)["amount"] == "double"
+    assert df.count() == 2
+    other = tmp_path / "dirty"
+    other.mkdir()
+    dirty = write_files(other, {"b.csv": DIRTY})
+    assert dict(csv_orders.read_order_csv_inferred(spark, dirty).dtypes)["amount"] == "string"
