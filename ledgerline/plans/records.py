@@ -243,11 +243,12 @@ WITH l AS (
   SELECT source_file, line_no, value, line_text, len(f) AS n,
     f[1] AS order_id, f[2] AS customer_id, f[3] AS product_id, f[4] AS product_name, f[5] AS category,
     CASE WHEN regexp_full_match(f[6], '[+-]?[0-9]+') THEN TRY_CAST(f[6] AS INTEGER) END AS quantity,
-    CASE WHEN regexp_full_match(f[7], '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*')
+    CASE WHEN regexp_full_match(f[7], '\s*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))|(?i:nan))\s*')
          THEN TRY_CAST(trim(f[7]) AS DOUBLE) END AS unit_price,
-    CASE WHEN regexp_full_match(f[8], '\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))\s*')
+    CASE WHEN regexp_full_match(f[8], '\s*([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity))|(?i:nan))\s*')
          THEN TRY_CAST(trim(f[8]) AS DOUBLE) END AS total_amount,
     CASE WHEN ts_ok
+          AND CAST(regexp_extract(ts_text, '^([0-9]{4})', 1) AS INTEGER) >= 1
           AND CAST(regexp_extract(ts_text, ' ([0-9]{1,2}):', 1) AS INTEGER) <= 23
           AND CAST(regexp_extract(ts_text, ':([0-9]{1,2}):', 1) AS INTEGER) <= 59
           AND CAST(regexp_extract(ts_text, ':([0-9]{1,2})(\.|$)', 1) AS INTEGER) <= 59

@@ -43,6 +43,12 @@ def line(q="2", p="1.50", t="3.00", d="2024-01-15 10:20:30"):
         (line(p="1e3"), None),
         (line(p="inf"), None),
         (line(p="NaN"), None),
+        (line(p="-inf"), None),
+        (line(p="-nan"), "unit_price"),
+        (line(p="1e"), "unit_price"),
+        (line(d="0000-01-01 00:00:00"), "transaction_date"),
+        (line(d="2024-01-01 00:00:60"), "transaction_date"),
+        (line(d="2023-02-29 00:00:00"), "transaction_date"),
         (line(p="abc"), "unit_price"),
         (line(t="1,234"), "transaction_date"),
         (line(t="x"), "total_amount"),
