@@ -213,3 +213,23 @@ def test_inferred_csv_types(spark, tmp_path):
     other.mkdir()
     dirty = write_files(other, {"b.csv": DIRTY})
     assert dict(csv_orders.read_order_csv_inferred(spark, dirty).dtypes)["amount"] == "string"
+
+
+def test_order_csv_rejects_match_python_csv_on_dirty_lines(spark, data_root):
+    number = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", re.ASCII)
+    df = spark.read.parquet(str(data_root / "odd" / "order_csv_lines.parquet"))
+    got = {(r.source_file, r.line_no): r.reason for r in csv_orders.order_csv_rejects(df).collect()}
+    want = {}
+    for r in df.collect():
+        if r.line_no == 1:
+            continue
+        key = (r.source_file, r.line_no)
+        if r.line.strip(" \t\n\r\f\v") == "":
+            want[key] = "blank"
+            continue
+        fields = next(csv.reader(io.StringIO(r.line)))
+        if len(fields) != 5:
+            want[key] = "field_count"
+        elif fields[3] != "" and not number.fullmatch(fields[3].strip(" \t\n\r\f\v")):
+            want[key] = "amount"
+    assert got == want
