@@ -23,8 +23,29 @@ from ledgerline.streaming import incremental, jobs, summary_state
 from ledgerline.sources import read_parquet, write_csv, write_parquet, write_partitioned
 from ledgerline.sources.files import read_csv
 
-RAW_TABLES = ["sales_orders", "record_lines", "order_csv_lines", "customer_accounts", "tracked_records",
-              "product_catalog"]
+# The raw landed tables and their columns, in table order.
+RAW_TABLE_COLUMNS = {
+    "sales_orders": ["order_id", "customer_id", "region", "amount", "product", "order_ts", "loaded_at"],
+    "record_lines": ["source_file", "line_no", "value"],
+    "order_csv_lines": ["source_file", "line_no", "line"],
+    "customer_accounts": ["customer_id", "first_name", "last_name", "email", "phone", "street", "city", "state",
+                          "zip_code", "country", "loyalty_points", "registration_date", "updated_at"],
+    "tracked_records": ["id", "name", "category", "status", "value"],
+    "product_catalog": ["product_id", "product_name", "category", "unit_price", "listed_on"],
+}
+RAW_TABLES = list(RAW_TABLE_COLUMNS)
+
+TABLE_STATS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, {len(cols)} AS column_count FROM {t}"
+    for t, cols in RAW_TABLE_COLUMNS.items()
+)
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+    f"count(*) - count({c}) AS null_count FROM {t}"
+    for t, cols in RAW_TABLE_COLUMNS.items()
+    for c in cols
+)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
