@@ -91,7 +91,7 @@ def same(a, b) -> bool:
     return a == b
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.large_base_example,
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.large_base_example,
                                                                HealthCheck.function_scoped_fixture])
 @given(st.lists(line, min_size=150, max_size=250))
 def test_parser_matches_python_rules(spark, lines):
