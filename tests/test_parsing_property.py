@@ -91,11 +91,17 @@ def same(a, b) -> bool:
     return a == b
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow, HealthCheck.large_base_example,
-                                                               HealthCheck.function_scoped_fixture])
+@settings(
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=[HealthCheck.too_slow, HealthCheck.large_base_example, HealthCheck.function_scoped_fixture],
+)
 @given(st.lists(line, min_size=150, max_size=250))
 def test_parser_matches_python_rules(spark, lines):
-    df = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "source_file string, line_no long, value string")
+    df = spark.createDataFrame(
+        [("f", i, v) for i, v in enumerate(lines)], "source_file string, line_no long, value string"
+    )
     got = {r.line_no: r for r in recs.parsed_record_lines(df).collect()}
     for i, value in enumerate(lines):
         error, fields = py_parse(value)
