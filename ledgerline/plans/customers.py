@@ -101,7 +101,10 @@ def duplicate_email_accounts(accounts: DataFrame) -> DataFrame:
     )
     return (
         pairs.groupBy("email")
-        .agg(F.count(F.lit(1)).alias("customer_count"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
+        .agg(
+            F.count(F.lit(1)).alias("customer_count"),
+            F.array_sort(F.collect_list("customer_id")).alias("customer_ids"),
+        )
         .filter(F.col("customer_count") >= 2)
     )
 

@@ -65,13 +65,13 @@ def read_csv(
     else:
         reader = reader.option("inferSchema", "true")
     df = reader.options(**options).csv(path)
+    def restore_empty(name: str):
+        c = F.col(f"`{name}`")
+        return F.when(c == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(c).alias(name)
+
     return df.select(
-        *[
-            F.when(F.col(f"`{f.name}`") == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f"`{f.name}`")
-            for f in df.schema.fields
-        ]
+        *[restore_empty(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+          for f in df.schema.fields]
     )
 
 
