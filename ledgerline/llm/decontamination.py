@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import free_name, stage, with_row_key
+from ledgerline.llm.words import plain_words
 
 #: Each mask hashes five words; together they leave no gap for evenly spread substitutions.
 MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
@@ -32,13 +33,9 @@ MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
 BEFORE, AFTER = 28, 40
 BITMAP_BITS = 27
 
-_SIGNS = bytes(b for b in range(128) if not chr(b).isalnum())
-_WORDS_ONLY = bytes.maketrans(_SIGNS + bytes(range(65, 91)), b" " * len(_SIGNS) + bytes(range(97, 123)))
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text."""
-    words = text.translate(_WORDS_ONLY).split()
+    words = plain_words(text)
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
