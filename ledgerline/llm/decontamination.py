@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import free_name, stage, with_row_key
 from ledgerline.llm.words import plain_words
 
@@ -31,7 +32,6 @@ from ledgerline.llm.words import plain_words
 MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
 #: Words compared on either side of a hit's first word.
 BEFORE, AFTER = 28, 40
-BITMAP_BITS = 27
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text."""
@@ -60,16 +60,14 @@ def _seeds(texts: DataFrame, bitmap=None) -> DataFrame:
     """``(id, start, hash, around)`` for the seeds of ``(id, text)`` rows that pass the bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
         for batch in batches:
             for own, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = word_hashes(text or b"")
                 for mask in MASKS:
                     hashes = seed_hashes(words, mask)
                     starts = np.arange(len(hashes))
-                    if bits is not None:
-                        slots = (hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
-                        starts = np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+                    if bitmap is not None:
+                        starts = np.flatnonzero(in_bitmap(bitmap.value, hashes))
                     if len(starts):
                         columns = [pa.array([own] * len(starts), pa.int64()), pa.array(starts)]
                         columns += [pa.array(hashes[starts].view("i8")), pa.array(_around(words, starts), pa.binary())]
@@ -78,18 +76,6 @@ def _seeds(texts: DataFrame, bitmap=None) -> DataFrame:
     return texts.mapInArrow(run, "id long, start long, hash long, around binary")
 
 
-def _bitmap(seeds: DataFrame) -> bytes:
-    """One bit per leading ``BITMAP_BITS`` bits of a hash; the size does not depend on the data."""
-    slot = F.shiftrightunsigned("hash", 64 - BITMAP_BITS)
-    words = seeds.groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(hash, {64 - BITMAP_BITS}) & 63 AS INT))")).alias("bits")
-    )
-    out = np.zeros(1 << BITMAP_BITS - 6, "<i8")
-    for row in words.toLocalIterator():
-        out[row["at"]] = row["bits"]
-    return out.tobytes()
-
-
 def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -110,7 +96,7 @@ def benchmark_overlaps(
     items = stage(
         _seeds(benchmark.select(F.col(item_col).cast("long"), F.col("text").cast("binary"))), "benchmark-seeds"
     )
-    bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
+    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(items, "hash"))
     found = stage(_seeds(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")), bitmap), "hits")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
