@@ -36,25 +36,30 @@ def open_index(spark: SparkSession, table: str, location: str | None = None, buc
     return table
 
 
-def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def text_digests(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """``(row, doc_id, n_chars, digest)`` per document; ``row`` tells repeated rows apart."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(
-        F.monotonically_increasing_id().alias("row"),
+        (F.col(row_col) if row_col else F.monotonically_increasing_id()).alias("row"),
         F.col(id_col).alias("doc_id"),
         F.length(text).alias("n_chars"),
         F.sha2(F.regexp_replace(text, "[ \\t-\\r]+", ""), 256).alias("digest"),
     )
 
 
-def dedup_against_index(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def dedup_against_index(
+    docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+) -> DataFrame:
     """Decide which documents of a batch stay, and add their digests to ``index``.
 
     Returns one row per document: ``row, doc_id, keep_id, group_size, kept,
-    text_sha256``.  Running the same batch again gives the same decisions.
+    text_sha256``.  ``row`` is ``row_col``, a unique number per row, where given.
+    Running the same batch again gives the same decisions.
     """
     spark = docs.sparkSession
-    digests = stage(text_digests(docs, id_col, text_col), "digests")
+    digests = stage(text_digests(docs, id_col, text_col, row_col), "digests")
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
     groups = stage(
         digests.groupBy("digest")
@@ -87,9 +92,9 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_against_index(docs, new_index(spark)).drop("row")
 
 
-def drop_exact_duplicates(docs: DataFrame, index: str, text_col: str = "text") -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text is already in ``index`` or earlier in the batch."""
     key = free_name(docs, "row_key")
     keyed = with_row_key(docs, key)
-    kept = dedup_against_index(keyed, index, key, text_col).filter("kept")
-    return keyed.join(kept.select(F.col("doc_id").alias(key)), key, "left_semi").drop(key)
+    kept = dedup_against_index(keyed, index, id_col, text_col, key).filter("kept")
+    return keyed.join(kept.select(F.col("row").alias(key)), key, "left_semi").drop(key)

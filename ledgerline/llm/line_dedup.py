@@ -39,12 +39,13 @@ def segments(length: int, parts: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
 
 
-def line_keys(line: str, max_edits: int) -> tuple[list[int], list[int]]:
-    """Hashes under which a line is indexed, and those with which it looks for shorter or equal lines."""
+def line_keys(line: str, max_edits: int) -> tuple[list[int], list[int], list[int]]:
+    """Hashes under which a line is indexed, and those with which it looks for lines as long and shorter ones."""
     data, n, parts = line.encode("utf-32-le", "surrogatepass"), len(line), max_edits + 1
-    own, probes = [], []
+    own, as_long, shorter = [], [], []
     for length in range(max(parts, n - max_edits), n + 1):
         longer = n - length
+        probes = shorter if longer else as_long
         for i, (start, size) in enumerate(segments(length, parts)):
             # i edits at most lie before the segment and max_edits - i after it.
             low = max(0, start - i, start + longer - (max_edits - i))
@@ -53,7 +54,7 @@ def line_keys(line: str, max_edits: int) -> tuple[list[int], list[int]]:
                 probes.append(xxhash.xxh64_intdigest(data[4 * at : 4 * (at + size)], length * parts + i))
             if not longer:
                 own.append(xxhash.xxh64_intdigest(data[4 * start : 4 * (start + size)], length * parts + i))
-    return own, probes
+    return own, as_long, shorter
 
 
 def within_edits(a: str, b: str, most: int) -> bool:
@@ -93,18 +94,19 @@ def _link_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             lines, hashes = batch["line"].to_pylist(), batch["hash"].to_numpy()
             for at in range(0, len(lines), 1000):
                 found = [line_keys(line, max_edits) for line in lines[at : at + 1000]]
-                for role in (0, 1):
+                for role in range(3):
                     counts = [len(f[role]) for f in found]
                     key = np.fromiter((k for f in found for k in f[role]), np.uint64, sum(counts))
                     own = np.repeat(hashes[at : at + 1000], counts)
-                    probe = pa.array(np.full(len(key), bool(role)))
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view("i8")), pa.array(own), probe], names)
+                    roles = pa.array(np.full(len(key), role, np.int8))
+                    yield pa.RecordBatch.from_arrays([pa.array(key.view("i8")), pa.array(own), roles], names)
 
-    names = ["key", "hash", "probe"]
+    names = ["key", "hash", "role"]
     hashed = lines.select("line", F.xxhash64("line").alias("hash"))
-    all_keys = stage(hashed.dropDuplicates(["hash"]).mapInArrow(keys, "key long, hash long, probe boolean"), "line-keys")
-    index = all_keys.filter("NOT probe").select("key", F.col("hash").alias("other"))
-    pairs = all_keys.filter("probe").join(index, "key").filter("hash != other")
+    all_keys = stage(hashed.dropDuplicates(["hash"]).mapInArrow(keys, "key long, hash long, role tinyint"), "line-keys")
+    index = all_keys.filter("role = 0").select("key", F.col("hash").alias("other"))
+    # Lines of one length find each other both ways; one way is enough.
+    pairs = all_keys.filter("role > 0").join(index, "key").filter("role = 2 OR hash < other")
     candidates = stage(pairs.select("hash", "other").distinct(), "line-candidates")
 
     wanted = candidates.select(F.explode(F.array("hash", "other")).alias("hash"))
@@ -129,7 +131,7 @@ def _link_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
 
 
 def _lines(text_col: str):
-    return F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.regexp_replace(x, "^\\s+|\\s+$", ""))
+    return F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\x0b\x0c")))
 
 
 def repeated_lines(
