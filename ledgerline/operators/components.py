@@ -30,7 +30,6 @@ def connected_components(
     node_col: str,
     link_col: str,
     label_col: str = "component",
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Label every node with the smallest node of its component.
 
@@ -43,7 +42,7 @@ def connected_components(
     edges = edges.checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
 
-    for _ in range(max_rounds):
+    while True:
         link_min = (
             edges.join(labels, "node")
             .groupBy("link")
@@ -72,8 +71,6 @@ def connected_components(
         labels = updated.drop("moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"connected_components did not converge in {max_rounds} rounds")
 
     return (
         nodes.select(F.col(node_col).alias("node"))

@@ -23,8 +23,8 @@ SUMMARY_SCHEMA = "region STRING, total_amount DOUBLE, customer_count BIGINT"
 # A numeric amount, once trimmed: optional sign, digits with an optional
 # point (or a point and digits), optional exponent.
 AMOUNT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# A double-quoted CSV field, with quotes inside doubled.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A double-quoted stretch of a CSV field; a field with doubled quotes inside is several of them.
+QUOTED_FIELD = '"[^"]*"'
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:

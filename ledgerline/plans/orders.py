@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators import transforms as tx
+from ledgerline.session import checkpoint_root
 
 ORDER_COLUMNS = ["order_id", "customer_id", "region", "amount", "product", "order_ts", "loaded_at"]
 
@@ -130,8 +131,12 @@ SELECT order_id, customer_id, region AS sales_region, amount, product, order_ts,
 
 
 def filter_large_orders(orders: DataFrame, threshold: float = 1000.0) -> DataFrame:
-    """Rows with amount above ``threshold``; NaN counts as larger than every number."""
-    return tx.filter_rows(orders, F.col("amount") > F.lit(threshold))
+    """Rows with amount above ``threshold``; NaN counts as larger than every number.
+
+    Some writers leave NaN out of a Parquet file's value ranges, so the scan
+    must not skip blocks by the threshold alone.
+    """
+    return tx.filter_rows(orders, (F.col("amount") > F.lit(threshold)) | F.isnan("amount"))
 
 
 FILTER_LARGE_ORDERS_SQL = "SELECT * FROM sales_orders WHERE amount > 1000"
@@ -412,36 +417,39 @@ def approx_region_customer_counts(orders: DataFrame, relative_error: float = 0.0
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_amount_quantiles(orders: DataFrame, accuracy: int = 10_000, exact_below: int = 1_000) -> DataFrame:
-    """Median, 90th and 99th percentile of cleaned amounts per region.
+def approx_amount_quantiles(orders: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned amounts per region, by nearest rank ``round(q * n)``.
 
-    Large regions use ``percentile_approx`` (rank error about 1/accuracy plus
-    one row).  A region with fewer than ``exact_below`` orders takes the
-    nearest-rank value exactly, rank ``round(q * n)``, from a window over its
-    own rows; such a window never holds more than ``exact_below`` rows, so
-    neither path gathers a large group in one task.
+    Distinct amounts with their counts are sorted across partitions.  Their
+    running count is that of the partition plus all rows of the region in
+    earlier partitions, so no region has to fit one task.
     """
-    clean = clean_sales(orders).filter(F.col("region").isNotNull()).select("region", "amount")
-    approx = (
-        clean.groupBy("region")
-        .agg(F.count(F.lit(1)).alias("orders"), F.percentile_approx("amount", list(QUANTILES), accuracy).alias("q"))
+    checkpoint_root(orders.sparkSession)
+    clean = clean_sales(orders).filter(F.col("region").isNotNull())
+    counts = (
+        clean.groupBy("region", "amount")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange("region", "amount")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint()
     )
-    small = approx.filter(F.col("orders") < exact_below).select("region", "orders")
-    w = Window.partitionBy("region").orderBy(F.col("amount").asc())
-    ranked = clean.join(small, "region").withColumn("rn", F.row_number().over(w))
+    by_part = Window.partitionBy("region").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("region", "part").agg(F.sum("n").alias("rows")).select(
+        "region",
+        "part",
+        F.coalesce(F.sum("rows").over(by_part), F.lit(0)).alias("before"),
+        F.sum("rows").over(Window.partitionBy("region")).alias("orders"),
+    )
+    running = F.sum("n").over(Window.partitionBy("region", "part").orderBy("amount"))
+    ranked = counts.join(parts, ["region", "part"]).withColumn("upto", F.col("before") + running)
 
     def nearest(q: float) -> Column:
-        target = F.greatest(F.lit(1), F.least(F.col("orders"), F.round(F.col("orders") * F.lit(q)).cast("long")))
-        return F.max(F.when(F.col("rn") == target, F.col("amount")))
+        rank = F.greatest(F.lit(1), F.round(F.col("orders") * F.lit(q)).cast("long"))
+        return F.min(F.when(F.col("upto") >= rank, F.col("amount")))
 
-    exact = ranked.groupBy("region").agg(
-        *[nearest(q).alias(f"e{i}") for i, q in enumerate(QUANTILES)]
-    )
     names = ["p50", "p90", "p99"]
-    return approx.join(exact, "region", "left").select(
-        "region",
-        "orders",
-        *[F.coalesce(F.col(f"e{i}"), F.col("q")[i]).alias(names[i]) for i in range(len(QUANTILES))],
+    return ranked.groupBy("region", "orders").agg(
+        *[nearest(q).alias(name) for name, q in zip(names, QUANTILES, strict=True)]
     )
 
 
@@ -457,13 +465,17 @@ def join_orders_accounts(orders: DataFrame, latest_accounts: DataFrame) -> DataF
 
 
 def orphan_order_customers(orders: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Customers on cleaned orders that match no account customer_id exactly."""
-    known = accounts.select("customer_id")
-    return (
-        clean_sales(orders)
-        .join(known, "customer_id", "left_anti")
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"))
+    """Customers on cleaned orders that match no account customer_id exactly.
+
+    Orders are totalled per customer before the join, so a customer with very
+    many orders is one row there.
+    """
+    return _customer_totals(orders).join(accounts.select("customer_id"), "customer_id", "left_anti")
+
+
+def _customer_totals(orders: DataFrame) -> DataFrame:
+    return clean_sales(orders).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")
     )
 
 
@@ -475,16 +487,19 @@ GROUP BY customer_id
 
 
 def sales_by_segment(orders: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Cleaned orders per loyalty segment of the ordering customer's profile."""
-    seg = profiles.select("customer_id", "segment")
+    """Cleaned orders per loyalty segment of the ordering customer's profile.
+
+    Orders are totalled per customer before the join, as each customer has one
+    profile.
+    """
     return (
-        clean_sales(orders)
-        .join(seg, "customer_id")
+        _customer_totals(orders)
+        .join(profiles.select("customer_id", "segment"), "customer_id")
         .groupBy("segment")
         .agg(
-            F.count(F.lit(1)).alias("orders"),
+            F.sum("orders").alias("orders"),
             F.count_distinct("customer_id").alias("customers"),
-            F.sum("amount").alias("total_amount"),
+            F.sum("total_amount").alias("total_amount"),
         )
     )
 

@@ -7,6 +7,8 @@ column pruning, partition pruning).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +32,8 @@ CSV_ROUND_TRIP_OPTIONS = {
 
 # Spark reads a quoted empty field ("") as emptyValue and then treats any
 # value equal to nullValue as NULL, so with both empty an empty string would
-# read back as NULL.  Quoted empties are read as this marker instead and
-# turned back into empty strings.
-_EMPTY_MARKER = "\u0001"
-_CSV_READ_OPTIONS = {**CSV_ROUND_TRIP_OPTIONS, "emptyValue": _EMPTY_MARKER}
+# read back as NULL.  Quoted empties are read as a random marker instead, new
+# for each read, and turned back into empty strings.
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -59,7 +59,8 @@ def read_csv(
     empty unquoted field reads as NULL and a quoted empty field as the empty
     string.
     """
-    reader = spark.read.options(**_CSV_READ_OPTIONS).option("header", str(header).lower())
+    marker = f"empty-{uuid.uuid4().hex}"
+    reader = spark.read.options(**CSV_ROUND_TRIP_OPTIONS | {"emptyValue": marker}).option("header", str(header).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -67,7 +68,7 @@ def read_csv(
     df = reader.options(**options).csv(path)
     def restore_empty(name: str):
         c = F.col(f"`{name}`")
-        return F.when(c == F.lit(_EMPTY_MARKER), F.lit("")).otherwise(c).alias(name)
+        return F.when(c == F.lit(marker), F.lit("")).otherwise(c).alias(name)
 
     return df.select(
         *[restore_empty(f.name) if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")

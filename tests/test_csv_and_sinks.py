@@ -21,20 +21,16 @@ from ledgerline.sources import read_csv, read_parquet, write_csv, write_parquet,
 
 HEADER = "order_id,customer_id,region,amount,product"
 
-# The ten sample orders of the sales job and its recorded summary.
-GOLDEN_LINES = [
-    "ORD-001,CUST-101,North,150.50,Laptop Stand",
-    "ORD-002,CUST-102,South,89.99,Mouse",
-    "ORD-003,CUST-103,East,1200.00,Laptop",
-    "ORD-004,CUST-101,North,45.00,Cable",
-    "ORD-005,CUST-104,West,299.99,Monitor",
-    "ORD-006,CUST-102,South,599.00,Tablet",
-    "ORD-007,CUST-105,North,75.50,Keyboard",
-    "ORD-008,CUST-103,East,1500.00,Phone",
-    "ORD-009,CUST-106,West,199.99,Headset",
-    "ORD-010,CUST-101,North,49.99,Charger",
+# Made-up orders with totals worked out by hand.
+ORDER_LINES = [
+    "W-1,K-7,Harbour,12.50,Rope",
+    "W-2,K-8,Harbour,7.25,Hook",
+    "W-3,K-9,Hill,100.10,Tent",
+    "W-4,K-7,Lake,20.00,Oar",
+    "W-5,K-7,Harbour,30.25,Net",
+    "W-6,K-9,Hill,0.90,Peg",
 ]
-GOLDEN_SUMMARY = [("East", 2700.0, 1), ("South", 688.99, 1), ("West", 499.98, 2), ("North", 320.99, 2)]
+SUMMARY = [("Hill", 101.0, 1), ("Harbour", 50.0, 2), ("Lake", 20.0, 1)]
 
 
 def write_files(folder: Path, files: dict[str, list[str]]) -> str:
@@ -45,13 +41,13 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
-def test_golden_sales_summary_job(spark, tmp_path):
-    src = write_files(tmp_path, {"sales.csv": [HEADER] + GOLDEN_LINES})
+def test_sales_summary_job_totals(spark, tmp_path):
+    src = write_files(tmp_path, {"sales.csv": [HEADER] + ORDER_LINES})
     out = csv_orders.sales_summary_job(spark, src, str(tmp_path / "pq"), str(tmp_path / "csv"))
     rows = [(r.region, round(r.total_amount, 2), r.customer_count) for r in out.collect()]
-    assert rows == GOLDEN_SUMMARY
+    assert rows == SUMMARY
     back = csv_orders.read_summary_csv(spark, str(tmp_path / "csv")).collect()
-    assert sorted((r.region, round(r.total_amount, 2), r.customer_count) for r in back) == sorted(GOLDEN_SUMMARY)
+    assert sorted((r.region, round(r.total_amount, 2), r.customer_count) for r in back) == sorted(SUMMARY)
     # A rerun replaces both outputs and returns the same rows.
     again = csv_orders.sales_summary_job(spark, src, str(tmp_path / "pq"), str(tmp_path / "csv"))
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in out.collect()]
@@ -233,3 +229,16 @@ def test_order_csv_rejects_match_python_csv_on_dirty_lines(spark, data_root):
         elif fields[3] != "" and not number.fullmatch(fields[3].strip(" \t\n\r\f\v")):
             want[key] = "amount"
     assert got == want
+
+
+def test_long_quoted_field_is_counted(spark):
+    long = f'A1,C1,North,5,"{"x" * 100_000}, ""y"""'
+    lines = spark.createDataFrame([("f", 1, HEADER), ("f", 2, long)], "source_file string, line_no long, line string")
+    assert csv_orders.order_csv_rejects(lines).count() == 0
+
+
+def test_control_character_survives_csv(spark, tmp_path):
+    df = spark.createDataFrame([("\x01", ""), (None, "a")], "a string, b string")
+    write_csv(df, str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), schema="a string, b string").collect()
+    assert sorted(map(tuple, back), key=str) == sorted([("\x01", ""), (None, "a")], key=str)

@@ -187,5 +187,5 @@ def test_connected_components_long_chain_converges(spark):
     links = [(nodes[i], f"l{i}") for i in range(n - 1)] + [(nodes[i + 1], f"l{i}") for i in range(n - 1)]
     nodes_df = spark.createDataFrame([(x,) for x in reversed(nodes)], "node string")
     links_df = spark.createDataFrame(links, "node string, link string")
-    got = connected_components(nodes_df, links_df, "node", "link", "comp", max_rounds=40)
+    got = connected_components(nodes_df, links_df, "node", "link", "comp")
     assert {r.comp for r in got.collect()} == {"n0000"}

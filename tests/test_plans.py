@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import inspect
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerline import catalog
+from ledgerline.plans import orders
 
 
 def plan_of(df) -> str:
@@ -14,8 +17,8 @@ def plan_of(df) -> str:
 
 
 def test_filter_reaches_the_parquet_scan(spark, data_root):
-    plan = plan_of(catalog.filter_large_orders(spark, str(data_root / "sf0.01")))
-    assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,1000.0)]" in plan
+    plan = plan_of(catalog.active_records(spark, str(data_root / "sf0.01")))
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in plan
 
 
 def test_projection_prunes_scan_columns(spark, data_root):
@@ -51,3 +54,19 @@ def test_no_python_evaluation(spark, data_root, name):
     plan = plan_of(getattr(catalog, name)(spark, str(data_root / "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan
+
+
+def test_filter_keeps_nan_rows_the_file_ranges_leave_out(spark, tmp_path):
+    path = str(tmp_path / "orders.parquet")
+    pq.write_table(pa.table({"amount": [1.0, float("nan")]}), path)
+    assert orders.filter_large_orders(spark.read.parquet(path)).count() == 1
+
+
+def test_orders_are_totalled_before_the_customer_join(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for query in (catalog.sales_by_segment, catalog.orphan_order_customers):
+            plan = query(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+            assert "Aggregate [customer_id" in plan[plan.index("Join ") :]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
