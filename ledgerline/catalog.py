@@ -15,12 +15,12 @@ from ledgerline.operators import aggregates
 from ledgerline.plans import csv_orders
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
-from ledgerline.plans import quality
+from ledgerline.plans import quality, regions, retention
 from ledgerline.plans import records as recs
 from ledgerline.plans import tracked as trk
 from ledgerline.session import fresh_dir
-from ledgerline.streaming import incremental, jobs, summary_state
-from ledgerline.sources import read_parquet, write_csv, write_parquet, write_partitioned
+from ledgerline.streaming import incremental, jobs
+from ledgerline.sources import read_parquet, write_csv, write_parquet
 from ledgerline.sources.files import read_csv
 
 # The raw landed tables and their columns, in table order.
@@ -246,10 +246,30 @@ def write_clean_csv(spark: SparkSession, d: str) -> DataFrame:
 def write_sales_by_region(spark: SparkSession, d: str, region: str = "North") -> DataFrame:
     """Write cleaned orders partitioned by region (replacing the tree) and read one region back."""
     out = fresh_dir(spark, "sales_by_region")
-    clean = ords.clean_sales(_orders(spark, d))
-    write_partitioned(clean, out, ["region"])
-    back = read_parquet(spark, out, schema=clean.schema)
-    return back.filter(F.col("region") == F.lit(region)).select(*ords.ORDER_COLUMNS)
+    regions.write_by_region(ords.clean_sales(_orders(spark, d)), out)
+    return regions.read_region(spark, out, region)
+
+
+# -- reports on regions and retention --------------------------------------------
+
+def region_sales_canonical(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned sales per agreed region, spelling variants counted together."""
+    return regions.region_sales_canonical(_orders(spark, d))
+
+
+def monthly_close_restatements(spark: SparkSession, d: str) -> DataFrame:
+    """Each month's regional sales as known at its close and as known now."""
+    return regions.monthly_close_restatements(_orders(spark, d))
+
+
+def customer_recency_frequency_value(spark: SparkSession, d: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they ordered."""
+    return retention.customer_recency_frequency_value(_orders(spark, d))
+
+
+def customer_retention_by_cohort(spark: SparkSession, d: str) -> DataFrame:
+    """Customers still ordering in each month after their first, per month of first order."""
+    return retention.customer_retention_by_cohort(_orders(spark, d))
 
 
 # -- customer accounts -------------------------------------------------------
@@ -299,6 +319,13 @@ def loyalty_rank_by_country(spark: SparkSession, d: str) -> DataFrame:
     return cust.loyalty_rank_by_country(_accounts(spark, d))
 
 
+def customer_account_history(spark: SparkSession, d: str) -> DataFrame:
+    """Write the periods in which each state of an account was valid, and read them back."""
+    out = fresh_dir(spark, "account_history")
+    write_parquet(cust.customer_account_history(_accounts(spark, d)), out)
+    return read_parquet(spark, out)
+
+
 # -- record lines --------------------------------------------------------------
 
 def parse_record_lines(spark: SparkSession, d: str) -> DataFrame:
@@ -356,6 +383,11 @@ def product_sales_ranking(spark: SparkSession, d: str) -> DataFrame:
     return recs.product_sales_ranking(_records(spark, d))
 
 
+def products_bought_together(spark: SparkSession, d: str) -> DataFrame:
+    """Pairs of products found in one order, and how much more often than chance."""
+    return recs.products_bought_together(_records(spark, d))
+
+
 def category_price_stats(spark: SparkSession, d: str) -> DataFrame:
     """Line count and min, max and mean unit price per category of loaded records."""
     return recs.category_price_stats(_records(spark, d))
@@ -404,25 +436,18 @@ def column_null_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # -- incremental and streaming jobs ---------------------------------------------------
 
-# Hash buckets of the incrementally maintained tables; size it so one bucket
-# holds on the order of a few hundred megabytes at the table's full size.
-TABLE_BUCKETS = 16
-
-
 def incremental_sales_load(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
     """Clean orders loaded in ``runs`` runs cut at loaded_at values, into a fresh table."""
     src = _orders(spark, d)
     cuts = incremental.run_boundaries(src, "loaded_at", runs)
-    return jobs.incremental_sales_load(src, fresh_dir(spark, "clean_orders"), fresh_dir(spark, "clean_orders_state"),
-                                       cuts, buckets=TABLE_BUCKETS)
+    return jobs.incremental_sales_load(src, fresh_dir(spark, "clean_orders"), cuts)
 
 
 def customer_profile_upsert(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
     """Customer profiles merged in ``runs`` runs cut at updated_at values, into a fresh table."""
     src = _accounts(spark, d)
     cuts = incremental.run_boundaries(src, "updated_at", runs)
-    return jobs.customer_profile_upsert(src, fresh_dir(spark, "profiles"), fresh_dir(spark, "profiles_state"), cuts,
-                                        buckets=TABLE_BUCKETS)
+    return jobs.customer_profile_upsert(src, fresh_dir(spark, "profiles"), cuts)
 
 
 def _stream(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -437,10 +462,9 @@ def _stream(spark: SparkSession, d: str, name: str) -> DataFrame:
 def streaming_sales_summary(spark: SparkSession, d: str) -> DataFrame:
     """Run the streaming summary over the landed orders to the end; return the summary table."""
     state = fresh_dir(spark, "stream_summary_state")
-    q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), state, fresh_dir(spark, "stream_summary_ckpt"),
-                                  buckets=TABLE_BUCKETS)
+    q = jobs.stream_sales_summary(_stream(spark, d, "sales_orders"), state, fresh_dir(spark, "stream_summary_ckpt"))
     jobs.run_to_end(spark, q)
-    return summary_state.read_summary(spark, state).orderBy(F.col("total_amount").desc_nulls_last(), "region")
+    return jobs.read_sales_summary(spark, state)
 
 
 def streaming_record_parse(spark: SparkSession, d: str) -> DataFrame:
@@ -450,19 +474,3 @@ def streaming_record_parse(spark: SparkSession, d: str) -> DataFrame:
                                   fresh_dir(spark, "stream_records_ckpt"))
     jobs.run_to_end(spark, *qs)
     return read_parquet(spark, records_out)
-
-
-def hourly_region_sales_watermark(spark: SparkSession, d: str) -> DataFrame:
-    """Run the watermarked hourly aggregate over the landed orders; return the closed hours."""
-    out = fresh_dir(spark, "hourly_sales")
-    q = (
-        jobs.hourly_region_sales(_stream(spark, d, "sales_orders"))
-        .writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", fresh_dir(spark, "hourly_sales_ckpt"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    jobs.run_to_end(spark, q)
-    return read_parquet(spark, out)

@@ -23,19 +23,21 @@ def competition_rank(
     group_cols: Sequence[str],
     value_col: str,
     rank_col: str = "rank",
+    ascending: bool = False,
 ) -> DataFrame:
     """Add ``rank_col`` = 1 + number of rows in the same group with a strictly greater value.
 
-    Ties share a rank and gaps follow.  NULL group values form one group.
+    With ``ascending=True`` the rows with a strictly smaller value count.  Ties share a rank and gaps follow.  NULL group values form one group.
     Rows with a NULL value get a NULL rank.
     """
     groups = list(group_cols)
     if not groups:
-        return _global_competition_rank(df, value_col, rank_col)
+        return _global_competition_rank(df, value_col, rank_col, ascending)
     counts = df.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("__n")).filter(
         F.col(value_col).isNotNull()
     )
-    ahead = Window.partitionBy(*groups).orderBy(F.col(value_col).desc()).rowsBetween(
+    order = F.col(value_col).asc() if ascending else F.col(value_col).desc()
+    ahead = Window.partitionBy(*groups).orderBy(order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     ranks = counts.select(
@@ -50,21 +52,22 @@ def competition_rank(
     return joined.drop("__v", *[f"__g{i}" for i in range(len(groups))])
 
 
-def _global_competition_rank(df: DataFrame, value_col: str, rank_col: str) -> DataFrame:
+def _global_competition_rank(df: DataFrame, value_col: str, rank_col: str, ascending: bool) -> DataFrame:
     """Competition rank over the whole table, without a single-partition window.
 
-    The distinct values are range-partitioned in descending order and
+    The distinct values are range-partitioned in ranking order and
     checkpointed, so partition ``b`` holds a contiguous run of values.  A
     value's rank is 1 + the rows in earlier partitions (an offset table with
-    one row per partition, broadcast) + the rows of larger values in its own
+    one row per partition, broadcast) + the rows of values ahead in its own
     partition (a window per partition).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    order = F.col(value_col).asc() if ascending else F.col(value_col).desc()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = df.groupBy(value_col).agg(F.count(F.lit(1)).alias("__n")).filter(F.col(value_col).isNotNull())
     ranged = (
-        counts.repartitionByRange(parts, F.col(value_col).desc())
+        counts.repartitionByRange(parts, order)
         .withColumn("__b", F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -75,7 +78,7 @@ def _global_competition_rank(df: DataFrame, value_col: str, rank_col: str) -> Da
             F.sum("__t").over(Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("__off"),
     )
-    ahead = Window.partitionBy("__b").orderBy(F.col(value_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("__b").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = ranged.join(F.broadcast(offsets), "__b").select(
         F.col(value_col).alias("__v"),
         (F.col("__off") + F.coalesce(F.sum("__n").over(ahead), F.lit(0)) + 1).cast("int").alias(rank_col),

@@ -73,9 +73,9 @@ def sales_summary_job(spark: SparkSession, csv_path: str, parquet_out: str, csv_
     Returns the Parquet copy read back, largest total first.
     """
     summary = csv_sales_summary(read_order_csv(spark, csv_path))
-    write_parquet(summary.coalesce(1), parquet_out)
+    write_parquet(summary, parquet_out)
     written = read_parquet(spark, parquet_out)
-    write_csv(written.coalesce(1), csv_out)
+    write_csv(written, csv_out)
     return written.orderBy(F.col("total_amount").desc_nulls_last(), F.col("region"))
 
 

@@ -9,7 +9,7 @@ greatest ``updated_at`` is current.  Rows equal in ``customer_id`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.segments import loyalty_segment
@@ -208,3 +208,40 @@ SELECT customer_id, updated_at, reasons FROM (
   FROM (SELECT DISTINCT *, regexp_replace(email, '^\s+|\s+$', '', 'g') AS e FROM customer_accounts) d) t
 WHERE len(reasons) > 0
 """
+
+
+def customer_account_history(accounts: DataFrame) -> DataFrame:
+    """The periods in which each state of an account was valid, from its first version up to the next state.
+
+    ``valid_to`` is NULL for the current state.  Neighbouring versions that
+    differ in nothing but their time are one period.
+    """
+    details = [c for c in ACCOUNT_COLUMNS if c not in ("customer_id", "updated_at")]
+    by_time = Window.partitionBy("customer_id").orderBy("updated_at")
+    state = F.struct(*details)
+    starts = (
+        accounts.select(*ACCOUNT_COLUMNS)
+        .dropDuplicates(["customer_id", "updated_at"])
+        .withColumn("same", state.eqNullSafe(F.lag(state).over(by_time)))
+        .filter(~F.col("same"))
+    )
+    return starts.select(
+        "customer_id",
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(by_time).alias("valid_to"),
+        *details,
+    )
+
+
+CUSTOMER_ACCOUNT_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM customer_accounts),
+s AS (
+  SELECT *, row(first_name, last_name, email, phone, street, city, state, zip_code, country, loyalty_points,
+                registration_date)::VARCHAR AS details FROM v),
+p AS (
+  SELECT *, lag(details) OVER (PARTITION BY customer_id ORDER BY updated_at) AS before FROM s)
+SELECT customer_id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to,
+       first_name, last_name, email, phone, street, city, state, zip_code, country, loyalty_points, registration_date
+FROM p WHERE before IS DISTINCT FROM details
+"""

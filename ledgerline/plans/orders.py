@@ -114,6 +114,7 @@ READ_SALES_PARQUET_SQL = "SELECT * FROM sales_orders"
 
 
 def select_order_columns(orders: DataFrame) -> DataFrame:
+    """customer_id then order_id of every row, repeats and NULLs included."""
     return tx.select_columns(orders, "customer_id", "order_id")
 
 
@@ -121,7 +122,7 @@ SELECT_ORDER_COLUMNS_SQL = "SELECT customer_id, order_id FROM sales_orders"
 
 
 def rename_region_column(orders: DataFrame) -> DataFrame:
-    """customer_id then order_id of every row, repeats and NULLs included."""
+    """The landed orders with ``region`` called ``sales_region``."""
     return tx.rename_column(orders, "region", "sales_region")
 
 
@@ -143,6 +144,7 @@ FILTER_LARGE_ORDERS_SQL = "SELECT * FROM sales_orders WHERE amount > 1000"
 
 
 def drop_null_order_keys(orders: DataFrame) -> DataFrame:
+    """Rows with both a customer_id and an amount; NaN and blank texts stay."""
     return tx.drop_nulls(orders, "customer_id", "amount")
 
 
@@ -150,7 +152,7 @@ DROP_NULL_ORDER_KEYS_SQL = "SELECT * FROM sales_orders WHERE customer_id IS NOT
 
 
 def region_amount_totals(orders: DataFrame) -> DataFrame:
-    """Rows with both a customer_id and an amount; NaN and blank texts stay."""
+    """Sum of amount per exact region text; the NULL region is a group."""
     return agg.group_sum(orders, "region", "amount", "total_amount")
 
 
@@ -158,7 +160,7 @@ REGION_AMOUNT_TOTALS_SQL = "SELECT region, sum(amount) AS total_amount FROM sale
 
 
 def region_order_counts(orders: DataFrame) -> DataFrame:
-    """Sum of amount per exact region text; the NULL region is a group."""
+    """Rows per exact region text, largest count first, ties by region."""
     return agg.group_count(orders, "region")
 
 
@@ -166,7 +168,7 @@ REGION_ORDER_COUNTS_SQL = "SELECT region, count(*) AS count FROM sales_orders GR
 
 
 def region_customer_counts(orders: DataFrame) -> DataFrame:
-    """Rows per exact region text, largest count first, ties by region."""
+    """Distinct customer_id texts per region, a NULL customer counting as one value."""
     return agg.group_count_distinct(orders, "region", "customer_id", "customer_count")
 
 
@@ -177,7 +179,7 @@ FROM sales_orders GROUP BY region
 
 
 def dedup_order_rows(orders: DataFrame) -> DataFrame:
-    """Distinct customer_id texts per region, a NULL customer counting as one value."""
+    """Every distinct row once; NULLs compare equal."""
     return tx.dedup_rows(orders.select(*ORDER_COLUMNS))
 
 
@@ -192,14 +194,10 @@ def dedup_orders_by_id(orders: DataFrame) -> DataFrame:
 def orders_by_amount(orders: DataFrame) -> DataFrame:
     """Every row with its 1-based position in descending amount order (NaN first, NULL last).
 
-    Equal amounts are ordered by the remaining columns, so positions are
-    repeatable; exact copies are interchangeable.
+    Equal amounts are ordered by order_id; rows equal in both are interchangeable.
     """
-    sort_cols = [F.col("amount").desc_nulls_last()] + [
-        F.col(c).asc_nulls_last() for c in ORDER_COLUMNS if c != "amount"
-    ]
-    ranked = tx.with_position(orders.select(*ORDER_COLUMNS), sort_cols, "position")
-    return ranked.select("order_id", "amount", "position")
+    sort_cols = [F.col("amount").desc_nulls_last(), F.col("order_id").asc_nulls_last()]
+    return tx.with_position(orders.select("order_id", "amount"), sort_cols, "position")
 
 
 ORDERS_BY_AMOUNT_SQL = """
@@ -266,6 +264,7 @@ FROM sales_orders GROUP BY region
 
 
 def customer_sales_totals(orders: DataFrame) -> DataFrame:
+    """Orders, amount and first and last order time per customer over cleaned orders."""
     return (
         clean_sales(orders)
         .groupBy("customer_id")
@@ -316,6 +315,7 @@ WHERE rank <= 10
 
 
 def daily_region_sales(orders: DataFrame) -> DataFrame:
+    """Cleaned orders and amount per calendar day of order_ts (no zone shift) and region."""
     clean = clean_sales(orders).filter(F.col("region").isNotNull() & F.col("order_ts").isNotNull())
     return clean.groupBy(F.to_date("order_ts").alias("order_date"), "region").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount")
@@ -329,7 +329,7 @@ FROM clean_sales WHERE region IS NOT NULL AND order_ts IS NOT NULL GROUP BY 1, 2
 
 
 def monthly_active_customers(orders: DataFrame) -> DataFrame:
-    """Cleaned orders and amount per calendar day of order_ts (no zone shift) and region."""
+    """Distinct customers and orders per calendar month of order_ts over cleaned orders."""
     clean = clean_sales(orders).filter(F.col("order_ts").isNotNull())
     return clean.groupBy(F.trunc(F.to_date("order_ts"), "month").alias("month")).agg(
         F.count_distinct("customer_id").alias("active_customers"), F.count(F.lit(1)).alias("orders")
@@ -344,7 +344,7 @@ FROM clean_sales WHERE order_ts IS NOT NULL GROUP BY 1
 
 
 def _region_customer_orders(orders: DataFrame) -> DataFrame:
-    """Distinct customers and orders per calendar month of order_ts over cleaned orders."""
+    """Cleaned orders per region and customer."""
     return (
         clean_sales(orders)
         .filter(F.col("region").isNotNull())
@@ -354,6 +354,7 @@ def _region_customer_orders(orders: DataFrame) -> DataFrame:
 
 
 def repeat_customer_share(orders: DataFrame) -> DataFrame:
+    """Share of each region's customers with two or more cleaned orders there."""
     per_customer = _region_customer_orders(orders)
     return (
         per_customer.groupBy("region")
@@ -389,6 +390,7 @@ GROUP BY customer_id HAVING count(*) >= 2
 
 
 def region_amount_stats(orders: DataFrame) -> DataFrame:
+    """Count, range, mean and population spread of cleaned amounts per region."""
     clean = clean_sales(orders).filter(F.col("region").isNotNull())
     return clean.groupBy("region").agg(
         F.count(F.lit(1)).alias("orders"),

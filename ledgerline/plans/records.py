@@ -20,7 +20,7 @@ from ledgerline.functions.parsing import (
     strip_line_end,
 )
 from ledgerline.operators.ranking import competition_rank
-from ledgerline.session import fresh_dir
+from ledgerline.session import checkpoint_root, fresh_dir
 from ledgerline.sources import read_parquet, write_parquet, write_partitioned
 
 LINE_TEXT = "line_text"
@@ -176,6 +176,7 @@ def catalog_price_deviation(records: DataFrame, catalog: DataFrame, tolerance: f
 
 
 def category_region_sales(records: DataFrame) -> DataFrame:
+    """Lines, quantity and total amount per exact (category, region) pair."""
     return records.groupBy("category", "region").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("quantity").cast("long").alias("quantity_sum"),
@@ -184,7 +185,7 @@ def category_region_sales(records: DataFrame) -> DataFrame:
 
 
 def sales_person_totals(records: DataFrame) -> DataFrame:
-    """Lines, quantity and total amount per exact (category, region) pair."""
+    """Lines, distinct orders and total amount per sales person."""
     return records.groupBy("sales_person").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
@@ -197,10 +198,13 @@ def product_sales_ranking(records: DataFrame) -> DataFrame:
     per_product = records.groupBy("product_id").agg(
         F.sum("quantity").cast("long").alias("quantity_sum"), F.count(F.lit(1)).alias("line_count")
     )
-    return competition_rank(per_product, [], "quantity_sum", "sales_rank")
+    # The ranking reads its input twice; the lines are parsed once.
+    checkpoint_root(records.sparkSession)
+    return competition_rank(per_product.checkpoint(), [], "quantity_sum", "sales_rank")
 
 
 def category_price_stats(records: DataFrame) -> DataFrame:
+    """Line count and lowest, highest and mean unit price per category."""
     return records.groupBy("category").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.min("unit_price").alias("min_price"),
@@ -221,6 +225,31 @@ def approx_top_products(records: DataFrame, min_share: float = 0.01) -> DataFram
     return counts.filter(F.col("approx_lines") >= total * F.lit(min_share))
 
 
+def products_bought_together(records: DataFrame) -> DataFrame:
+    """Pairs of products that share an order: orders with both and with each, and the lift over chance.
+
+    An order makes a row per pair of its own distinct products, which is what
+    is asked for; those rows are counted before they are shuffled.
+    """
+    checkpoint_root(records.sparkSession)
+    baskets = records.filter("order_id != '' AND product_id != ''").select("order_id", "product_id").distinct().checkpoint()
+    orders = baskets.select(F.count_distinct("order_id")).scalar()
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    first, second = (baskets.select("order_id", F.col("product_id").alias(name)) for name in ("product_a", "product_b"))
+    pairs = (
+        first.join(second, "order_id")
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    return (
+        pairs.join(sold.select(F.col("product_id").alias("product_a"), F.col("orders").alias("orders_a")), "product_a")
+        .join(sold.select(F.col("product_id").alias("product_b"), F.col("orders").alias("orders_b")), "product_b")
+        .select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                (F.col("orders_together") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )
+
+
 RECORD_LINE_REPLAYS_SQL = r"""
 SELECT regexp_replace(value, '\r$', '') AS value, count(DISTINCT source_file) AS file_count,
        count(*) AS row_count, min(source_file) AS first_file
@@ -355,3 +384,14 @@ SELECT category, count(*) AS line_count, min(unit_price) AS min_price, max(unit_
        avg(unit_price) AS avg_price
 FROM loaded GROUP BY category
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _LOADED_CTE + """
+, b AS (SELECT DISTINCT order_id, product_id FROM loaded WHERE order_id != '' AND product_id != ''),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id)
+SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together,
+       any_value(a.orders) AS orders_a, any_value(c.orders) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM b) / (any_value(a.orders) * any_value(c.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+JOIN n a ON a.product_id = x.product_id JOIN n c ON c.product_id = y.product_id
+GROUP BY 1, 2
+"""

@@ -1,129 +1,93 @@
-"""Keyed survivor tables maintained run by run, and the run bookkeeping around them.
-
-A survivor table holds one row per key: the first under a total order (for
-orders the latest arrival, for accounts the latest version).  Such a rule is
-a minimum, so merging a new run into the stored survivors gives the same
-table as applying the rule to everything at once, whatever the split into
-runs, and merging the same run twice changes nothing.
-
-Layout: Parquet partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  A
-run rewrites only the buckets its keys fall into (dynamic partition
-overwrite), so its cost follows the run's size and the touched buckets, not
-the whole table.  The merged rows are checkpointed before the buckets they
-came from are replaced.
-
-Progress is an append-only Parquet log of processed watermarks beside the
-table.  A run whose watermark is already logged is skipped; a run that
-stopped before logging is simply merged again, which is harmless.
+"""Keyed tables maintained run by run.
+
+A kept table holds one row per key: the first under a total order (for orders
+the latest arrival, for accounts the latest version).  Such a rule is a
+minimum, so it gives the same rows whatever the split into runs, and applying
+a run twice changes nothing.
+
+Layout under the table's folder:
+
+* ``parts/`` -- one new Parquet folder per run with that run's own survivors,
+  so a run writes as much as it brings.  No folder is ever changed.
+* ``log/`` -- one small row per run: how far the source has been processed and
+  which parts make up the table.  Readers take the newest row, then the best
+  row per key over its parts.
+
+A run takes effect when its log row appears, as a single new file.  A run that
+stopped before that left at most an unlisted part, and is done again.
+
+Every :data:`MERGE_PARTS` neighbouring parts of one size class are merged into
+one of the next class, in the same step as the run.  A row is thus rewritten
+about once per tenfold growth of the history, and few parts are read.  Parts
+that are no longer listed stay for readers that began earlier; a retention job
+may delete them.  A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.transforms import OrderSpec, keep_first
-from ledgerline.session import checkpoint_root
+from ledgerline.operators.transforms import OrderSpec, dedup_by
 
-BUCKET = "bucket"
+MERGE_PARTS = 10
+LOG_SCHEMA = "version long, position string, parts array<struct<size_class int, path string>>"
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+def latest_version(spark: SparkSession, table_path: str) -> Row | None:
+    """The newest log row of a kept table, or None before its first run."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        log = spark.read.schema(LOG_SCHEMA).parquet(f"{table_path}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+    return log.orderBy(F.col("version").desc()).first()
 
 
-def _ntz(value: dt.datetime):
-    """A TIMESTAMP_NTZ literal, with no time zone conversion."""
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+def publish(spark: SparkSession, table_path: str, position: str, parts: Sequence[tuple[int, str]]) -> None:
+    """Make ``parts`` the table's content, in one step."""
+    last = latest_version(spark, table_path)
+    row = (last.version + 1 if last else 0, position, list(parts))
+    spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/log")
 
 
-def stage_survivors(
-    updates: DataFrame,
-    table_path: str,
-    key: str,
-    order_by: Sequence[OrderSpec],
-    buckets: int = 64,
-) -> tuple[DataFrame, DataFrame | None]:
-    """Merge ``updates`` with the stored survivors of their buckets, without writing.
-
-    Returns ``(merged, replaced)``: ``merged`` holds every row of the touched
-    buckets after the merge (with the bucket column), ``replaced`` the stored
-    rows of the updated keys before it (``None`` when nothing is stored yet).
-    Both are checkpointed, so they survive the table being rewritten.
-    """
-    spark = updates.sparkSession
-    checkpoint_root(spark)
-    columns = updates.columns
-    named = {s if isinstance(s, str) else s[0] for s in order_by}
-    full_order = list(order_by) + [c for c in columns if c != key and c not in named]
-    fresh = keep_first(updates, [key], full_order).withColumn(
-        BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    )
-    # The run's survivors feed three steps below; compute them once.
-    fresh = fresh.checkpoint(eager=True)
-    # One small integer per touched bucket, at most ``buckets`` values.
-    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
-    current = read_or_none(spark, table_path) if touched else None
-    if current is None:
-        return fresh.select(*columns, BUCKET).checkpoint(eager=True), None
-    stored = current.filter(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
-    replaced = stored.join(fresh.select(key), key, "left_semi").checkpoint(eager=True)
-    merged = keep_first(stored.unionByName(fresh), [key], full_order)
-    # Rebalance so each bucket folder gets few files; adaptive execution splits a
-    # bucket that is too large for one task.
-    merged = merged.select(*columns, BUCKET).hint("rebalance", BUCKET).checkpoint(eager=True)
-    return merged, replaced
-
-
-def commit_buckets(rows: DataFrame, table_path: str, bucket_col: str = BUCKET) -> None:
-    """Replace the bucket folders present in ``rows``; other buckets stay as they are."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(bucket_col)
-        .parquet(table_path)
-    )
-
-
-def merge_survivors(
-    updates: DataFrame,
-    table_path: str,
-    key: str,
-    order_by: Sequence[OrderSpec],
-    buckets: int = 64,
-) -> None:
-    """Merge ``updates`` into the survivor table at ``table_path`` (created if absent)."""
-    merged, _ = stage_survivors(updates, table_path, key, order_by, buckets)
-    if merged.isEmpty():
-        return
-    commit_buckets(merged, table_path)
+def write_part(rows: DataFrame, table_path: str) -> str:
+    """Write ``rows`` to a new folder of the table; readers see it once it is published."""
+    path = f"{table_path}/parts/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return path
 
 
-def read_survivors(spark: SparkSession, table_path: str) -> DataFrame:
-    """The survivor table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+def read_parts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """All rows of the table's parts, older rows of a key included; None before the first run."""
+    last = latest_version(spark, table_path)
+    return spark.read.parquet(*[p.path for p in last.parts]) if last else None
 
 
-def last_watermark(spark: SparkSession, state_path: str):
-    """Greatest watermark logged as processed, or None before the first run."""
-    log = read_or_none(spark, state_path)
-    if log is None:
-        return None
-    return log.agg(F.max("watermark")).first()[0]
+def merge_run(updates: DataFrame, table_path: str, key: str, order_by: Sequence[OrderSpec], position: str) -> None:
+    """Add one run's rows to the kept table.
 
-
-def log_watermark(spark: SparkSession, state_path: str, watermark: dt.datetime) -> None:
-    """Append one processed watermark to the progress log."""
-    row = spark.createDataFrame([(watermark,)], "watermark timestamp_ntz")
-    row.write.mode("append").parquet(state_path)
+    ``position`` says how far the source has been processed; positions are
+    compared as text and grow from run to run.  A run whose position has been
+    reached before changes nothing.
+    """
+    spark = updates.sparkSession
+    last = latest_version(spark, table_path)
+    if last and position <= last.position:
+        return
+    parts = [(p.size_class, p.path) for p in last.parts] if last else []
+    parts.append((0, write_part(dedup_by(updates, [key], order_by), table_path)))
+    while len(parts) >= MERGE_PARTS and parts[-MERGE_PARTS][0] == parts[-1][0]:
+        rows = spark.read.parquet(*[path for _, path in parts[-MERGE_PARTS:]])
+        merged = write_part(dedup_by(rows, [key], order_by), table_path)
+        parts[-MERGE_PARTS:] = [(parts[-1][0] + 1, merged)]
+    publish(spark, table_path, position, parts)
 
 
 def run_boundaries(df: DataFrame, column: str, runs: int) -> list[dt.datetime]:
@@ -143,34 +107,22 @@ def incremental_merge(
     source: DataFrame,
     watermark_col: str,
     table_path: str,
-    state_path: str,
     key: str,
     order_by: Sequence[OrderSpec],
     boundaries: Sequence[dt.datetime],
-    prepare=None,
-    buckets: int = 64,
 ) -> DataFrame:
-    """Process ``source`` in runs cut at ``boundaries`` of ``watermark_col``.
+    """Process ``source`` in runs cut at ``boundaries`` of ``watermark_col``; return the table.
 
-    Each run takes the rows after the last logged watermark up to its
-    boundary, applies ``prepare`` (for example a NULL filter), merges them
-    into the survivor table and logs the boundary.  Returns the table.
+    Each run takes the rows after the last processed value up to its boundary.
+    Rows without a ``watermark_col`` belong to no run.
     """
     spark = source.sparkSession
     for cut in boundaries:
-        done = last_watermark(spark, state_path)
-        if done is not None and cut <= done:
-            continue
-        window = F.col(watermark_col) <= _ntz(cut)
-        if done is not None:
-            window = window & (F.col(watermark_col) > _ntz(done))
-        run = source.filter(window)
-        if prepare is not None:
-            run = prepare(run)
-        merge_survivors(run, table_path, key, order_by, buckets)
-        log_watermark(spark, state_path, cut)
-    if read_or_none(spark, table_path) is None:
-        # Nothing has been merged yet: an empty table of the merged rows' shape.
-        shape = prepare(source) if prepare is not None else source
-        return shape.limit(0)
-    return read_survivors(spark, table_path)
+        position = cut.isoformat(sep=" ", timespec="microseconds")
+        last = latest_version(spark, table_path)
+        run = source.filter(F.col(watermark_col) <= F.lit(position).cast("timestamp_ntz"))
+        if last:
+            run = run.filter(F.col(watermark_col) > F.lit(last.position).cast("timestamp_ntz"))
+        merge_run(run, table_path, key, order_by, position)
+    rows = read_parts(spark, table_path)
+    return source.limit(0) if rows is None else dedup_by(rows, [key], order_by)

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parsing import RECORD_FIELDS
@@ -26,73 +26,69 @@ from ledgerline.operators import transforms as tx
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
-from ledgerline.streaming import summary_state
-from ledgerline.streaming.incremental import incremental_merge
+from ledgerline.streaming.incremental import incremental_merge, merge_run, publish, read_parts, write_part
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _clean_prepare(run: DataFrame) -> DataFrame:
-    return tx.drop_nulls(run.select(*ords.ORDER_COLUMNS), "order_id", "customer_id", "amount")
 
+def _loadable(orders: DataFrame) -> DataFrame:
+    return tx.drop_nulls(orders.select(*ords.ORDER_COLUMNS), "order_id", "customer_id", "amount")
 
-def incremental_sales_load(
-    orders: DataFrame,
-    table_path: str,
-    state_path: str,
-    boundaries: Sequence[dt.datetime],
-    buckets: int = 64,
-) -> DataFrame:
+
+def incremental_sales_load(orders: DataFrame, table_path: str, boundaries: Sequence[dt.datetime]) -> DataFrame:
     """Upsert orders into a cleaned orders table in runs cut at ``loaded_at`` boundaries.
 
     After all runs the table equals ``clean_sales`` over all the orders.
     """
-    return incremental_merge(
-        orders, "loaded_at", table_path, state_path, "order_id", ords.SURVIVOR_ORDER,
-        boundaries, prepare=_clean_prepare, buckets=buckets,
-    ).select(*ords.ORDER_COLUMNS)
+    return incremental_merge(_loadable(orders), "loaded_at", table_path, "order_id", ords.SURVIVOR_ORDER, boundaries)
 
 
-def customer_profile_upsert(
-    accounts: DataFrame,
-    table_path: str,
-    state_path: str,
-    boundaries: Sequence[dt.datetime],
-    buckets: int = 64,
-) -> DataFrame:
+def customer_profile_upsert(accounts: DataFrame, table_path: str, boundaries: Sequence[dt.datetime]) -> DataFrame:
     """Merge account versions run by run (cut at ``updated_at``); return the nested profiles.
 
-    The table stores the current flat account row per customer; a newer
-    version replaces it and an older or equal one changes nothing.
+    The table stores flat account rows; a newer version of a customer replaces
+    the older one and an older or equal one changes nothing.
     """
-    table = incremental_merge(
-        accounts.select(*cust.ACCOUNT_COLUMNS), "updated_at", table_path, state_path, "customer_id",
-        [("updated_at", "desc")], boundaries, buckets=buckets,
-    )
-    return cust.to_profiles(table)
+    versions = accounts.select(*cust.ACCOUNT_COLUMNS)
+    order = [("updated_at", "desc")]
+    return cust.to_profiles(incremental_merge(versions, "updated_at", table_path, "customer_id", order, boundaries))
 
 
-def stream_sales_summary(
-    orders_stream: DataFrame,
-    state_root: str,
-    checkpoint_path: str,
-    buckets: int = 64,
-):
-    """Start a streaming query keeping the regional summary current.
+def update_sales_summary(batch: DataFrame, state_root: str, batch_id: int) -> None:
+    """Add a batch of landed orders to the kept orders and publish the summary over all of them.
 
-    Each micro-batch is folded into the summary state under ``state_root``
-    (:func:`ledgerline.streaming.summary_state.apply_orders`): a later copy of
-    an order replaces the one it corrects under the ``clean_sales`` rule and
-    only the buckets the batch touches are recomputed.  Source
-    progress lives in ``checkpoint_path``; a batch replayed after a restart
-    leaves the same state.  Read the result with
-    :func:`ledgerline.streaming.summary_state.read_summary`.  Returns the
-    started ``StreamingQuery``.
+    A batch writes its own orders and the summary.  It reads the five or so
+    columns of the kept orders that the summary needs: a correction can take
+    a customer out of a region, which only the other orders can tell.
+    Repeating a batch under its ``batch_id`` changes nothing.
     """
+    spark = batch.sparkSession
+    position = f"{batch_id:019d}"
+    merge_run(_loadable(batch), f"{state_root}/orders", "order_id", ords.SURVIVOR_ORDER, position)
+    summary = ords.sales_summary(read_parts(spark, f"{state_root}/orders"))
+    path = write_part(summary, f"{state_root}/summary")
+    publish(spark, f"{state_root}/summary", position, [(0, path)])
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        summary_state.apply_orders(batch, state_root, epoch_id, buckets)
 
+def read_sales_summary(spark: SparkSession, state_root: str) -> DataFrame:
+    """The regional summary as of the last finished batch, largest total first."""
+    summary = read_parts(spark, f"{state_root}/summary")
+    if summary is None:
+        raise ValueError(f"no batch has been processed yet under {state_root}")
+    return summary.orderBy(F.col("total_amount").desc_nulls_last(), "region")
+
+
+def stream_sales_summary(orders_stream: DataFrame, state_root: str, checkpoint_path: str):
+    """Start a streaming query keeping the regional summary current.
+
+    Each micro-batch goes through :func:`update_sales_summary`: a later copy
+    of an order replaces the one it corrects under the ``clean_sales`` rule.
+    Source progress lives in ``checkpoint_path``; a batch replayed after a
+    restart leaves the same state.  Read the result with
+    :func:`read_sales_summary`.  Returns the started ``StreamingQuery``.
+    """
     return (
-        orders_stream.writeStream.foreachBatch(apply)
+        orders_stream.writeStream.foreachBatch(lambda batch, epoch: update_sales_summary(batch, state_root, epoch))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -107,15 +103,19 @@ def stream_record_parse(
 ):
     """Start two streaming queries: valid records (each line text once) and the quarantine.
 
-    Seen line texts live in the streaming state of ``dropDuplicates``,
-    checkpointed with the source progress, so a restart loads no text twice
-    and misses none.  Both sinks are Parquet file sinks with exactly-once
-    commit logs.  Returns the two started queries.
+    SHA-256 digests of the texts seen live in the streaming state of
+    ``dropDuplicates``, checkpointed with the source progress, so a restart
+    loads no text twice and misses none.  This state grows with the texts, so
+    the session is set to keep state in RocksDB, on disk.  Both sinks are
+    Parquet file sinks with exactly-once commit logs.  Returns the two started
+    queries.
     """
+    lines_stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     parsed = recs.parse_record_lines(lines_stream)
     valid = (
         parsed.filter(F.col("error").isNull())
-        .dropDuplicates([recs.LINE_TEXT])
+        .withColumn("digest", F.unhex(F.sha2(recs.LINE_TEXT, 256)))
+        .dropDuplicates(["digest"])
         .select(*RECORD_FIELDS)
     )
     rejects = parsed.filter(F.col("error").isNotNull()).select("source_file", "line_no", "value", "error")
@@ -138,26 +138,35 @@ def stream_record_parse(
     return q1, q2
 
 
+def _utc_clock(instant: Column) -> Column:
+    """The wall-clock time in UTC at a whole second."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(instant))
+
+
 def hourly_region_sales(orders_stream: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Hourly order count and amount per region by order time, as a watermarked stream.
 
     Rows need an order time, a region and an amount.  Exact repeats arriving
     within the lateness allowance count once.  An hour is emitted once the
     watermark (latest order time seen minus ``lateness``) passes its end;
-    rows for an hour already closed are dropped.
+    rows for an hour already closed are dropped.  Hours still open when the
+    stream stops are not in the output; a later run emits them.
     """
     rows = orders_stream.filter(
         F.col("order_ts").isNotNull() & F.col("region").isNotNull() & F.col("amount").isNotNull()
     ).select(*ords.ORDER_COLUMNS)
-    # Watermarks need TIMESTAMP; the wall-clock order time is read in the session zone.
-    rows = rows.withColumn("event_ts", F.col("order_ts").cast("timestamp"))
+    # Watermarks need TIMESTAMP.  Order times are taken as UTC there and back, so
+    # the session's time zone and its clock changes move no order.
+    parts = [F.date_part(F.lit(p), "order_ts") for p in ("YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")]
+    rows = rows.withColumn("event_ts", F.make_timestamp_ltz(*parts, F.lit("UTC")))
     deduped = rows.withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(ords.ORDER_COLUMNS)
     return (
         deduped.groupBy(F.window("event_ts", "1 hour"), "region")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("total_amount"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            _utc_clock(F.col("window.start")).alias("hour_start"),
+            _utc_clock(F.col("window.end")).alias("hour_end"),
             "region",
             "orders",
             "total_amount",
@@ -165,6 +174,19 @@ def hourly_region_sales(orders_stream: DataFrame, lateness: str = "2 hours") ->
     )
 
 
+def load_hourly_region_sales(orders_stream: DataFrame, out_path: str, checkpoint_path: str):
+    """Start a query appending each hour of :func:`hourly_region_sales` to a Parquet table once it closes."""
+    return (
+        hourly_region_sales(orders_stream)
+        .writeStream.format("parquet")
+        .option("path", out_path)
+        .option("checkpointLocation", checkpoint_path)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def run_to_end(spark: SparkSession, *queries) -> None:
     """Wait for available-now streaming queries to finish, raising their errors."""
     for q in queries:

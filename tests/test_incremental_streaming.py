@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
-from ledgerline.streaming import jobs, summary_state
+from ledgerline.streaming import incremental, jobs
 from ledgerline.streaming.incremental import run_boundaries
 from tests.compare import same_multiset
 
@@ -47,8 +48,7 @@ def test_incremental_load_equals_clean_sales_for_any_split(spark, tmp_path):
     t = dt.datetime(2024, 1, 1)
     for name, cuts in [("one", [t + dt.timedelta(hours=9)]),
                        ("hourly", [t + dt.timedelta(hours=i) for i in range(1, 8)])]:
-        out = jobs.incremental_sales_load(orders, str(tmp_path / name), str(tmp_path / f"{name}_state"), cuts,
-                                          buckets=4)
+        out = jobs.incremental_sales_load(orders, str(tmp_path / name), cuts)
         ok, a, b = same_multiset(rows_of(out), want)
         assert ok, (name, a, b)
 
@@ -57,21 +57,21 @@ def test_incremental_load_resumes_and_reruns_idempotently(spark, tmp_path):
     orders = made_up_orders(spark)
     t = dt.datetime(2024, 1, 1)
     cuts = [t + dt.timedelta(hours=i) for i in range(1, 8)]
-    table, state = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     # A stop after three runs, then a restart with the full list of runs.
-    jobs.incremental_sales_load(orders, table, state, cuts[:3], buckets=4)
-    out = jobs.incremental_sales_load(orders, table, state, cuts, buckets=4)
+    jobs.incremental_sales_load(orders, table, cuts[:3])
+    out = jobs.incremental_sales_load(orders, table, cuts)
     want = rows_of(ords.clean_sales(orders))
     assert same_multiset(rows_of(out), want)[0]
     # Rerunning finished runs changes nothing.
-    again = jobs.incremental_sales_load(orders, table, state, cuts, buckets=4)
+    again = jobs.incremental_sales_load(orders, table, cuts)
     assert same_multiset(rows_of(again), want)[0]
 
 
 def test_profile_upsert_equals_profiles(spark, data_root, tmp_path):
     accounts = spark.read.parquet(str(data_root / "odd" / "customer_accounts.parquet"))
     cuts = run_boundaries(accounts, "updated_at", 3)
-    out = jobs.customer_profile_upsert(accounts, str(tmp_path / "p"), str(tmp_path / "s"), cuts, buckets=4)
+    out = jobs.customer_profile_upsert(accounts, str(tmp_path / "p"), cuts)
     want = cust.customer_profiles(accounts)
     assert same_multiset(rows_of(out), rows_of(want))[0]
 
@@ -99,7 +99,7 @@ def test_streaming_summary_restates_corrections_and_restarts(spark, data_root, t
 
     def run():
         src = spark.readStream.schema(orders.schema).option("maxFilesPerTrigger", 1).parquet(str(stream_dir))
-        jobs.run_to_end(spark, jobs.stream_sales_summary(src, state, ckpt, buckets=4))
+        jobs.run_to_end(spark, jobs.stream_sales_summary(src, state, ckpt))
 
     # Files arrive in two waves with a stop in between.
     for b in batches[:2]:
@@ -110,7 +110,7 @@ def test_streaming_summary_restates_corrections_and_restarts(spark, data_root, t
         os.symlink(os.path.join(landing, b, [f for f in os.listdir(os.path.join(landing, b)) if f.endswith(".parquet")][0]),
                    stream_dir / f"{b}.parquet")
     run()
-    got = rows_of(summary_state.read_summary(spark, state))
+    got = rows_of(jobs.read_sales_summary(spark, state))
     want = rows_of(ords.sales_summary(orders))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
@@ -172,40 +172,81 @@ def test_summary_state_survives_replays_and_moves_between_customers(spark, tmp_p
         ORDER_SCHEMA,
     )
     root = str(tmp_path / "state")
-    summary_state.apply_orders(orders, root, 0, buckets=3)
-    summary_state.apply_orders(orders, root, 0, buckets=3)          # replayed batch
-    summary_state.apply_orders(moved.limit(2), root, 1, buckets=3)
-    summary_state.apply_orders(moved, root, 2, buckets=3)
-    summary_state.apply_orders(moved, root, 2, buckets=3)           # replayed batch
-    summary_state.apply_orders(moved, root, 3, buckets=3)           # the same rows delivered again
-    got = rows_of(summary_state.read_summary(spark, root))
+    for batch, batch_id in [(orders, 0), (orders, 0), (moved.limit(2), 1), (moved, 2), (moved, 2), (moved, 3)]:
+        jobs.update_sales_summary(batch, root, batch_id)            # batches 0 and 2 are replayed
+    got = rows_of(jobs.read_sales_summary(spark, root))
     want = rows_of(ords.sales_summary(orders.unionByName(moved)))
     ok, a, b = same_multiset(got, want)
     assert ok, (a, b)
 
 
-def test_summary_state_replay_after_a_stop_between_tables(spark, tmp_path, monkeypatch):
-    """A batch stopped after the pair counts were written, then replayed, counts every pair once."""
-    from ledgerline.streaming import summary_state as st
-
+@pytest.mark.parametrize("stop_at", [0, 1, 2, 3])
+def test_summary_is_right_after_a_stop_at_any_write(spark, tmp_path, monkeypatch, stop_at):
+    """The second batch stops before one of its four writes, then runs again."""
     orders = made_up_orders(spark)
+    early = F.col("loaded_at") <= F.lit("2024-01-01 03:00:00").cast("timestamp_ntz")
     root = str(tmp_path / "state")
-    real_commit = st.commit_buckets
-    calls = {"n": 0}
+    jobs.update_sales_summary(orders.filter(early), root, 0)
+    before = rows_of(jobs.read_sales_summary(spark, root))
+    writes = []
+
+    def stopping(write):
+        def run(*args):
+            if len(writes) == stop_at:
+                raise RuntimeError("stopped")
+            writes.append(write)
+            return write(*args)
+        return run
+
+    with monkeypatch.context() as m:
+        for module in (incremental, jobs):
+            for name in ("write_part", "publish"):
+                m.setattr(module, name, stopping(getattr(incremental, name)) if module is incremental
+                          else stopping(getattr(jobs, name)))
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.update_sales_summary(orders.filter(~early), root, 1)
+    assert rows_of(jobs.read_sales_summary(spark, root)) == before
+    jobs.update_sales_summary(orders.filter(~early), root, 1)
+    ok, a, b = same_multiset(rows_of(jobs.read_sales_summary(spark, root)), rows_of(ords.sales_summary(orders)))
+    assert ok, (a, b)
 
-    def stop_after_pair_counts(rows, path, bucket_col="bucket"):
-        real_commit(rows, path, bucket_col)
-        calls["n"] += 1
-        if path.endswith("pair_counts"):
-            raise RuntimeError("stopped")
 
-    monkeypatch.setattr(st, "commit_buckets", stop_after_pair_counts)
+def test_a_run_stopped_within_its_files_loses_nothing(spark, tmp_path):
+    """Half of a run's files are written when it stops: readers see the old rows, and the rerun all."""
+    orders = made_up_orders(spark)
+    table = str(tmp_path / "t")
+    t = dt.datetime(2024, 1, 1)
+    first = rows_of(jobs.incremental_sales_load(orders, table, [t + dt.timedelta(hours=3)]))
+    orders.limit(3).write.parquet(f"{table}/parts/unfinished")
+    assert rows_of(jobs.incremental_sales_load(orders, table, [])) == first
+    out = jobs.incremental_sales_load(orders, table, [t + dt.timedelta(hours=9)])
+    assert same_multiset(rows_of(out), rows_of(ords.clean_sales(orders)))[0]
+
+
+def test_parts_are_merged_and_a_small_run_writes_only_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGE_PARTS", 3)
+    table = str(tmp_path / "t")
+    for run in range(10):
+        rows = spark.createDataFrame([(1, run), (10 + run, run)], "id int, version int")
+        incremental.merge_run(rows, table, "id", [("version", "desc")], f"{run:03d}")
+    parts = incremental.latest_version(spark, table).parts
+    assert [p.size_class for p in parts] == [2, 0]                  # nine runs merged twice, then one more
+    assert spark.read.parquet(parts[-1].path).count() == 2
+    best = incremental.dedup_by(incremental.read_parts(spark, table), ["id"], [("version", "desc")])
+    assert sorted(rows_of(best)) == [(1, 9)] + [(10 + run, run) for run in range(10)]
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark, tmp_path):
+    """02:30 on 10 March 2024 does not exist in New York, but is an order time like any other."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    t = dt.datetime(2024, 3, 10, 2, 30)
+    rows = [("O1", "C", "North", 1.0, "p", t, t), ("O2", "C", "North", 2.0, "p", t + dt.timedelta(hours=9), t)]
+    spark.createDataFrame(rows, ORDER_SCHEMA).write.parquet(str(tmp_path / "src"))
     try:
-        st.apply_orders(orders, root, 7, buckets=3)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(st, "commit_buckets", real_commit)
-    st.apply_orders(orders, root, 7, buckets=3)
-    got = rows_of(st.read_summary(spark, root))
-    ok, a, b = same_multiset(got, rows_of(ords.sales_summary(orders)))
-    assert ok, (a, b)
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        stream = spark.readStream.schema(ORDER_SCHEMA).parquet(str(tmp_path / "src"))
+        jobs.run_to_end(spark, jobs.load_hourly_region_sales(stream, str(tmp_path / "out"), str(tmp_path / "ckpt")))
+        got = rows_of(spark.read.parquet(str(tmp_path / "out")).select("hour_start", "hour_end", "orders"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(dt.datetime(2024, 3, 10, 2), dt.datetime(2024, 3, 10, 3), 1)]
