@@ -31,13 +31,21 @@ from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage, with_row_key
 from ledgerline.llm.suffix_sort import repeated_starts, sort_suffixes
 
-GRAM = 40
 #: Bytes of segments sorted together; a gram with more than that makes a larger shard.
 SHARD_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
+def gram_length(width: int) -> int:
+    """Bytes of the grams that bring windows together.
+
+    Long grams are seldom shared by chance, so fewer segments need sorting;
+    short ones make fewer segments.
+    """
+    return max(1, width * 2 // 5)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     out[0] = 1
@@ -59,14 +67,15 @@ def segments(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Grams, first windows and numbers of windows of a text's segments."""
     if len(text) < width:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    size = gram_length(width)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(text)), out=sums[1:])
-    grams = (sums[GRAM:] - sums[:-GRAM]) * _powers(_INVERSE, len(text) - GRAM + 1)
+    grams = (sums[size:] - sums[:-size]) * _powers(_INVERSE, len(text) - size + 1)
     grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     grams ^= grams >> np.uint64(29)
     low = np.uint64(0xFFFFFFFF)
     ranked = grams & ~low | np.arange(len(grams), dtype=np.uint64)  # of equal hashes the first counts
-    chosen = (_window_minima(ranked, width - GRAM + 1) & low).astype(np.int64)
+    chosen = (_window_minima(ranked, width - size + 1) & low).astype(np.int64)
     starts = np.flatnonzero(np.diff(chosen, prepend=-1))
     return grams[chosen[starts]], starts, np.diff(starts, append=len(chosen))
 

@@ -145,18 +145,29 @@ def _stretch_names(text: np.ndarray, seeds: np.ndarray, order: np.ndarray) -> np
 
 
 def _sort_names(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a sequence of ranks, doubling the compared length each round."""
+    """Order of the suffixes of a sequence of ranks, doubling the compared length each round.
+
+    A suffix's place is that of the first of its equals so far.  Only suffixes
+    that still have equals are compared again.
+    """
+    opened = np.argsort(names, kind="stable")
+    keys = names[opened], np.zeros(len(names), np.int64)
+    place = np.zeros(len(names), np.int64)
     step = 1
-    while names.max() < len(names):
-        after = np.zeros_like(names)
-        after[:-step] = names[step:]
-        order = np.lexsort((after, names))
-        new = np.ones(len(names), np.int64)
-        new[1:] = (np.diff(names[order]) != 0) | (np.diff(after[order]) != 0)
-        names = names.copy()
-        names[order] = np.cumsum(new)
+    while len(opened):
+        index = np.arange(len(opened))
+        old = place[opened]
+        outer = np.concatenate(([True], old[1:] != old[:-1]))
+        inner = outer | np.concatenate(([True], (keys[0][1:] != keys[0][:-1]) | (keys[1][1:] != keys[1][:-1])))
+        place[opened] = old + np.maximum.accumulate(index * inner) - np.maximum.accumulate(index * outer)
+        opened = opened[~(inner & np.append(inner[1:], True))]
+        after = np.full(len(opened), -1)
+        inside = opened + step < len(names)
+        after[inside] = place[opened[inside] + step]
+        order = np.lexsort((after, place[opened]))
+        opened, keys = opened[order], (place[opened][order], after[order])
         step *= 2
-    return np.argsort(names)
+    return np.argsort(place)
 
 
 def repeated_starts(text: np.ndarray, order: np.ndarray, width: int, starts: np.ndarray) -> np.ndarray:
