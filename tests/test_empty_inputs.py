@@ -66,6 +66,6 @@ def test_incremental_load_of_an_empty_source(spark, tmp_path):
     from ledgerline.streaming import jobs
 
     o = empty(spark, ORDER_SCHEMA)
-    out = jobs.incremental_sales_load(o, str(tmp_path / "t"), str(tmp_path / "s"), [dt.datetime(2024, 1, 1)], buckets=2)
+    out = jobs.incremental_sales_load(o, str(tmp_path / "t"), [dt.datetime(2024, 1, 1)])
     assert out.count() == 0
     assert out.columns == orders.ORDER_COLUMNS
