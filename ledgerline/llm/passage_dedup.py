@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage, with_row_key
 from ledgerline.llm.suffix_sort import repeated_starts, sort_suffixes
 
-#: Bytes of segments sorted together; a gram with more than that makes a larger shard.
-SHARD_BYTES = 4 << 20
+#: Bytes of segments in one shard, and of those whose suffixes are sorted together; a gram with more is sorted whole.
+SHARD_BYTES, SORTED_BYTES = 16 << 20, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -104,38 +105,47 @@ def _segment_rows(docs: DataFrame, width: int, bitmap=None) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
-def _sorted_repeats(pieces: DataFrame, width: int) -> DataFrame:
-    """``(gram, segment, first, windows)``: runs of windows that repeat among segments of one gram."""
+def _repeated_runs(text: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of repeated windows in segments that lie end to end: segment number, first window, number of windows."""
+    ends = np.cumsum(sizes)
+    change = np.zeros(len(text) + 1, np.int8)
+    change[ends - sizes], change[ends - width + 1] = 1, -1
+    inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)  # windows that end in their segment
+    repeated = repeated_starts(text, sort_suffixes(text), width, inside)
+    first, end = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
+    owner = np.searchsorted(ends, first, side="right")
+    return owner, first - (ends - sizes)[owner], end - first
+
+
+def _sorted_repeats(pieces: DataFrame, width: int, shards: int) -> DataFrame:
+    """``(gram, segment, first, repeated)``: runs of windows that repeat among segments of one gram."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners, sizes = [], []
-        with tempfile.TemporaryFile() as file:
-            for batch in batches:
-                for gram, segment, data in zip(*(batch[c].to_pylist() for c in ("gram", "segment", "bytes")), strict=True):
-                    file.write(data)
-                    owners.append((gram, segment))
-                    sizes.append(len(data))
-            if not sizes:
-                return
-            file.flush()
-            text = np.memmap(file, np.uint8, "r")
-            ends = np.cumsum(sizes)
-            change = np.zeros(len(text) + 1, np.int8)
-            change[ends - sizes], change[ends - width + 1] = 1, -1
-            inside = np.cumsum(change[:-1], dtype=np.int8).astype(bool)  # windows that end in their segment
-            repeated = repeated_starts(text, sort_suffixes(text), width, inside)
-        rows = []
-        for (gram, segment), end, size in zip(owners, ends.tolist(), sizes, strict=True):
-            own = np.concatenate(([False], repeated[end - size : end - width + 1], [False]))
-            edges = np.flatnonzero(own[1:] != own[:-1])
-            rows += [(gram, segment, a, b - a) for a, b in edges.reshape(-1, 2).tolist()]
-        for at in range(0, len(rows), 10_000):
-            columns = [pa.array(c, pa.int64()) for c in zip(*rows[at : at + 10_000], strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["gram", "segment", "first", "repeated"])
-
-    total = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
-    shards = pieces.repartition(1 + total // SHARD_BYTES, "gram")
-    return shards.mapInArrow(run, "gram long, segment long, first long, repeated long")
+        columns = ((batch[c].to_pylist() for c in ("gram", "segment", "bytes")) for batch in batches)
+        rows = (row for batch in columns for row in zip(*batch, strict=True))
+        grams = groupby(rows, key=lambda row: row[0])
+        more = True
+        while more:
+            owners, sizes, total = [], [], 0
+            with tempfile.TemporaryFile() as file:
+                while total < SORTED_BYTES and (more := next(grams, None)):
+                    before = len(sizes)
+                    for gram, segment, data in more[1]:
+                        file.write(data)
+                        owners.append((gram, segment))
+                        sizes.append(len(data))
+                    if len(sizes) == before + 1:  # nothing to compare it with
+                        owners.pop()
+                        file.seek(-sizes.pop(), 1)
+                    total = file.tell()
+                file.truncate()
+                if owners:
+                    owner, first, repeated = _repeated_runs(np.memmap(file, np.uint8, "r"), np.array(sizes), width)
+                    found = [*np.array(owners)[owner].T, first, repeated]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["gram", "segment", "first", "repeated"])
+
+    by_gram = pieces.repartition(shards, "gram").sortWithinPartitions("gram")
+    return by_gram.mapInArrow(run, "gram long, segment long, first long, repeated long")
 
 
 def repeated_passages(
@@ -145,20 +155,20 @@ def repeated_passages(
 
     ``kept`` holds the UTF-8 bytes that stay, put together; it may begin or end
     inside a character.  A NULL text counts as empty, and texts shorter than
-    ``width`` stay whole.
+    ``width``, which is 8 or more, stay whole.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     keyed = with_row_key(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")), "row_key")
     rows = stage(_segment_rows(keyed, width), "segments")
     distinct = stage(rows.groupBy("gram", "segment").agg(F.count("*").alias("copies"), F.max("windows").alias("windows")), "distinct-segments")
-    mixed = distinct.groupBy("gram").agg(F.count("*").alias("variants")).filter("variants > 1").select("gram")
-    mixed = stage(mixed, "mixed-grams")
+    size = F.sum(F.col("windows") + width - 1).alias("size")
+    mixed = stage(distinct.groupBy("gram").agg(F.count("*").alias("variants"), size).filter("variants > 1"), "mixed-grams")
+    shards = 1 + (mixed.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(mixed, "gram"))
     pieces = _segment_rows(keyed, width, bitmap).select("gram", "segment", "bytes").dropDuplicates(["gram", "segment"])
-    pieces = stage(pieces.join(mixed, "gram", "left_semi"), "mixed-segments")
 
     copied = distinct.filter("copies > 1").select("gram", "segment", F.lit(0).cast("long").alias("first"), F.col("windows").alias("repeated"))
-    repeats = stage(copied.union(_sorted_repeats(pieces, width)), "repeats")
+    repeats = stage(copied.union(_sorted_repeats(pieces, width, shards)), "repeats")
     found = rows.join(repeats, ["gram", "segment"]).select(
         "row_key", F.struct((F.col("start") + F.col("first")).alias("start"), "repeated").alias("run")
     )

@@ -36,13 +36,13 @@ class Queue:
 
     def chunks(self, backwards: bool = False):
         """All positions in pieces of bounded size, first to last or last to first."""
-        step = -1 if backwards else 1
-        waiting = [p[::step] for p in self.parts[::step]]
-        if not backwards:
-            yield from self._stored(False)
-        yield from waiting
+        waiting = np.concatenate(self.parts) if self.parts else np.zeros(0, np.int64)
         if backwards:
+            yield waiting[::-1]
             yield from self._stored(True)
+        else:
+            yield from self._stored(False)
+            yield waiting
 
     def _stored(self, backwards: bool):
         if self.file:
@@ -65,9 +65,10 @@ def _deal(queues: list[Queue], text: np.ndarray, positions: np.ndarray) -> None:
     """Add positions to the queues of their first bytes, in order."""
     first = text[positions]
     order = np.argsort(first, kind="stable")
-    edges = np.searchsorted(first[order], np.arange(257))
-    for byte in np.unique(first).tolist():
-        queues[byte].add(positions[order[edges[byte] : edges[byte + 1]]])
+    positions = positions[order]
+    edges = np.concatenate(([0], np.cumsum(np.bincount(first, minlength=256))))
+    for byte in np.flatnonzero(np.diff(edges)).tolist():
+        queues[byte].add(positions[edges[byte] : edges[byte + 1]])
 
 
 def _scan(text: np.ndarray, wanted: np.ndarray, starts: list[Queue], down: bool) -> list[Queue]:
