@@ -257,6 +257,11 @@ def region_sales_canonical(spark: SparkSession, d: str) -> DataFrame:
     return regions.region_sales_canonical(_orders(spark, d))
 
 
+def region_sales_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Daily sales forecast per agreed region for the next four weeks, tested on the last four."""
+    return regions.region_sales_forecast(_orders(spark, d))
+
+
 def monthly_close_restatements(spark: SparkSession, d: str) -> DataFrame:
     """Each month's regional sales as known at its close and as known now."""
     return regions.monthly_close_restatements(_orders(spark, d))

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.plans import ledger, regions
+from ledgerline.plans import orders as ords
 from tests.compare import same_multiset
 from tests.test_incremental_streaming import made_up_orders, rows_of
 
@@ -44,6 +45,34 @@ def test_canonical_regions_count_a_customer_once(spark):
     assert sorted(rows_of(regions.region_sales_canonical(orders))) == [("North", 7.0, 2), ("Unknown", 8.0, 1)]
 
 
+def test_forecast_repeats_a_weekly_pattern(spark):
+    start = dt.datetime(2024, 1, 1, 9)
+    amounts = [0.0 if day % 7 == 6 else 10.0 + day % 7 for day in range(100)]
+    rows = [(f"{day}", "C", ("West", "west ")[day % 2], amount, "p", start + dt.timedelta(day), start)
+            for day, amount in enumerate(amounts) if amount]
+    rows += [("x", "C", "North", float("nan"), "p", start, start), ("y", "C", "East", 5.0, "p", None, start)]
+    got = rows_of(regions.region_sales_forecast(spark.createDataFrame(rows, made_up_orders(spark).schema)))
+    want = []
+    for day in range(72, 128):
+        date, known = (start + dt.timedelta(day)).date(), day < 100
+        expected = 0.0 if day % 7 == 6 else 10.0 + day % 7
+        want += [("West", date, expected, expected if known else None), ("North", date, 0.0, 0.0 if known else None)]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    assert regions.region_sales_forecast(made_up_orders(spark).limit(0)).count() == 0
+
+
+def test_forecast_beats_the_day_four_weeks_earlier(spark, data_root):
+    orders = spark.read.parquet(str(data_root / "sf0.01" / "sales_orders.parquet"))
+    tested = regions.region_sales_forecast(orders).filter("actual_amount IS NOT NULL").toPandas()
+    clean = ords.clean_sales(orders).filter("region IS NOT NULL AND order_ts IS NOT NULL AND NOT isnan(amount)")
+    named = clean.select(regions.agreed_region(F.col("region")).alias("region"), F.to_date("order_ts").alias("day"), "amount")
+    daily = named.groupBy("region", "day").agg(F.sum("amount").alias("amount")).toPandas()
+    known = daily.set_index(["region", "day"])["amount"].to_dict()
+    earlier = [known.get((r.region, r.day - dt.timedelta(28)), 0.0) for r in tested.itertuples()]
+    error = (tested.forecast_amount - tested.actual_amount).abs().sum()
+    assert error <= (tested.actual_amount - earlier).abs().sum()
+
+
 def test_ledger_holds_all_feeds_and_their_counts(spark, tmp_path):
     csv = spark.createDataFrame([("O1", "C1", "North", " 2.5 ", "p"), ("O2", "C1", None, "abc", "q"),
                                  ("O3", None, "East", "1", "q")],
