@@ -143,12 +143,15 @@ def train_on_labels(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents that are not held out, chosen by a hash of their id."""
-    known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.filter((F.length("text") <= SAMPLE_CHARS) & ~held_out())
+    known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic").distinct()
+    # The sample is chosen by ids alone, so that only its own texts leave their partitions.
+    order = F.xxhash64("doc_id")
+    chosen = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(order, "toxic").limit(rows)
     sample = (
-        texts.filter((F.length("text") <= SAMPLE_CHARS) & ~held_out())
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "text", "toxic")
+        texts.join(F.broadcast(chosen), "doc_id")
+        .orderBy(order, "text", "toxic")
         .limit(rows)
         .select(F.col("text").cast("binary"), F.col("toxic").cast("int"))
         .toArrow()
