@@ -11,7 +11,8 @@ Before the join, document hashes are checked against a bitmap of the
 benchmark's hashes.  Its size is fixed, whatever the size of the benchmark, so
 it can be broadcast, and only the few hashes it lets through are shuffled.
 
-Words are compared without letter case, white space and ASCII punctuation.
+Words are compared without letter case, white space and punctuation, in one
+Unicode form, so that accented capitals and composed accents make no difference.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import free_name, stage, with_row_key
-from ledgerline.llm.words import plain_words
+from ledgerline.llm.words import folded_words
 
 #: Each mask hashes five words; together they leave no gap for evenly spread substitutions.
 MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
@@ -35,7 +36,7 @@ BEFORE, AFTER = 28, 40
 
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text."""
-    words = plain_words(text)
+    words = folded_words(text)
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
