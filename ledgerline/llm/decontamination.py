@@ -5,7 +5,8 @@ hashed, the others are ignored, so a hash still matches when an ignored word
 was replaced.  Every word position of every document is hashed under each mask
 and joined with the hashes of the benchmark.  Each hit is verified on the
 words around it: the benchmark's words there must agree with the document's,
-place by place, in at least a given share.
+place by place, in at least a given share.  Short items are hashed whole and
+match only where all their words follow each other.
 
 Before the join, document hashes are checked against a bitmap of the
 benchmark's hashes.  Its size is fixed, whatever the size of the benchmark, so
@@ -17,7 +18,7 @@ Unicode form, so that accented capitals and composed accents make no difference.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
 #: Words compared on either side of a hit's first word.
 BEFORE, AFTER = 28, 40
 
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per word of a UTF-8 text."""
     words = folded_words(text)
@@ -57,24 +59,35 @@ def _around(words: np.ndarray, starts: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.lib.stride_tricks.sliding_window_view(marks, BEFORE + AFTER)[starts]]
 
 
-def _seeds(texts: DataFrame, bitmap=None) -> DataFrame:
-    """``(id, start, hash, around)`` for the seeds of ``(id, text)`` rows that pass the bitmap."""
+def _item_seeds(items: DataFrame, min_words: int) -> DataFrame:
+    """Seeds of ``(id, text)`` rows; a text of fewer than ``min_words`` words has one that marks all of them."""
+    return _seeds(items, lambda n: MASKS if n >= min_words else ("1" * n,) if n else ())
+
+
+def _seeds(texts: DataFrame, masks: Callable[[int], tuple[str, ...]], bitmap=None) -> DataFrame:
+    """``(id, start, hash, around, words)`` for the seeds of ``(id, text)`` rows that pass the bitmap.
+
+    ``masks`` gives the masks for a text of so many words, which is also in ``words``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for own, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = word_hashes(text or b"")
-                for mask in MASKS:
+                for mask in masks(len(words)):
                     hashes = seed_hashes(words, mask)
                     starts = np.arange(len(hashes))
                     if bitmap is not None:
                         starts = np.flatnonzero(in_bitmap(bitmap.value, hashes))
+                        if mask not in MASKS:  # one place of a short item is enough
+                            starts = starts[np.unique(hashes[starts], return_index=True)[1]]
                     if len(starts):
                         columns = [pa.array([own] * len(starts), pa.int64()), pa.array(starts)]
                         columns += [pa.array(hashes[starts].view("i8")), pa.array(_around(words, starts), pa.binary())]
-                        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "around"])
+                        columns.append(pa.array([len(words)] * len(starts), pa.int64()))
+                        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "around", "words"])
 
-    return texts.mapInArrow(run, "id long, start long, hash long, around binary")
+    return texts.mapInArrow(run, "id long, start long, hash long, around binary, words long")
 
 
 def benchmark_overlaps(
@@ -90,15 +103,17 @@ def benchmark_overlaps(
 
     ``overlap_words`` counts the item's words around the best hit and
     ``agreement`` the share found in the document.  Items of fewer than
-    ``min_words`` words are too short to tell a leak from chance and are not
-    searched.  NULL and empty texts contain nothing; rows that share an id
+    ``min_words`` words are too short to tell a changed copy from chance and
+    are found where all their words stand in order.  NULL and empty texts contain nothing; rows that share an id
     count as one document.
     """
-    items = stage(
-        _seeds(benchmark.select(F.col(item_col).cast("long"), F.col("text").cast("binary"))), "benchmark-seeds"
-    )
+    texts = benchmark.select(F.col(item_col).cast("long"), F.col("text").cast("binary"))
+    items = stage(_item_seeds(texts, min_words), "benchmark-seeds")
+    short = [row["words"] for row in items.filter(F.col("words") < min_words).select("words").distinct().collect()]
+    masks = tuple(dict.fromkeys((*MASKS, *("1" * n for n in short))))
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(items, "hash"))
-    found = stage(_seeds(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")), bitmap), "hits")
+    searched = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
+    found = stage(_seeds(searched, lambda _: masks, bitmap), "hits")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +123,7 @@ def benchmark_overlaps(
             )
             there = (item > 0).sum(axis=1)
             share = ((item == doc) & (item > 0)).sum(axis=1) / np.maximum(there, 1)
-            good = pa.array((there >= min_words) & (share >= min_share))
+            good = pa.array(share >= np.where(there < min_words, 1, min_share))
             columns = [batch["id"], batch["item"], pa.array(there), pa.array(share)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "overlap_words", "agreement"]).filter(good)
 
