@@ -14,6 +14,9 @@ bytes alone.  Neighbouring windows mostly share that gram and form a segment.
 * Different segments with a common gram go to the same shard, whose suffixes
   are sorted by induction with disk-backed queues.  Neighbours in that order
   with a common prefix of ``width`` bytes are repeats.
+* A gram with more segments than are sorted together, as around a passage that
+  very many documents hold, has its windows counted by a hash of all their
+  bytes instead, so that they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage, with_row_key
 from ledgerline.llm.suffix_sort import repeated_starts, sort_suffixes
 
-#: Bytes of segments in one shard, and of those whose suffixes are sorted together; a gram with more is sorted whole.
+#: Bytes of segments in one shard, and of those whose suffixes are sorted together; a gram with more is not sorted.
 SHARD_BYTES, SORTED_BYTES = 16 << 20, 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -81,8 +84,11 @@ def segments(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return grams[chosen[starts]], starts, np.diff(starts, append=len(chosen))
 
 
-def _segment_rows(docs: DataFrame, width: int, bitmap=None) -> DataFrame:
-    """``(gram, segment, row, start, windows[, bytes])``; bytes only for grams in the bitmap, and only those rows."""
+def _segment_rows(docs: DataFrame, width: int, bitmap=None, without=None) -> DataFrame:
+    """``(gram, segment, row, start, windows[, bytes])``; bytes only for grams in the bitmap, and only those rows.
+
+    Grams in the bitmap ``without`` are left out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,6 +96,8 @@ def _segment_rows(docs: DataFrame, width: int, bitmap=None) -> DataFrame:
                 grams, starts, windows = segments(text, width)
                 if bitmap is not None:
                     wanted = in_bitmap(bitmap.value, grams)
+                    if without is not None:
+                        wanted &= ~in_bitmap(without.value, grams)
                     grams, starts, windows = grams[wanted], starts[wanted], windows[wanted]
                 for at in range(0, len(grams), 10_000):
                     a, n = starts[at : at + 10_000], windows[at : at + 10_000]
@@ -148,6 +156,39 @@ def _sorted_repeats(pieces: DataFrame, width: int, shards: int) -> DataFrame:
     return by_gram.mapInArrow(run, "gram long, segment long, first long, repeated long")
 
 
+def _counted_repeats(pieces: DataFrame, width: int) -> DataFrame:
+    """The same rows as ``_sorted_repeats``, from counts of whole windows; no gram has to fit one task."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
+                texts = batch["bytes"].to_pylist()
+                counts = [len(t) - width + 1 for t in texts]
+                hashes = (xxhash.xxh3_64_intdigest(t[i : i + width]) for t, n in zip(texts, counts, strict=True) for i in range(n))
+                columns = [np.repeat(batch[c].to_numpy(), counts) for c in ("gram", "segment")]
+                columns += [np.concatenate([np.arange(n) for n in counts]), np.fromiter(hashes, np.uint64, sum(counts)).view("i8")]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "segment", "place", "window"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch["places"]
+            counts = places.value_lengths().to_numpy()
+            flat = places.flatten().to_numpy()
+            owner = np.repeat(np.arange(len(counts)), counts)
+            new = (np.diff(flat, prepend=-2) != 1) | (np.diff(owner, prepend=-1) != 0)
+            first = np.flatnonzero(new)
+            columns = [batch[c].to_numpy()[owner[first]] for c in ("gram", "segment")]
+            columns += [flat[first], np.diff(first, append=len(flat))]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "segment", "first", "repeated"])
+
+    found = pieces.mapInArrow(windows, "gram long, segment long, place long, window long")
+    # Written first, so that the join can split a window that very many segments hold.
+    often = stage(found.groupBy("gram", "window").count().filter("count > 1").select("gram", "window"), "repeated-windows")
+    places = found.join(often, ["gram", "window"]).groupBy("gram", "segment").agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return places.mapInArrow(runs, "gram long, segment long, first long, repeated long")
+
+
 def repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 400
 ) -> DataFrame:
@@ -163,12 +204,21 @@ def repeated_passages(
     distinct = stage(rows.groupBy("gram", "segment").agg(F.count("*").alias("copies"), F.max("windows").alias("windows")), "distinct-segments")
     size = F.sum(F.col("windows") + width - 1).alias("size")
     mixed = stage(distinct.groupBy("gram").agg(F.count("*").alias("variants"), size).filter("variants > 1"), "mixed-grams")
-    shards = 1 + (mixed.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES
-    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(mixed, "gram"))
-    pieces = _segment_rows(keyed, width, bitmap).select("gram", "segment", "bytes").dropDuplicates(["gram", "segment"])
+    total, largest = (n or 0 for n in mixed.agg(F.sum("size"), F.max("size")).first())
+    shards = 1 + total // SHARD_BYTES
+    context = docs.sparkSession.sparkContext
+    bitmap, large = context.broadcast(hash_bitmap(mixed, "gram")), None
+    if largest > SORTED_BYTES:
+        large = context.broadcast(hash_bitmap(mixed.filter(F.col("size") > SORTED_BYTES), "gram"))
+
+    def pieces(*bitmaps) -> DataFrame:
+        return _segment_rows(keyed, width, *bitmaps).select("gram", "segment", "bytes").dropDuplicates(["gram", "segment"])
 
     copied = distinct.filter("copies > 1").select("gram", "segment", F.lit(0).cast("long").alias("first"), F.col("windows").alias("repeated"))
-    repeats = stage(copied.union(_sorted_repeats(pieces, width, shards)), "repeats")
+    repeats = copied.union(_sorted_repeats(pieces(bitmap, large), width, shards))
+    if large:
+        repeats = repeats.union(_counted_repeats(stage(pieces(large), "large-grams"), width))
+    repeats = stage(repeats, "repeats")
     found = rows.join(repeats, ["gram", "segment"]).select(
         "row_key", F.struct((F.col("start") + F.col("first")).alias("start"), "repeated").alias("run")
     )

@@ -9,6 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerline.llm import exact_dedup, line_dedup, passage_dedup, simhash, suffix_sort
 
@@ -132,12 +133,33 @@ def test_suffixes_are_sorted(monkeypatch, in_memory):
         assert suffix_sort.sort_suffixes(text).tolist() == sorted(range(len(data)), key=lambda i: data[i:])
 
 
+def test_large_grams_are_not_sorted_in_one_task(spark, monkeypatch):
+    rng, width = random.Random(6), 60
+    passage = "".join(rng.choices("abcdefgh", k=100))
+    around = lambda: "".join(rng.choices("abcdefgh", k=80))
+    texts = [around() + passage + around() for _ in range(40)] + [passage[:70] * 2]
+    sort, sizes = passage_dedup._sorted_repeats, []
+
+    def measured(pieces, *rest):
+        sizes.extend(r["size"] for r in pieces.groupBy("gram").agg(F.sum(F.length("bytes")).alias("size")).collect())
+        return sort(pieces, *rest)
+
+    monkeypatch.setattr(passage_dedup, "_sorted_repeats", measured)
+    monkeypatch.setattr(passage_dedup, "SORTED_BYTES", 1000)
+    check_passages(spark, texts, width)
+    assert max(sizes, default=0) <= 1000
+
+
 def test_repeated_passages_match_all_windows(spark):
     rng, width = random.Random(5), 60
     passage = ["".join(rng.choices("abcdé ", k=150)) for _ in range(3)]
     texts = [*ODD, "x" * 200]
     for _ in range(30):
         texts.append("".join(rng.choices("abcd ", k=rng.randint(0, 90))) + rng.choice(passage)[rng.randint(0, 60) :])
+    check_passages(spark, texts, width)
+
+
+def check_passages(spark, texts, width):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + width] for d in data for i in range(len(d) - width + 1))
     got = {r.doc_id: r for r in passage_dedup.repeated_passages(rows(spark, texts), width=width).collect()}
