@@ -4,7 +4,8 @@ Three forms are searched as patterns: assigned passwords and keys, access key
 ids, and long hexadecimal numbers.  On top of those, long runs of letters and
 digits are scanned with a sliding window: a window whose characters are spread
 almost evenly (high Shannon entropy for its character class) looks random and
-is reported, unless the run is on the allow list.
+is reported.  Runs of letters or digits alone are harmless, and placeholder words
+are cut out of a run before the rest of it is scanned.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ CLASSES = {
     "entropy_hex": (re.compile(f"(?<![0-9A-Fa-f])[0-9A-Fa-f]{{{WINDOW},}}"), 3.0),
     "entropy_mixed": (re.compile(f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{WINDOW},}}"), 3.8),
 }
-#: Harmless runs: words of letters alone, one class of digits alone, placeholders and ordered alphabets.
-ALLOWED = re.compile(r"[A-Za-z_/-]+|[0-9]+|.*(?:example|placeholder|abcdefgh|01234567).*", re.IGNORECASE)
+#: Harmless runs: words of letters alone, one class of digits alone.
+ALLOWED = re.compile(r"[A-Za-z_/-]+|[0-9]+")
+#: Harmless parts of a run: placeholders and ordered alphabets.
+PLACEHOLDER = re.compile("example|placeholder|abcdefgh|01234567", re.IGNORECASE)
 
 _WEIGHT = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
@@ -66,8 +69,10 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for kind, (runs, bits) in CLASSES.items():
         for run in runs.finditer(text):
             if not ALLOWED.fullmatch(run[0]):
-                at = run.start()
-                found += [(at + a, KINDS.index(kind), at + b) for a, b in random_spans(run[0], bits)]
+                edges = [0, *(x for m in PLACEHOLDER.finditer(run[0]) for x in m.span()), len(run[0])]
+                for start, end in zip(edges[::2], edges[1::2], strict=True):
+                    at = run.start() + start
+                    found += [(at + a, KINDS.index(kind), at + b) for a, b in random_spans(run[0][start:end], bits)]
     return sorted(found)
 
 
