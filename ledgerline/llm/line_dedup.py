@@ -13,7 +13,7 @@ a bitmap of fixed size.  Repeated lines are one hash, so a line that every
 document has costs no more than any other.
 
 Of linked lines, directly or over others, the first by document id and line
-number stays.  Blank lines are never dropped; lines shorter than ``min_chars``
+number stays and names their class.  Blank lines are never dropped; lines shorter than ``min_chars``
 count as repeated only when equal.  White space around a line is ignored.
 Rows that share an id count as one document, a NULL text as empty.
 """
@@ -134,25 +134,45 @@ def _lines(text_col: str):
     return F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\x0b\x0c")))
 
 
+def _link_counts(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """``(hash, near)``: how many lines of the corpus are linked to each line without being equal to it."""
+    ends = links.join(distinct.select("hash", "copies"), "hash")
+    both = ends.groupBy("link").agg(F.sum("copies").alias("both"))
+    return ends.join(both, "link").groupBy("hash").agg(F.sum(F.col("both") - F.col("copies")).alias("near"))
+
+
 def repeated_lines(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1, min_chars: int = 20
 ) -> DataFrame:
-    """``(doc_id, n_lines, n_dropped, dropped_lines)`` per document; line numbers count from 0."""
+    """``(doc_id, n_lines, n_dropped, dropped_lines, classes)`` per document; line numbers count from 0.
+
+    ``classes`` has an entry for every line that others repeat or that repeats
+    others: its ``line_no``, the place of the line that stays as ``keeper``, and
+    as ``links`` the number of lines equal to it or within ``max_edits`` of it.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     places = docs.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
     places = places.select("doc_id", "line_no", F.when(F.col("line") != "", F.xxhash64("line")).alias("hash"))
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
-    distinct = stage(places.filter("hash IS NOT NULL").groupBy("hash").agg(first), "distinct-lines")
-    labels = connected_components(distinct.select("hash"), _link_lines(docs, max_edits, min_chars), "hash", "link")
+    distinct = stage(places.filter("hash IS NOT NULL").groupBy("hash").agg(first, F.count("*").alias("copies")), "distinct-lines")
+    near = _link_lines(docs, max_edits, min_chars)
+    labels = connected_components(distinct.select("hash"), near, "hash", "link")
     labelled = stage(distinct.join(labels, "hash"), "line-classes")
     keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
-    by_hash = labelled.join(keepers, "component").select("hash", "keeper")
-    dropped = F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.struct("doc_id", "line_no"))
+    links = (F.col("copies") - 1 + F.coalesce("near", F.lit(0))).alias("links")
+    counted = labelled.join(_link_counts(distinct, near), "hash", "left").select("hash", "component", links)
+    by_hash = counted.filter("links > 0").join(keepers, "component").select("hash", "keeper", "links")
+    entry = F.when(F.col("keeper").isNotNull(), F.struct("line_no", "keeper", "links"))
+
+    def dropped(x):
+        return ~(x["keeper"]["doc_id"].eqNullSafe(F.col("doc_id")) & (x["keeper"]["line_no"] == x["line_no"]))
+
     return (
         places.join(by_hash, "hash", "left")
         .groupBy("doc_id")
-        .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(F.when(dropped, F.col("line_no")))).alias("dropped_lines"))
-        .select("doc_id", "n_lines", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines")
+        .agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_list(entry)).alias("classes"))
+        .withColumn("dropped_lines", F.transform(F.filter("classes", dropped), lambda x: x["line_no"]))
+        .select("doc_id", "n_lines", F.size("dropped_lines").cast("long").alias("n_dropped"), "dropped_lines", "classes")
     )
 
 

@@ -123,6 +123,13 @@ def test_repeated_lines(spark):
     assert got == {1: (4, []), 2: (4, [0, 1]), 3: (1, []), 4: (2, [0])}
 
 
+def test_repeated_lines_name_their_keeper_and_links(spark):
+    long = "This is a line of more than twenty characters"
+    texts = [f"own\n{long}.", f"{long}!\nshort", f"{long}.\nshort", f"{long}!?"]
+    got = {r.doc_id: [(c.line_no, *c.keeper, c.links) for c in r.classes] for r in line_dedup.repeated_lines(rows(spark, texts)).collect()}
+    assert got == {1: [(1, 1, 1, 2)], 2: [(0, 1, 1, 3), (1, 2, 1, 1)], 3: [(0, 1, 1, 2), (1, 2, 1, 1)], 4: [(0, 1, 1, 1)]}
+
+
 @pytest.mark.parametrize("in_memory", [3, 1 << 20])
 def test_suffixes_are_sorted(monkeypatch, in_memory):
     monkeypatch.setattr(suffix_sort, "IN_MEMORY", in_memory)
