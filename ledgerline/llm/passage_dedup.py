@@ -34,11 +34,10 @@ from pyspark.sql import functions as F
 from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage, with_row_key
 from ledgerline.llm.suffix_sort import repeated_starts, sort_suffixes
+from ledgerline.llm.windows import window_segments
 
 #: Bytes of segments in one shard, and of those whose suffixes are sorted together; a gram with more is not sorted.
 SHARD_BYTES, SORTED_BYTES = 16 << 20, 1 << 20
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def gram_length(width: int) -> int:
@@ -50,38 +49,9 @@ def gram_length(width: int) -> int:
     return max(1, width * 2 // 5)
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of every ``width`` neighbours."""
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(values) - width + 1
-    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
-
-
 def segments(text: bytes, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grams, first windows and numbers of windows of a text's segments."""
-    if len(text) < width:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    size = gram_length(width)
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * _powers(_BASE, len(text)), out=sums[1:])
-    grams = (sums[size:] - sums[:-size]) * _powers(_INVERSE, len(text) - size + 1)
-    grams = (grams ^ grams >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    grams ^= grams >> np.uint64(29)
-    low = np.uint64(0xFFFFFFFF)
-    ranked = grams & ~low | np.arange(len(grams), dtype=np.uint64)  # of equal hashes the first counts
-    chosen = (_window_minima(ranked, width - size + 1) & low).astype(np.int64)
-    starts = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return grams[chosen[starts]], starts, np.diff(starts, append=len(chosen))
+    return window_segments(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), width, gram_length(width))
 
 
 def _segment_rows(docs: DataFrame, width: int, bitmap=None, without=None) -> DataFrame:
