@@ -109,7 +109,10 @@ def _placed(nodes: DataFrame, *order: str) -> DataFrame:
     """Number the nodes of each ``tree`` from 0 and count them."""
     numbered = with_position(nodes, [F.col("tree"), *map(F.col, order)], "place")
     trees = numbered.groupBy("tree").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    return numbered.join(trees, "tree").withColumn("place", F.col("place") - F.col("first")).drop("first")
+    # A row per stretch of positions, so that the join does not bring a large tree together.
+    stretches = trees.withColumn("stretch", F.expr(f"explode(sequence(first div {BLOCK}, (first + size - 1) div {BLOCK}))"))
+    stretched = numbered.withColumn("stretch", F.expr(f"place div {BLOCK}"))
+    return stretched.join(stretches, ["tree", "stretch"]).withColumn("place", F.col("place") - F.col("first")).drop("first", "stretch")
 
 
 def _roots_witnessed(roots: DataFrame) -> DataFrame:
