@@ -15,7 +15,7 @@ from ledgerline.operators import aggregates
 from ledgerline.plans import csv_orders
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
-from ledgerline.plans import quality, regions, retention
+from ledgerline.plans import activity, quality, regions, retention
 from ledgerline.plans import records as recs
 from ledgerline.plans import tracked as trk
 from ledgerline.session import fresh_dir
@@ -272,6 +272,26 @@ def customer_recency_frequency_value(spark: SparkSession, d: str) -> DataFrame:
     return retention.customer_recency_frequency_value(_orders(spark, d))
 
 
+def customer_return_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Every customer's chance of an order in the next four weeks, tested on the last four known ones."""
+    return retention.customer_return_scores(_orders(spark, d))
+
+
+def sales_report_with_subtotals(spark: SparkSession, d: str) -> DataFrame:
+    """Cleaned sales by region, product and month with all subtotals."""
+    return activity.sales_report_with_subtotals(_orders(spark, d))
+
+
+def customer_order_bursts(spark: SparkSession, d: str) -> DataFrame:
+    """Orders that a customer placed in quick succession."""
+    return activity.customer_order_bursts(_orders(spark, d))
+
+
+def trailing_region_activity(spark: SparkSession, d: str) -> DataFrame:
+    """Sales and customers of the last 7 and 28 days per region and day; writes daily summaries."""
+    return activity.trailing_region_activity(_orders(spark, d), fresh_dir(spark, "daily_region_activity"))
+
+
 def customer_retention_by_cohort(spark: SparkSession, d: str) -> DataFrame:
     """Customers still ordering in each month after their first, per month of first order."""
     return retention.customer_retention_by_cohort(_orders(spark, d))
@@ -324,6 +344,17 @@ def loyalty_rank_by_country(spark: SparkSession, d: str) -> DataFrame:
     return cust.loyalty_rank_by_country(_accounts(spark, d))
 
 
+def merged_customer_profiles(spark: SparkSession, d: str) -> DataFrame:
+    """Write one profile per person and the profile of each account; return the profiles."""
+    return cust.merged_customer_profiles(_accounts(spark, d), fresh_dir(spark, "merged_profiles"),
+                                         fresh_dir(spark, "merged_members"))
+
+
+def sales_by_segment_at_order(spark: SparkSession, d: str) -> DataFrame:
+    """Write orders with the segment their customer had at the time; return sales by that segment."""
+    return cust.sales_by_segment_at_order(_orders(spark, d), _accounts(spark, d), fresh_dir(spark, "segment_orders"))
+
+
 def customer_account_history(spark: SparkSession, d: str) -> DataFrame:
     """Write the periods in which each state of an account was valid, and read them back."""
     out = fresh_dir(spark, "account_history")
@@ -448,6 +479,13 @@ def incremental_sales_load(spark: SparkSession, d: str, runs: int = 4) -> DataFr
     return jobs.incremental_sales_load(src, fresh_dir(spark, "clean_orders"), cuts)
 
 
+def order_change_feed(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
+    """Changes that each day's load made to the cleaned orders, published in ``runs`` runs."""
+    src = _orders(spark, d)
+    days = sorted({cut.date() for cut in incremental.run_boundaries(src, "loaded_at", runs)})
+    return jobs.order_change_feed(src, fresh_dir(spark, "order_changes"), days)
+
+
 def customer_profile_upsert(spark: SparkSession, d: str, runs: int = 4) -> DataFrame:
     """Customer profiles merged in ``runs`` runs cut at updated_at values, into a fresh table."""
     src = _accounts(spark, d)
@@ -472,6 +510,15 @@ def streaming_sales_summary(spark: SparkSession, d: str) -> DataFrame:
     return jobs.read_sales_summary(spark, state)
 
 
+def streaming_orders_after_account_change(spark: SparkSession, d: str) -> DataFrame:
+    """Run the account change alerts over both streams to the end; return the alerts."""
+    alerts = fresh_dir(spark, "account_alerts")
+    q = jobs.stream_orders_after_account_change(_stream(spark, d, "sales_orders"), _stream(spark, d, "customer_accounts"),
+                                                alerts, fresh_dir(spark, "account_alerts_ckpt"))
+    jobs.run_to_end(spark, q)
+    return read_parquet(spark, alerts)
+
+
 def streaming_record_parse(spark: SparkSession, d: str) -> DataFrame:
     """Run the streaming record load over the record lines to the end; return the records table."""
     records_out = fresh_dir(spark, "stream_records")

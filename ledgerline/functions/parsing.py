@@ -14,14 +14,6 @@ RECORD_FIELDS = [
     "order_id", "customer_id", "product_id", "product_name", "category", "quantity",
     "unit_price", "total_amount", "transaction_date", "region", "sales_person",
 ]
-RECORD_TYPES = {
-    "quantity": "int",
-    "unit_price": "double",
-    "total_amount": "double",
-    "transaction_date": "timestamp_ntz",
-}
-# Checks in the order they are applied; a line is reported under the first it fails.
-RECORD_CHECKS = ["field_count", "quantity", "unit_price", "total_amount", "transaction_date"]
 
 # An integer: optional sign, then ASCII digits only.
 INT_PATTERN = r"^[+-]?[0-9]+\z"

@@ -17,6 +17,8 @@ from ledgerline.functions.validation import account_rule_violations, is_iso_cale
 from ledgerline.operators import transforms as tx
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.ranking import competition_rank
+from ledgerline.plans import orders as ords
+from ledgerline.sources import read_parquet, write_parquet
 
 ACCOUNT_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "phone", "street", "city", "state",
@@ -245,3 +247,79 @@ SELECT customer_id, updated_at AS valid_from,
        first_name, last_name, email, phone, street, city, state, zip_code, country, loyalty_points, registration_date
 FROM p WHERE before IS DISTINCT FROM details
 """
+
+
+def merged_customer_profiles(accounts: DataFrame, profiles_path: str, members_path: str) -> DataFrame:
+    """Job: write one profile per person, and the profile that each account went to.
+
+    Accounts belong to one person as in :func:`customer_identity_clusters`.
+    Each detail comes from the latest account that has it, the address as a
+    whole; points are added up.  Both tables are replaced.
+    """
+    spark = accounts.sparkSession
+    clusters = customer_identity_clusters(accounts).select("customer_id", F.col("cluster_id").alias("merged_id"))
+    write_parquet(clusters, members_path)
+    current = latest_customer_accounts(accounts).withColumn("address", address_struct())
+    members = current.join(read_parquet(spark, members_path), "customer_id")
+    age = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz") - F.col("updated_at")
+
+    def latest(column: str) -> Column:
+        known = F.col(column).isNotNull() if column == "address" else F.col(column) != ""
+        return F.min(F.when(known, F.struct(age.alias("age"), "customer_id", F.col(column).alias("value"))))["value"].alias(column)
+
+    points = F.sum(F.col("loyalty_points").cast("long"))
+    merged = members.groupBy("merged_id").agg(
+        F.count(F.lit(1)).alias("account_count"),
+        *[latest(c) for c in ("first_name", "last_name", "email", "phone", "address")],
+        points.alias("loyalty_points"),
+        loyalty_segment(points).alias("segment"),
+        latest("registration_date"),
+    )
+    write_parquet(merged.withColumnRenamed("merged_id", "customer_id"), profiles_path)
+    return read_parquet(spark, profiles_path)
+
+
+NO_SEGMENT = "Unknown"
+
+
+def orders_with_segment(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Cleaned orders with the loyalty segment that their customer had when ordering, else 'Unknown'.
+
+    A customer's changes of segment, of which there are few, are gathered in
+    one row, so the join keeps one row per order and each order picks the last
+    change before it.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("valid_from")
+    segment = F.coalesce(loyalty_segment(F.col("loyalty_points")), F.lit(NO_SEGMENT))
+    changes = (
+        customer_account_history(accounts)
+        .select("customer_id", "valid_from", segment.alias("segment"))
+        .withColumn("before", F.lag("segment").over(by_time))
+        .filter(~F.col("segment").eqNullSafe(F.col("before")))
+        .groupBy("customer_id")
+        .agg(F.array_sort(F.collect_list(F.struct("valid_from", "segment"))).alias("changes"))
+    )
+    earlier = F.filter("changes", lambda change: change["valid_from"] <= F.col("order_ts"))
+    then = F.try_element_at(earlier, F.lit(-1))["segment"]
+    joined = ords.clean_sales(orders).join(changes, "customer_id", "left")
+    return joined.select(*ords.ORDER_COLUMNS, F.coalesce(then, F.lit(NO_SEGMENT)).alias("segment"))
+
+
+def sales_by_segment_at_order(orders: DataFrame, accounts: DataFrame, orders_path: str) -> DataFrame:
+    """Job: write the cleaned orders with the customer's segment at the time, and report sales by it."""
+    write_parquet(orders_with_segment(orders, accounts), orders_path)
+    return read_parquet(orders.sparkSession, orders_path).groupBy("segment").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").alias("total_amount"),
+    )
+
+
+SALES_BY_SEGMENT_AT_ORDER_SQL = f"""
+WITH h AS ({CUSTOMER_ACCOUNT_HISTORY_SQL})
+SELECT coalesce({SEGMENT_CASE_SQL}, 'Unknown') AS segment, count(*) AS orders,
+       count(DISTINCT o.customer_id) AS customers, sum(amount) AS total_amount
+FROM ({ords.CLEAN_SALES_SQL}) o
+LEFT JOIN h ON h.customer_id = o.customer_id AND order_ts >= valid_from AND (order_ts < valid_to OR valid_to IS NULL)
+GROUP BY 1
+"""

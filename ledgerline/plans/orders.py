@@ -80,14 +80,10 @@ def sales_summary(orders: DataFrame) -> DataFrame:
 
 def summarize_regions(clean: DataFrame) -> DataFrame:
     """``(region, total_amount, customer_count)`` over already-cleaned orders with a region."""
-    return (
-        clean.groupBy("region")
-        .agg(
-            F.sum("amount").alias("total_amount"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
-        .orderBy(F.col("total_amount").desc_nulls_last(), F.col("region"))
+    totals = clean.groupBy("region").agg(
+        F.sum("amount").alias("total_amount"), F.count_distinct("customer_id").alias("customer_count")
     )
+    return tx.sort_desc(totals, "total_amount", "region")
 
 
 SALES_SUMMARY_SQL = _with_clean("""

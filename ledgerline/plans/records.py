@@ -19,6 +19,7 @@ from ledgerline.functions.parsing import (
     parse_timestamp,
     strip_line_end,
 )
+from ledgerline.operators import transforms as tx
 from ledgerline.operators.ranking import competition_rank
 from ledgerline.session import checkpoint_root, fresh_dir
 from ledgerline.sources import read_parquet, write_parquet, write_partitioned
@@ -122,10 +123,8 @@ def load_sales_records_fresh(lines: DataFrame) -> DataFrame:
 def add_line_total(lines: DataFrame) -> DataFrame:
     """Valid parsed lines with ``line_value`` = quantity × unit_price."""
     valid = parse_record_lines(lines).filter(F.col("error").isNull())
-    return valid.select(
-        "source_file", "line_no", "quantity", "unit_price",
-        (F.col("quantity") * F.col("unit_price")).alias("line_value"),
-    )
+    priced = valid.select("source_file", "line_no", "quantity", "unit_price")
+    return tx.add_column(priced, "line_value", F.col("quantity") * F.col("unit_price"))
 
 
 def record_line_replays(lines: DataFrame) -> DataFrame:
@@ -155,23 +154,28 @@ def record_amount_mismatches(records: DataFrame, tolerance: float = 0.005) -> Da
 
 
 def unknown_product_lines(records: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Products on loaded records that are missing from the catalog."""
-    return (
-        records.join(catalog.select("product_id"), "product_id", "left_anti")
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("quantity_sum"))
+    """Products on loaded records that are missing from the catalog.
+
+    Lines are counted before the join, so a popular product is one row there.
+    """
+    sold = records.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quantity").cast("long").alias("quantity_sum")
     )
+    return sold.join(catalog.select("product_id"), "product_id", "left_anti")
 
 
 def catalog_price_deviation(records: DataFrame, catalog: DataFrame, tolerance: float = 0.005) -> DataFrame:
-    """Per priced catalog product sold at least once: lines sold and lines off the catalog price."""
+    """Per priced catalog product sold at least once: lines sold and lines off the catalog price.
+
+    Lines are counted per product and price before the join.
+    """
     priced = catalog.filter(F.col("unit_price").isNotNull()).select(
         "product_id", F.col("unit_price").alias("catalog_price")
     )
-    sold = records.select("product_id", "unit_price").join(priced, "product_id")
-    return sold.groupBy("product_id", "catalog_price").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.abs(F.col("unit_price") - F.col("catalog_price")) > tolerance).alias("deviating_lines"),
+    sold = records.groupBy("product_id", "unit_price").agg(F.count(F.lit(1)).alias("lines"))
+    off = F.abs(F.col("unit_price") - F.col("catalog_price")) > tolerance
+    return sold.join(priced, "product_id").groupBy("product_id", "catalog_price").agg(
+        F.sum("lines").alias("line_count"), F.sum(F.when(off, F.col("lines")).otherwise(0)).alias("deviating_lines")
     )
 
 

@@ -1,4 +1,4 @@
-"""Customer retention reports over cleaned orders: recency, frequency and value scores, and cohorts."""
+"""Customer retention reports over cleaned orders: value scores, cohorts, and the chance of another order."""
 
 from __future__ import annotations
 
@@ -109,3 +109,65 @@ SELECT cohort_month, months_since, cohort_customers, coalesce(active_customers,
        coalesce(total_amount, 0) AS total_amount, coalesce(active_customers, 0) / cohort_customers AS retention
 FROM g LEFT JOIN a USING (cohort_month, months_since)
 """
+
+
+#: Days of a period, periods looked back on for a customer's activity, orders from which on customers are
+#: alike, periods that the chances are learned from, and how many average customers each group starts with.
+PERIOD_DAYS, LOOK_BACK, MOST_ORDERS, LEARNED_PERIODS, AVERAGE_CUSTOMERS = 28, 12, 12, 6, 5
+
+
+def _return_chances(seen: dict[tuple[int, int], tuple[int, int]], period: int) -> list[float]:
+    """Share of customers who ordered, by their earlier orders, over the periods before ``period``."""
+    groups = [[0, 0] for _ in range(MOST_ORDERS + 1)]
+    for (before, earlier_orders), (customers, returned) in seen.items():
+        if period < before <= period + LEARNED_PERIODS:
+            groups[earlier_orders][0] += customers
+            groups[earlier_orders][1] += returned
+    average = sum(r for _, r in groups) / max(1, sum(n for n, _ in groups))
+    return [(r + AVERAGE_CUSTOMERS * average) / (n + AVERAGE_CUSTOMERS) for n, r in groups]
+
+
+def customer_return_scores(orders: DataFrame) -> DataFrame:
+    """Every customer's chance of an order in the next four weeks, and a test on the last four known weeks.
+
+    Customers with equally many orders in the twelve periods of four weeks
+    before are taken to return alike; the six latest periods known by then
+    show how often.  The test learns from days before the tested weeks only.
+    ``test_probability`` and ``returned`` are NULL for customers who were new
+    in the tested weeks.  Only counts per group pass the driver.
+    """
+    checkpoint_root(orders.sparkSession)
+    clean = ords.clean_sales(orders).filter(F.col("order_ts").isNotNull()).select("customer_id", F.to_date("order_ts").alias("day"))
+    days = clean.groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("orders")).checkpoint()
+    last = F.lit(days.agg(F.max("day")).first()[0]).cast("date")
+    # Period 0 ends with the last day of all, period 1 comes before it, and -1 is the future.
+    period = F.floor(F.datediff(last, "day") / PERIOD_DAYS)
+    periods = range(-1, LEARNED_PERIODS + 1)
+    measures = [
+        F.struct(
+            F.lit(p).alias("period"),
+            F.least(F.coalesce(F.sum(F.when(period.between(p + 1, p + LOOK_BACK), F.col("orders"))), F.lit(0)),
+                    F.lit(MOST_ORDERS)).cast("int").alias("earlier_orders"),
+            F.max(period == p).alias("returned"),
+            F.max(period > p).alias("known"),
+        )
+        for p in periods
+    ]
+    customers = days.groupBy("customer_id").agg(F.array(*measures).alias("periods")).checkpoint()
+    counts = (
+        customers.select(F.inline("periods")).filter("known").groupBy("period", "earlier_orders")
+        .agg(F.count(F.lit(1)), F.count_if("returned")).collect()
+    )
+    seen = {(period, earlier): (n, returned) for period, earlier, n, returned in counts}
+
+    def chance(period: int):
+        rates = F.array(*map(F.lit, _return_chances(seen, period)))
+        return rates[F.col("periods")[period + 1]["earlier_orders"]]
+
+    tested = F.col("periods")[1]
+    return customers.select(
+        "customer_id",
+        chance(-1).alias("return_probability"),
+        F.when(tested["known"], chance(0)).alias("test_probability"),
+        F.when(tested["known"], tested["returned"]).alias("returned"),
+    )
