@@ -1,11 +1,11 @@
-"""Find documents that contain benchmark items, tolerating substituted words.
+"""Find documents that contain benchmark items or long extracts of them, tolerating substituted words.
 
 Spaced seeds are fixed masks over a run of words: positions marked 1 are
 hashed, the others are ignored, so a hash still matches when an ignored word
 was replaced.  Every word position of every document is hashed under each mask
-and joined with the hashes of the benchmark.  Each hit is verified on the
-words around it: the benchmark's words there must agree with the document's,
-place by place, in at least a given share.  Short items are hashed whole and
+and joined with the hashes of the benchmark.  Each hit says how document and
+item may lie beside each other; the whole item is then compared with the
+document in that position, word by word.  Short items are hashed whole and
 match only where all their words follow each other.
 
 Before the join, document hashes are checked against a bitmap of the
@@ -19,6 +19,7 @@ Unicode form, so that accented capitals and composed accents make no difference.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from ledgerline.llm.words import folded_words
 
 #: Each mask hashes five words; together they leave no gap for evenly spread substitutions.
 MASKS = ("11111", "1101011", "110010011", "1010100101", "100110001001")
-#: Words compared on either side of a hit's first word.
-BEFORE, AFTER = 28, 40
+#: Words in a row that an extract of a longer item needs.
+EXTRACT_WORDS = 25
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -52,11 +53,25 @@ def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     return out
 
 
-def _around(words: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    """One byte (1 to 255) per word around each start; 0 where there is no word."""
-    marks = np.zeros(len(words) + BEFORE + AFTER, np.uint8)
-    marks[BEFORE : BEFORE + len(words)] = words % np.uint64(255) + np.uint64(1)
-    return [row.tobytes() for row in np.lib.stride_tricks.sliding_window_view(marks, BEFORE + AFTER)[starts]]
+def found_words(doc: np.ndarray, item: np.ndarray, shifts: list[int], min_share: float, extract: int) -> int:
+    """How many of an item's words stand in a document, in any of the given positions.
+
+    Words count where they lie in a stretch of ``extract`` words, or in the
+    whole item if that is shorter, of which at least ``min_share`` agree.
+    """
+    size = min(extract, len(item))
+    found = np.zeros(len(item), bool)
+    for shift in shifts:
+        first, end = max(0, -shift), min(len(item), len(doc) - shift)
+        same = np.zeros(len(item), bool)
+        same[first:end] = item[first:end] == doc[first + shift : end + shift]
+        sums = np.concatenate(([0], np.cumsum(same)))
+        good = np.flatnonzero(sums[size:] - sums[:-size] >= min_share * size)
+        change = np.zeros(len(item) + 1, np.int64)
+        np.add.at(change, good, 1)
+        np.add.at(change, good + size, -1)
+        found |= same & (np.cumsum(change[:-1]) > 0)
+    return int(found.sum())
 
 
 def _item_seeds(items: DataFrame, min_words: int) -> DataFrame:
@@ -65,7 +80,7 @@ def _item_seeds(items: DataFrame, min_words: int) -> DataFrame:
 
 
 def _seeds(texts: DataFrame, masks: Callable[[int], tuple[str, ...]], bitmap=None) -> DataFrame:
-    """``(id, start, hash, around, words)`` for the seeds of ``(id, text)`` rows that pass the bitmap.
+    """``(id, start, hash, words)`` for the seeds of ``(id, text)`` rows that pass the bitmap.
 
     ``masks`` gives the masks for a text of so many words, which is also in ``words``.
     """
@@ -83,11 +98,10 @@ def _seeds(texts: DataFrame, masks: Callable[[int], tuple[str, ...]], bitmap=Non
                             starts = starts[np.unique(hashes[starts], return_index=True)[1]]
                     if len(starts):
                         columns = [pa.array([own] * len(starts), pa.int64()), pa.array(starts)]
-                        columns += [pa.array(hashes[starts].view("i8")), pa.array(_around(words, starts), pa.binary())]
-                        columns.append(pa.array([len(words)] * len(starts), pa.int64()))
-                        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "around", "words"])
+                        columns += [pa.array(hashes[starts].view("i8")), pa.array([len(words)] * len(starts), pa.int64())]
+                        yield pa.RecordBatch.from_arrays(columns, ["id", "start", "hash", "words"])
 
-    return texts.mapInArrow(run, "id long, start long, hash long, around binary, words long")
+    return texts.mapInArrow(run, "id long, start long, hash long, words long")
 
 
 def benchmark_overlaps(
@@ -99,51 +113,58 @@ def benchmark_overlaps(
     min_share: float = 0.8,
     min_words: int = 10,
 ) -> DataFrame:
-    """``(doc_id, item_id, overlap_words, agreement)`` for every document that contains an item.
+    """``(doc_id, item_id, found_words, share)`` for every document that contains an item or a long extract.
 
-    ``overlap_words`` counts the item's words around the best hit and
-    ``agreement`` the share found in the document.  Items of fewer than
-    ``min_words`` words are too short to tell a changed copy from chance and
-    are found where all their words stand in order.  NULL and empty texts contain nothing; rows that share an id
-    count as one document.
+    ``share`` is the part of the item's words that the document holds.  Items
+    of fewer than ``min_words`` words are too short to tell a changed copy from
+    chance and are found where all their words stand in order; an item of one
+    common word is thus found in every document with that word.  NULL and empty
+    texts contain nothing; rows that share an id count as one document.
     """
-    texts = benchmark.select(F.col(item_col).cast("long"), F.col("text").cast("binary"))
+    texts = stage(benchmark.select(F.col(item_col).cast("long").alias("item"), F.col("text").cast("binary").alias("item_text")), "items")
     items = stage(_item_seeds(texts, min_words), "benchmark-seeds")
     short = [row["words"] for row in items.filter(F.col("words") < min_words).select("words").distinct().collect()]
     masks = tuple(dict.fromkeys((*MASKS, *("1" * n for n in short))))
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(items, "hash"))
-    searched = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
+    searched = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     found = stage(_seeds(searched, lambda _: masks, bitmap), "hits")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = cache(word_hashes)
         for batch in batches:
-            width = BEFORE + AFTER
-            doc, item = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, width) for c in ("around", "wanted")
-            )
-            there = (item > 0).sum(axis=1)
-            share = ((item == doc) & (item > 0)).sum(axis=1) / np.maximum(there, 1)
-            good = pa.array(share >= np.where(there < min_words, 1, min_share))
-            columns = [batch["id"], batch["item"], pa.array(there), pa.array(share)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "overlap_words", "agreement"]).filter(good)
-
-    wanted = items.select(F.col("id").alias("item"), "hash", F.col("around").alias("wanted"))
-    hits = found.join(wanted, "hash").select("id", "item", "around", "wanted")
-    verified = hits.mapInArrow(verify, "doc_id long, item_id long, overlap_words long, agreement double")
-    best = F.max(F.struct("agreement", "overlap_words")).alias("best")
-    return verified.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.overlap_words", "best.agreement")
+            rows = []
+            for doc, item, text, item_text, shifts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                words = known(item_text)
+                share = min_share if len(words) >= min_words else 1
+                count = found_words(word_hashes(text), words, shifts, share, EXTRACT_WORDS)
+                rows.append((doc, item, count, count / len(words)))
+            if rows:
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "found_words", "share"])
+
+    types = [pa.int64()] * 3 + [pa.float64()]
+    seeds = items.select(F.col("id").alias("item"), "hash", F.col("start").alias("item_start"))
+    hits = found.join(seeds, "hash").groupBy("id", "item").agg(F.collect_set(F.col("start") - F.col("item_start")).alias("shifts"))
+    # Written first, so that Spark knows how few they are and need not move all texts.
+    pairs = stage(hits, "hit-pairs").withColumnRenamed("id", "hit")
+    beside = searched.join(pairs, F.col("id").eqNullSafe(F.col("hit"))).join(texts, "item")
+    compared = beside.select("id", "item", "text", "item_text", "shifts").mapInArrow(
+        compare, "doc_id long, item_id long, found_words long, share double"
+    )
+    best = compared.filter("found_words > 0").groupBy("doc_id", "item_id")
+    return best.agg(F.max("found_words").alias("found_words"), F.max("share").alias("share"))
 
 
 def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents of the whole ``documents`` table that contain an item of ``benchmark``."""
+    """Documents of the whole ``documents`` table that contain an item of ``benchmark`` or a long extract."""
     return benchmark_overlaps(
         spark.read.parquet(f"{tables_dir}/documents.parquet"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     )
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` without those that contain a benchmark item."""
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", number_rows=with_row_key) -> DataFrame:
+    """``docs`` without those that contain a benchmark item or a long extract; ``number_rows`` tells repeated rows apart."""
     key = free_name(docs, "row_key")
-    keyed = with_row_key(docs, key)
+    keyed = number_rows(docs, key)
     leaked = benchmark_overlaps(keyed, benchmark, key, text_col).select(F.col("doc_id").alias(key)).distinct()
     return keyed.join(leaked, key, "left_anti").drop(key)

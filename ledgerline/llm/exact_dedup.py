@@ -30,7 +30,7 @@ def open_index(spark: SparkSession, table: str, location: str | None = None, buc
     """
     place = f"LOCATION '{location}'" if location else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} (digest STRING, keep_id BIGINT) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {table} (digest STRING, keep_id BIGINT, batch STRING) USING parquet "
         f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS {place}"
     )
     return table
@@ -50,16 +50,27 @@ def text_digests(
 
 
 def dedup_against_index(
-    docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None
+    docs: DataFrame,
+    index: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    row_col: str | None = None,
+    batch: str | None = None,
 ) -> DataFrame:
     """Decide which documents of a batch stay, and add their digests to ``index``.
 
     Returns one row per document: ``row, doc_id, keep_id, group_size, kept,
     text_sha256``.  ``row`` is ``row_col``, a unique number per row, where given.
-    Running the same batch again gives the same decisions.
+    The index marks each digest with the ``batch`` that brought it in, so the
+    same batch run again gives the same decisions, while the same texts in
+    another batch, with or without ids, are copies.  A batch without a name is
+    known by its rows: give names where two deliveries may be wholly alike.
     """
     spark = docs.sparkSession
     digests = stage(text_digests(docs, id_col, text_col, row_col), "digests")
+    if batch is None:
+        rows = F.xxhash64("digest", "doc_id", "n_chars").cast("decimal(20,0)")
+        batch = str(digests.agg(F.sum(rows)).first()[0])
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
     groups = stage(
         digests.groupBy("digest")
@@ -68,7 +79,7 @@ def dedup_against_index(
         "digest-groups",
     )
     unseen = groups.join(spark.table(index).hint("merge"), "digest", "left_anti")
-    unseen.select("digest", F.col("best_id").alias("keep_id")).write.insertInto(index)
+    unseen.select("digest", F.col("best_id").alias("keep_id"), F.lit(batch).alias("batch")).write.insertInto(index)
 
     keepers = stage(groups.join(spark.table(index).hint("merge"), "digest"), "keepers")
     return digests.join(keepers, "digest").select(
@@ -76,7 +87,7 @@ def dedup_against_index(
         "doc_id",
         "keep_id",
         "group_size",
-        ((F.col("row") == F.col("best_row")) & F.col("keep_id").eqNullSafe(F.col("best_id"))).alias("kept"),
+        ((F.col("row") == F.col("best_row")) & (F.col("batch") == F.lit(batch))).alias("kept"),
         F.col("digest").alias("text_sha256"),
     )
 
@@ -92,9 +103,14 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_against_index(docs, new_index(spark)).drop("row")
 
 
-def drop_exact_duplicates(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text is already in ``index`` or earlier in the batch."""
+def drop_exact_duplicates(
+    docs: DataFrame, index: str, id_col: str = "doc_id", text_col: str = "text", number_rows=with_row_key
+) -> DataFrame:
+    """``docs`` without the rows whose text is already in ``index`` or earlier in the batch.
+
+    ``number_rows`` tells repeated rows apart.
+    """
     key = free_name(docs, "row_key")
-    keyed = with_row_key(docs, key)
+    keyed = number_rows(docs, key)
     kept = dedup_against_index(keyed, index, id_col, text_col, key).filter("kept")
     return keyed.join(kept.select(F.col("row").alias(key)), key, "left_semi").drop(key)

@@ -2,10 +2,11 @@
 
 Documents are tokenized whole; only those longer than a sequence are cut.  The
 pieces are dealt at random into packing groups of bounded size, each packed in
-one task: best fit, longest piece first, then a local search over the bins
-that are not full.  The search moves a piece to another bin or swaps one piece
-for one or for two others whenever that raises the sum of squared fills.  Full
-bins get fuller and the emptiest ones run empty, which saves sequences.
+one task.  Each piece, as they come, goes to the fullest bin that has room.  A local search
+over the bins that are not full then moves a piece to another bin or swaps one
+piece for one, one for two or two for one whenever that raises the sum of
+squared fills.  Full bins get fuller and the emptiest ones run empty, which
+saves sequences.
 
 A group packs to within about one sequence of its lower bound, so groups of
 thousands of pieces cost almost nothing against packing all pieces at once.
@@ -27,12 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm.staging import stage
+from ledgerline.llm.staging import free_name, stage
 
 END_OF_DOCUMENT = b"\0\0\0\0"
-#: Words remembered by a tokenizing process, about 200 MB; later new words are encoded each time.
-CACHED_WORDS = 1_000_000
-
+#: Words remembered by a tokenizing process, about 20 MB; then it starts anew.
+CACHED_WORDS = 100_000
 
 #: A word of unaccented or Latin-1 letters, perhaps with closing signs, which never share a token with a letter.
 PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -68,8 +68,9 @@ class WordIds(dict):
             ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) < CACHED_WORDS:
-            self[word] = ids
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -115,11 +116,10 @@ def token_pieces(
 
 
 def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
-    """Bins of row numbers: each piece, longest first, goes where it leaves the least room."""
+    """Bins of row numbers: each piece, as they come, goes where it leaves the least room."""
     bins: list[list[int]] = []
     rooms: list[tuple[int, int]] = []  # (room left, bin), sorted
-    for row in np.argsort(-lengths, kind="stable").tolist():
-        need = int(lengths[row])
+    for row, need in enumerate(lengths.tolist()):
         at = bisect_left(rooms, (need, -1))
         if at == len(rooms):
             room, to = size, len(bins)
@@ -135,58 +135,68 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
 def _better_exchange(small: list[int], big: list[int], room: int, lengths: np.ndarray) -> tuple[list[int], list[int]]:
     """Pieces to take out of ``small`` and of ``big`` so that ``big`` gains most within ``room``.
 
-    Tries a move, one for one, and two for one.
+    Tries a move, one for one, and two for one in either direction.
     """
-    out = [(0, [])] + [(int(lengths[i]), [i]) for i in big]
-    into = [(int(lengths[i]), [i]) for i in small]
-    into += [(int(lengths[a] + lengths[b]), [a, b]) for n, a in enumerate(small) for b in small[n + 1 :]]
-    into.sort(key=lambda x: x[0])
-    sizes = [x[0] for x in into]
+    single = lambda rows: [(int(lengths[i]), [i]) for i in rows]
+    double = lambda rows: [(int(lengths[a] + lengths[b]), [a, b]) for n, a in enumerate(rows) for b in rows[n + 1 :]]
     best, found = 0, ([], [])
-    for taken, old in out:
-        at = bisect_left(sizes, taken + room + 1) - 1
-        if at >= 0 and sizes[at] - taken > best:
-            best, found = sizes[at] - taken, (into[at][1], old)
+    for new, old in ((single, lambda rows: [(0, []), *single(rows)]), (single, double), (double, lambda rows: [(0, []), *single(rows)])):
+        into = sorted(new(small))
+        sizes = [x[0] for x in into]
+        for taken, out in old(big):
+            at = bisect_left(sizes, taken + room + 1) - 1
+            if at >= 0 and sizes[at] - taken > best:
+                best, found = sizes[at] - taken, (into[at][1], out)
+        if best == room:
+            break
     return found
 
 
 def local_search(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
-    """Empty the least filled bins into the other underfull ones.
+    """Empty the least filled bins into the other underfull ones, the fullest first, until no exchange helps.
 
     Every exchange moves fill from a bin to a fuller one, so the sum of
-    squared fills rises each time and the search ends.
+    squared fills rises each time and the search ends.  It also ends when
+    there are no more bins than all pieces need at least.
     """
     fill = [int(lengths[b].sum()) for b in bins]
-    waiting = sorted((i for i in range(len(bins)) if fill[i] < size), key=fill.__getitem__)
-    for small in waiting:
-        improved = True
-        while improved and bins[small]:
-            improved = False
-            for big in waiting:
-                room = size - fill[big]
-                if big == small or not room or fill[big] < fill[small] or not bins[big]:
-                    continue
-                new, old = _better_exchange(bins[small], bins[big], room, lengths)
-                if new:
-                    gain = int(lengths[new].sum() - lengths[old].sum())
-                    bins[small] = [i for i in bins[small] if i not in new] + old
-                    bins[big] = [i for i in bins[big] if i not in old] + new
-                    fill[small] -= gain
-                    fill[big] += gain
-                    improved = True
-                if not bins[small]:
-                    break
+    used, least = len(bins), -(-sum(fill) // size)
+    improved = True
+    while improved and used > least:
+        improved = False
+        waiting = sorted((i for i in range(len(bins)) if 0 < fill[i] < size), key=fill.__getitem__)
+        for small in waiting:
+            again = used > least
+            while again and bins[small]:
+                again = False
+                for big in reversed(waiting):
+                    room = size - fill[big]
+                    if big == small or not room or fill[big] < fill[small] or not bins[big]:
+                        continue
+                    new, old = _better_exchange(bins[small], bins[big], room, lengths)
+                    if new:
+                        gain = int(lengths[new].sum() - lengths[old].sum())
+                        bins[small] = [i for i in bins[small] if i not in new] + old
+                        bins[big] = [i for i in bins[big] if i not in old] + new
+                        fill[small] -= gain
+                        fill[big] += gain
+                        again = improved = True
+                    if not bins[small]:
+                        used -= 1
+                        break
     return [b for b in bins if b]
 
 
 def pack_pieces(pieces: DataFrame, size: int = 2048, group_pieces: int = 8192) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length`` from 1 to ``size``.
 
-    All other columns pass through.  Sequences hold at most ``size`` tokens
+    All other columns pass through; a column that
+    already has one of the two names keeps it, and the new one gets an underscore.  Sequences hold at most ``size`` tokens
     with no gap between pieces.  ``group_pieces`` is how many pieces one task
     packs together.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
+    group_col, *added = (free_name(pieces, c) for c in ("packing_group", "sequence_id", "offset"))
 
     def pack(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
@@ -195,16 +205,16 @@ def pack_pieces(pieces: DataFrame, size: int = 2048, group_pieces: int = 8192) -
         ends = np.concatenate([np.cumsum(lengths[b]) for b in bins])
         number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
         packed = table.take(pa.array(rows))
-        group = packed["packing_group"].to_numpy()
-        return (
-            packed.drop_columns(["packing_group"])
-            .append_column("sequence_id", pa.array(group * (1 << 32) + number))
-            .append_column("offset", pa.array(ends - lengths[rows]))
-        )
-
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
+        places = (packed[group_col].to_numpy() * (1 << 32) + number, ends - lengths[rows])
+        packed = packed.drop_columns([group_col])
+        for name, place in zip(added, places, strict=True):
+            packed = packed.append_column(name, pa.array(place))
+        return packed
+
+    # By row number: ids may be NULL or repeated.
+    dealt = pieces.withColumn(group_col, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("packing_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
+    return dealt.groupBy(group_col).applyInArrow(pack, f"{schema}, {added[0]} long, {added[1]} long")
 
 
 def default_tokenizer() -> str:

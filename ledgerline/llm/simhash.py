@@ -225,10 +225,12 @@ def document_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group."""
+def drop_near_duplicates(
+    docs: DataFrame, text_col: str = "text", shingle: int = 3, max_bits: int = 3, number_rows=with_row_key
+) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group; ``number_rows`` tells repeated rows apart."""
     key = free_name(docs, "row_key")
-    keyed = with_row_key(docs, key)
+    keyed = number_rows(docs, key)
     groups = near_duplicate_groups(keyed, key, text_col, shingle, max_bits)
     kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(key))
     return keyed.join(kept, key, "left_semi").drop(key)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,25 @@ def with_row_key(docs: DataFrame, key: str) -> DataFrame:
     return stage(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows")
 
 
+def with_file_row(docs: DataFrame, key: str) -> DataFrame:
+    """Like :func:`with_row_key` for rows read from Parquet and at most filtered since, without writing them again.
+
+    A row's number comes from its file and its place there.  The files are
+    numbered on Spark's driver, which lists them in any case.  Other tables
+    are written.
+    """
+    path = F.xxhash64("_metadata.file_path")
+    try:
+        paths = docs.select(path.alias("path"), "_metadata.row_index").select("path").distinct()
+    except AnalysisException:
+        return with_row_key(docs, key)
+    files = [(row[0], n << 40) for n, row in enumerate(paths.collect())]
+    numbers = docs.sparkSession.createDataFrame(files, "file_key long, first_row long")
+    placed = docs.select("*", path.alias(f"{key}_file"), F.col("_metadata.row_index").alias(key))
+    numbered = placed.join(F.broadcast(numbers), F.col(f"{key}_file") == F.col("file_key"))
+    return numbered.withColumn(key, F.col(key) + F.col("first_row")).select(*docs.columns, key)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

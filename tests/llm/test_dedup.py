@@ -39,6 +39,27 @@ def test_exact_index_remembers_earlier_batches(spark):
         assert sorted((r.doc_id, r.keep_id, r.kept) for r in got) == [(10, 2, False), (11, 11, True), (12, 11, False)]
 
 
+def test_exact_copies_without_an_id_in_later_batches(spark):
+    index = exact_dedup.new_index(spark)
+    docs = spark.createDataFrame([(None, "a", "x"), (None, "b", "x"), (None, "b", "x")], SCHEMA)
+    kept = lambda df, batch=None: exact_dedup.dedup_against_index(df, index, batch=batch).filter("kept").count()
+    assert [kept(docs), kept(docs), kept(docs.limit(1)), kept(docs, "next day")] == [2, 2, 0, 0]
+
+
+def test_exact_groups_match_a_plain_version(spark):
+    rng = random.Random(7)
+    docs = [(n, "".join(rng.choices("ab \t\né", k=rng.randint(0, 5))), "x") for n in rng.sample(range(300), 300)]
+    groups = {}
+    for n, text, _ in docs:
+        groups.setdefault("".join(text.split()), []).append((-len(text), n))
+    got = exact_dedup.dedup_against_index(spark.createDataFrame(docs, SCHEMA), exact_dedup.new_index(spark)).collect()
+    texts = {n: "".join(text.split()) for n, text, _ in docs}
+    assert len(got) == 300
+    for r in got:
+        group = groups[texts[r.doc_id]]
+        assert (r.keep_id, r.group_size, r.kept) == (min(group)[1], len(group), min(group)[1] == r.doc_id)
+
+
 def test_exact_keeps_one_of_fully_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a", "x")] * 3 + [(5, "b", "x")] * 2, SCHEMA)
     kept = exact_dedup.drop_exact_duplicates(docs, exact_dedup.new_index(spark))
