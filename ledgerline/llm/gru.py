@@ -1,16 +1,18 @@
 """A small bidirectional gated recurrent classifier of word windows, in numpy.
 
-Each word enters as a learned word vector beside a learned vector of its first
-characters, which words of one stem share.  Two gated recurrent layers read the window in either direction,
-attention weighs the states of all words, and a logistic unit scores the
-weighted sum.
+Each word enters as a learned word vector beside the mean of learned vectors of
+all its character grams, which related and unknown words share.  Two gated
+recurrent layers read the window in either direction, attention weighs the
+states of all words, and a logistic unit scores the weighted sum.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-WORD_DIM, CHAR_DIM, HIDDEN = 8, 4, 8
+WORD_DIM, CHAR_DIM, HIDDEN = 8, 8, 8
+#: Vectors for character grams, which are dealt to them by a hash.
+GRAM, GRAMS = 5, 1 << 15
 UNKNOWN, PADDING = 0, 1
 
 
@@ -18,9 +20,31 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def new_weights(words: int, openings: int, seed: int = 0) -> dict[str, np.ndarray]:
+class Spellings:
+    """Hashed character grams of words: those of word ``n`` are the ``sizes[n]`` numbers from ``starts[n]`` on."""
+
+    def __init__(self, words: list[bytes]) -> None:
+        self.sizes = np.array([len(w) for w in words])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        text = np.frombuffer(b"".join(b"\1\1%b\2\2" % w for w in words), np.uint8).astype(np.int64)
+        first = np.repeat(np.arange(len(words)) * (GRAM - 1), self.sizes) + np.arange(self.sizes.sum())
+        codes = np.zeros(len(first), np.int64)
+        for n in range(GRAM):
+            codes = codes * 263 + text[first + n]
+        self.grams = (codes * 2654435761 >> 16) % GRAMS
+
+    def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of words among the distinct ones, the grams of those, and how many each has."""
+        distinct, places = np.unique(words, return_inverse=True)
+        sizes = self.sizes[distinct]
+        first = np.cumsum(sizes) - sizes
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[distinct] - first, sizes)
+        return places.reshape(words.shape), self.grams[at], sizes
+
+
+def new_weights(words: int, seed: int = 0) -> dict[str, np.ndarray]:
     rng = np.random.default_rng(seed)
-    shapes = {"word": (words, WORD_DIM), "char": (openings, CHAR_DIM), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN,)}
+    shapes = {"word": (words, WORD_DIM), "char": (GRAMS, CHAR_DIM), "attend": (2 * HIDDEN,), "out": (2 * HIDDEN,)}
     for way in "fb":  # forward and backward
         shapes |= {f"x{way}": (WORD_DIM + CHAR_DIM, 3 * HIDDEN), f"h{way}": (HIDDEN, 3 * HIDDEN), f"c{way}": (3 * HIDDEN,)}
     weights = {k: rng.normal(0, 0.3, s).astype("f4") for k, s in shapes.items()}
@@ -59,9 +83,11 @@ def _unread(d_states: np.ndarray, recur: np.ndarray, kept: list) -> tuple[np.nda
     return d_inputs, d_recur
 
 
-def window_logits(weights: dict, ids: np.ndarray, chars: np.ndarray, keep: dict | None = None) -> np.ndarray:
-    """Logit per window; ids of words and of their first characters are (steps, windows)."""
-    x = np.concatenate((weights["word"][ids], weights["char"][chars]), axis=2)
+def window_logits(weights: dict, ids: np.ndarray, spelled: tuple, keep: dict | None = None) -> np.ndarray:
+    """Logit per window; ids of words are (steps, windows), and ``spelled`` comes from :meth:`Spellings.of`."""
+    places, grams, sizes = spelled
+    letters = np.add.reduceat(weights["char"][grams], np.cumsum(sizes) - sizes) / sizes[:, None].astype("f4")
+    x = np.concatenate((weights["word"][ids], letters[places]), axis=2)
     kept: dict[str, list | None] = {way: None if keep is None else [] for way in "fb"}
     forward = _read(x @ weights["xf"] + weights["cf"], weights["hf"], kept["f"])
     backward = _read(x[::-1] @ weights["xb"] + weights["cb"], weights["hb"], kept["b"])[::-1]
@@ -75,10 +101,16 @@ def window_logits(weights: dict, ids: np.ndarray, chars: np.ndarray, keep: dict
     return pooled @ weights["out"] + weights["bias"]
 
 
-def gradients(weights: dict, ids: np.ndarray, chars: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
+def _gathered(rows: np.ndarray, parts: np.ndarray, count: int) -> np.ndarray:
+    """Sums of the vectors ``parts`` by row."""
+    parts = parts.reshape(rows.size, -1)
+    return np.stack([np.bincount(rows.ravel(), column, count) for column in parts.T], axis=1).astype(parts.dtype)
+
+
+def gradients(weights: dict, ids: np.ndarray, spelled: tuple, labels: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss over windows."""
     keep: dict = {}
-    logits = window_logits(weights, ids, chars, keep)
+    logits = window_logits(weights, ids, spelled, keep)
     d_logit = ((_sigmoid(logits) - labels) / len(labels)).astype("f4")
     x, states, focus, pooled = keep["x"], keep["states"], keep["focus"], keep["pooled"]
     out = {"out": pooled.T @ d_logit, "bias": d_logit.sum(keepdims=True)}
@@ -93,9 +125,10 @@ def gradients(weights: dict, ids: np.ndarray, chars: np.ndarray, labels: np.ndar
         out[f"x{way}"] = np.einsum("tbi,tbj->ij", x[part], d_in, optimize=True)
         out[f"c{way}"] = d_in.sum(axis=(0, 1))
         d_x[part] += d_in @ weights[f"x{way}"].T
-    for table, rows, part in (("word", ids, d_x[..., :WORD_DIM]), ("char", chars, d_x[..., WORD_DIM:])):
-        out[table] = np.zeros_like(weights[table])
-        np.add.at(out[table], rows.ravel(), part.reshape(rows.size, -1))
+    places, grams, sizes = spelled
+    out["word"] = _gathered(ids, d_x[..., :WORD_DIM], len(weights["word"]))
+    letters = _gathered(places, d_x[..., WORD_DIM:], len(sizes)) / sizes[:, None].astype("f4")
+    out["char"] = _gathered(grams, np.repeat(letters, sizes, axis=0), GRAMS)
     return out
 
 

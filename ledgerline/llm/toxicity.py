@@ -32,8 +32,6 @@ MIN_SHARE, VOCABULARY = 1 / 400, 20_000
 THRESHOLD = 0.7
 #: Stand-ins for the place after a text's end and for the word of a text without words.
 PAD, NO_WORD = b" ", b"-"
-#: Bytes of a word's beginning.
-OPENING = 5
 
 
 def held_out(id_col: str = "doc_id"):
@@ -45,33 +43,32 @@ def window_starts(n_words: int) -> np.ndarray:
     return np.arange(0, max(1, n_words - STRIDE), STRIDE)
 
 
-class Vocabulary:
-    """Numbers of common words and of common word beginnings."""
-
-    def __init__(self, words: list[bytes], openings: list[bytes]) -> None:
-        self.words = {w: n + 2 for n, w in enumerate(words)} | {PAD: gru.PADDING}
-        self.openings = {w: n + 1 for n, w in enumerate(openings)}
+def vocabulary(words: list[bytes]) -> dict[bytes, int]:
+    """Numbers of common words."""
+    return {w: n + 2 for n, w in enumerate(words)} | {PAD: gru.PADDING}
 
 
 class Windows:
-    """Overlapping windows over the words of several texts, as numbers of words and of their beginnings."""
+    """Overlapping windows over the words of several texts, with the spelling of each distinct word."""
 
-    def __init__(self, texts: Iterable[list[bytes]], vocabulary: Vocabulary) -> None:
-        ids, chars, starts, owners, size = [], [], [], [], 0
+    def __init__(self, texts: Iterable[list[bytes]], known: dict[bytes, int]) -> None:
+        words_at, starts, owners, size = [], [], [], 0
+        distinct: dict[bytes, int] = {}
         for n, words in enumerate(texts):
             at = window_starts(len(words))
             starts.append(at + size)
             owners.append(np.full(len(at), n))
             words = words + [PAD] * WINDOW  # no window runs into the next text
             size += len(words)
-            ids.append(np.array([vocabulary.words.get(w, gru.UNKNOWN) for w in words], np.int32))
-            chars.append(np.array([vocabulary.openings.get(w[:OPENING], 0) for w in words], np.int32))
-        self.ids, self.chars = np.concatenate(ids), np.concatenate(chars)
+            words_at.append(np.array([distinct.setdefault(w, len(distinct)) for w in words], np.int32))
+        self.words = np.concatenate(words_at)
+        self.ids = np.array([known.get(w, gru.UNKNOWN) for w in distinct], np.int32)
+        self.spellings = gru.Spellings(list(distinct))
         self.starts, self.owners = np.concatenate(starts), np.concatenate(owners)
 
-    def at(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = np.arange(WINDOW)[:, None] + self.starts[chosen]
-        return self.ids[places], self.chars[places]
+    def at(self, chosen: np.ndarray) -> tuple[np.ndarray, tuple]:
+        words = self.words[np.arange(WINDOW)[:, None] + self.starts[chosen]]
+        return self.ids[words], self.spellings.of(words)
 
     def logits(self, weights: dict) -> np.ndarray:
         parts = np.split(np.arange(len(self.starts)), range(2048, len(self.starts), 2048))
@@ -81,8 +78,8 @@ class Windows:
 class ToxicityModel:
     """Network weights with the vocabulary they belong to."""
 
-    def __init__(self, vocabulary: Vocabulary, weights: dict[str, np.ndarray]) -> None:
-        self.vocabulary, self.weights = vocabulary, weights
+    def __init__(self, known: dict[bytes, int], weights: dict[str, np.ndarray]) -> None:
+        self.known, self.weights = known, weights
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """Highest window score of each text, from 0 to 1; a text without words is one unknown word."""
@@ -92,7 +89,7 @@ class ToxicityModel:
             waiting.append(plain_words(text) or [NO_WORD])
             size += len(waiting[-1])
             if size > 50_000 or n == len(texts) - 1:
-                windows = Windows(waiting, self.vocabulary)
+                windows = Windows(waiting, self.known)
                 np.maximum.at(best, windows.owners + first, windows.logits(self.weights))
                 first, waiting, size = n + 1, [], 0
         return 1 / (1 + np.exp(-best.clip(-30, 30)))
@@ -101,32 +98,27 @@ class ToxicityModel:
 def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, steps: int = 150, seed: int = 0) -> ToxicityModel:
     """Fit the network to texts labelled 1 (toxic) or 0."""
     rng = np.random.default_rng(seed)
-    words, openings = (Counter(), Counter()), Counter()
+    words = (Counter(), Counter())
     for text, label in zip(texts, labels.tolist(), strict=True):
-        own = set(plain_words(text))
-        words[label].update(own)
-        openings.update({w[:OPENING] for w in own})
-
-    def common(counts: Counter) -> list[bytes]:
-        least = max(4, MIN_SHARE * len(texts))
-        return sorted((w for w in counts if counts[w] >= least), key=lambda w: (-counts[w], w))[:VOCABULARY]
-
-    known = common(words[0] + words[1])
-    vocabulary = Vocabulary(known, common(openings))
-    weights = gru.new_weights(len(known) + 2, len(vocabulary.openings) + 1, seed)
+        words[label].update(set(plain_words(text)))
+    counts, least = words[0] + words[1], max(4, MIN_SHARE * len(texts))
+    common = sorted((w for w in counts if counts[w] >= least), key=lambda w: (-counts[w], w))[:VOCABULARY]
+    known = vocabulary(common)
+    weights = gru.new_weights(len(common) + 2, seed)
     if not labels.any() or labels.all():  # with one class there is nothing to tell apart
         weights["out"][:] = 0
         weights["bias"][:] = 4 if labels.any() else -4
-        return ToxicityModel(vocabulary, weights)
+        return ToxicityModel(known, weights)
 
-    windows = Windows((plain_words(t) or [NO_WORD] for t in texts), vocabulary)
+    windows = Windows((plain_words(t) or [NO_WORD] for t in texts), known)
     first = np.searchsorted(windows.owners, np.arange(len(texts)))
     clean = np.flatnonzero(labels[windows.owners] == 0)
     # The first choice of windows goes by how much more often a word occurs in toxic documents.
-    odds = np.zeros(len(known) + 2)
+    odds = np.zeros(len(common) + 2)
     share = [labels.size - labels.sum() + 2, labels.sum() + 2]
-    odds[2:] = [np.log((words[1][w] + 1) / share[1]) - np.log((words[0][w] + 1) / share[0]) for w in known]
-    worth = odds[windows.at(np.arange(len(windows.starts)))[0]].max(axis=0)
+    odds[2:] = [np.log((words[1][w] + 1) / share[1]) - np.log((words[0][w] + 1) / share[0]) for w in common]
+    places = np.arange(WINDOW)[:, None] + windows.starts
+    worth = odds[windows.ids][windows.words[places]].max(axis=0)
     adam = gru.Adam(weights, 0.01)
     for turn in range(rounds):
         if turn:
@@ -136,13 +128,17 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, steps: int =
         for _ in range(steps):
             part = rng.choice(chosen, 256)
             adam.step(gru.gradients(weights, *windows.at(part), labels[windows.owners[part]]))
-    return ToxicityModel(vocabulary, weights)
+    return ToxicityModel(known, weights)
 
 
 def train_on_labels(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS
 ) -> ToxicityModel:
-    """Train on at most ``rows`` labelled documents that are not held out, chosen by a hash of their id."""
+    """Train on at most ``rows`` labelled documents that are not held out, chosen by a hash of their id.
+
+    Documents of more than ``SAMPLE_CHARS`` characters are not trained on, so
+    that the sample has a fixed bound; they are scored whole like all others.
+    """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.filter((F.length("text") <= SAMPLE_CHARS) & ~held_out())
     known = labels.filter(F.col("toxic").isNotNull() & ~held_out()).select("doc_id", "toxic").distinct()
