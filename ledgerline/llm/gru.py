@@ -1,8 +1,8 @@
 """A small bidirectional gated recurrent classifier of word windows, in numpy.
 
-Each word enters as a learned word vector beside the mean of learned vectors of
-all its character grams, which related and unknown words share.  Two gated
-recurrent layers read the window in either direction, attention weighs the
+Each word enters as a learned word vector beside one made of the learned vectors
+of all its runs of five characters, which related and unknown words share.  Two
+gated recurrent layers read the window in either direction, attention weighs the
 states of all words, and a logistic unit scores the weighted sum.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 WORD_DIM, CHAR_DIM, HIDDEN = 8, 8, 8
-#: Vectors for character grams, which are dealt to them by a hash.
+#: Bytes in a run, and vectors for runs, which are dealt to them by a hash.
 GRAM, GRAMS = 5, 1 << 15
 UNKNOWN, PADDING = 0, 1
 
@@ -21,7 +21,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 class Spellings:
-    """Hashed character grams of words: those of word ``n`` are the ``sizes[n]`` numbers from ``starts[n]`` on."""
+    """Hashed runs of characters of words: those of word ``n`` are the ``sizes[n]`` numbers from ``starts[n]`` on."""
 
     def __init__(self, words: list[bytes]) -> None:
         self.sizes = np.array([len(w) for w in words])
@@ -34,7 +34,7 @@ class Spellings:
         self.grams = (codes * 2654435761 >> 16) % GRAMS
 
     def of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Places of words among the distinct ones, the grams of those, and how many each has."""
+        """Places of words among the distinct ones, the runs of those, and how many each has."""
         distinct, places = np.unique(words, return_inverse=True)
         sizes = self.sizes[distinct]
         first = np.cumsum(sizes) - sizes
@@ -86,7 +86,7 @@ def _unread(d_states: np.ndarray, recur: np.ndarray, kept: list) -> tuple[np.nda
 def window_logits(weights: dict, ids: np.ndarray, spelled: tuple, keep: dict | None = None) -> np.ndarray:
     """Logit per window; ids of words are (steps, windows), and ``spelled`` comes from :meth:`Spellings.of`."""
     places, grams, sizes = spelled
-    letters = np.add.reduceat(weights["char"][grams], np.cumsum(sizes) - sizes) / sizes[:, None].astype("f4")
+    letters = np.add.reduceat(weights["char"][grams], np.cumsum(sizes) - sizes) / np.sqrt(sizes, dtype="f4")[:, None]
     x = np.concatenate((weights["word"][ids], letters[places]), axis=2)
     kept: dict[str, list | None] = {way: None if keep is None else [] for way in "fb"}
     forward = _read(x @ weights["xf"] + weights["cf"], weights["hf"], kept["f"])
@@ -127,7 +127,7 @@ def gradients(weights: dict, ids: np.ndarray, spelled: tuple, labels: np.ndarray
         d_x[part] += d_in @ weights[f"x{way}"].T
     places, grams, sizes = spelled
     out["word"] = _gathered(ids, d_x[..., :WORD_DIM], len(weights["word"]))
-    letters = _gathered(places, d_x[..., WORD_DIM:], len(sizes)) / sizes[:, None].astype("f4")
+    letters = _gathered(places, d_x[..., WORD_DIM:], len(sizes)) / np.sqrt(sizes, dtype="f4")[:, None]
     out["char"] = _gathered(grams, np.repeat(letters, sizes, axis=0), GRAMS)
     return out
 

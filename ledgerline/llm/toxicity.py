@@ -30,6 +30,8 @@ SAMPLE_ROWS, SAMPLE_CHARS = 6000, 20_000
 #: Words in less than this share of the sampled documents, or in fewer than four, have no vector of their own.
 MIN_SHARE, VOCABULARY = 1 / 400, 20_000
 THRESHOLD = 0.7
+#: Words known by their spelling alone in a training step, so that it counts as much as the word itself.
+HIDDEN_SHARE = 0.5
 #: Stand-ins for the place after a text's end and for the word of a text without words.
 PAD, NO_WORD = b" ", b"-"
 
@@ -127,7 +129,9 @@ def train(texts: list[bytes], labels: np.ndarray, rounds: int = 4, steps: int =
         chosen = np.concatenate((ranked[first], rng.choice(clean, min(len(clean), 2 * len(texts)), replace=False)))
         for _ in range(steps):
             part = rng.choice(chosen, 256)
-            adam.step(gru.gradients(weights, *windows.at(part), labels[windows.owners[part]]))
+            ids, spelled = windows.at(part)
+            hidden = (rng.random(ids.shape) < HIDDEN_SHARE) & (ids != gru.PADDING)
+            adam.step(gru.gradients(weights, np.where(hidden, gru.UNKNOWN, ids), spelled, labels[windows.owners[part]]))
     return ToxicityModel(known, weights)
 
 
