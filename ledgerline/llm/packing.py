@@ -18,7 +18,7 @@ import os
 import re
 import zlib
 from array import array
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,8 +31,8 @@ from tokenizers import Tokenizer
 from ledgerline.llm.staging import free_name, stage
 
 END_OF_DOCUMENT = b"\0\0\0\0"
-#: Words remembered by a tokenizing process, about 20 MB; then it starts anew.
-CACHED_WORDS = 100_000
+#: Words remembered by a tokenizing process, about 60 MB; later new words are encoded each time.
+CACHED_WORDS = 300_000
 
 #: A word of unaccented or Latin-1 letters, perhaps with closing signs, which never share a token with a letter.
 PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -68,9 +68,8 @@ class WordIds(dict):
             ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
         else:
             ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -132,24 +131,30 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def _better_exchange(small: list[int], big: list[int], room: int, lengths: np.ndarray) -> tuple[list[int], list[int]]:
-    """Pieces to take out of ``small`` and of ``big`` so that ``big`` gains most within ``room``.
+class Choices:
+    """What can be taken out of a bin: one or two pieces, in order of their length."""
+
+    def __init__(self, rows: list[int], lengths: list[int]) -> None:
+        self.one = sorted((lengths[i], i) for i in rows)
+        self.two = sorted((x + y, a, b) for n, (x, a) in enumerate(self.one) for y, b in self.one[:n])
+        self.one_sizes, self.two_sizes = [x[0] for x in self.one], [x[0] for x in self.two]
+
+
+def _better_exchange(small: Choices, big: Choices, room: int) -> tuple[int, tuple, tuple]:
+    """How much ``big`` can gain within ``room``, and the pieces to take out of ``small`` and of ``big`` for it.
 
     Tries a move, one for one, and two for one in either direction.
     """
-    single = lambda rows: [(int(lengths[i]), [i]) for i in rows]
-    double = lambda rows: [(int(lengths[a] + lengths[b]), [a, b]) for n, a in enumerate(rows) for b in rows[n + 1 :]]
-    best, found = 0, ([], [])
-    for new, old in ((single, lambda rows: [(0, []), *single(rows)]), (single, double), (double, lambda rows: [(0, []), *single(rows)])):
-        into = sorted(new(small))
-        sizes = [x[0] for x in into]
-        for taken, out in old(big):
-            at = bisect_left(sizes, taken + room + 1) - 1
-            if at >= 0 and sizes[at] - taken > best:
-                best, found = sizes[at] - taken, (into[at][1], out)
+    best, found = 0, ((), ())
+    into = ((small.one_sizes, small.one), (small.two_sizes, small.two))
+    for sizes, new, old in ((*into[0], [(0,), *big.one]), (*into[0], big.two), (*into[1], [(0,), *big.one])):
+        for out in old:
+            at = bisect_right(sizes, out[0] + room) - 1
+            if at >= 0 and sizes[at] - out[0] > best:
+                best, found = sizes[at] - out[0], (new[at][1:], out[1:])
         if best == room:
             break
-    return found
+    return best, *found
 
 
 def local_search(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
@@ -161,6 +166,8 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[
     """
     fill = [int(lengths[b].sum()) for b in bins]
     used, least = len(bins), -(-sum(fill) // size)
+    sizes = lengths.tolist()
+    choices = [Choices(b, sizes) for b in bins]
     improved = True
     while improved and used > least:
         improved = False
@@ -173,13 +180,13 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[
                     room = size - fill[big]
                     if big == small or not room or fill[big] < fill[small] or not bins[big]:
                         continue
-                    new, old = _better_exchange(bins[small], bins[big], room, lengths)
-                    if new:
-                        gain = int(lengths[new].sum() - lengths[old].sum())
-                        bins[small] = [i for i in bins[small] if i not in new] + old
-                        bins[big] = [i for i in bins[big] if i not in old] + new
+                    gain, new, old = _better_exchange(choices[small], choices[big], room)
+                    if gain:
+                        bins[small] = [i for i in bins[small] if i not in new] + list(old)
+                        bins[big] = [i for i in bins[big] if i not in old] + list(new)
                         fill[small] -= gain
                         fill[big] += gain
+                        choices[small], choices[big] = Choices(bins[small], sizes), Choices(bins[big], sizes)
                         again = improved = True
                     if not bins[small]:
                         used -= 1
