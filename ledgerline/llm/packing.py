@@ -31,8 +31,8 @@ from tokenizers import Tokenizer
 from ledgerline.llm.staging import free_name, stage
 
 END_OF_DOCUMENT = b"\0\0\0\0"
-#: Words remembered by a tokenizing process, about 60 MB; later new words are encoded each time.
-CACHED_WORDS = 300_000
+#: Words remembered by a tokenizing process, about 100 MB; later new words are encoded each time.
+CACHED_WORDS = 500_000
 
 #: A word of unaccented or Latin-1 letters, perhaps with closing signs, which never share a token with a letter.
 PLAIN_WORD = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -197,9 +197,9 @@ def local_search(bins: list[list[int]], lengths: np.ndarray, size: int) -> list[
 def pack_pieces(pieces: DataFrame, size: int = 2048, group_pieces: int = 8192) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a table of pieces with a ``length`` from 1 to ``size``.
 
-    All other columns pass through; a column that
-    already has one of the two names keeps it, and the new one gets an underscore.  Sequences hold at most ``size`` tokens
-    with no gap between pieces.  ``group_pieces`` is how many pieces one task
+    All other columns pass through; a column that already has one of the two
+    names keeps it, and the new one gets an underscore.  Sequences hold at most
+    ``size`` tokens with no gap between pieces.  ``group_pieces`` is how many pieces one task
     packs together.
     """
     groups = max(1, -(-pieces.count() // group_pieces))
