@@ -1,21 +1,29 @@
-"""Drop lines that repeat across the corpus, exactly or with a few edits.
-
-Two lines are linked when at most ``max_edits`` characters have to be inserted,
-deleted or replaced to turn one into the other.  A line split into
-``max_edits + 1`` segments then has a segment that the other contains
-unchanged, at nearly the same place.  So every line is indexed by its segments
-and probes, for each length an equal or shorter partner can have, the few
-substrings that may match.  Candidates from that join are verified with a
-bit-parallel edit distance over the band of allowed shifts.
-
-Only hashes are shuffled.  Texts are read again for candidates alone, found by
-a bitmap of fixed size.  Repeated lines are one hash, so a line that every
-document has costs no more than any other.
+"""Drop lines that repeat across the corpus, exactly or with one small change.
+
+Two lines are linked when one edit turns one into the other.  The edit grows
+with the line: it is a whole word in lines of ``word_lines`` words or more, and
+a character in shorter ones, as a changed word may be all that such a line says.
+
+A line split into two segments, one more than the edits allowed, has one that
+the other line contains unchanged.  The changed one is split again, so that all
+but a quarter agrees.  Every line is indexed by what surrounds each of its
+quarters, and probes the places that quarters have in a line one shorter.  No
+pairs are made of lines that share such surroundings.  They are indexed again
+by what surrounds every single word or character of the quarter: lines that
+agree there are all linked with one another.  Each is compared with the first
+of them by a bit-parallel edit distance over the band of allowed shifts.  Work
+so grows with the length of such lines, not with the square of their number.
+
+Only hashes are shuffled, and the texts of lines that share surroundings,
+found by a bitmap of fixed size.  Repeated lines are one hash, so a line that
+every document has costs no more than any other.
 
 Of linked lines, directly or over others, the first by document id and line
 number stays and names their class.  Blank lines are never dropped; lines shorter than ``min_chars``
-count as repeated only when equal.  White space around a line is ignored.
-Rows that share an id count as one document, a NULL text as empty.
+count as repeated only when equal.  White space around a line is ignored, and
+any within it counts as one space.  A space more inside a word of a long line
+changes two words and links nothing.  Rows that share an id count as one
+document, a NULL text as empty.
 """
 
 from __future__ import annotations
@@ -32,32 +40,73 @@ from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage
 from ledgerline.operators.components import connected_components
 
-
-def segments(length: int, parts: int) -> list[tuple[int, int]]:
-    """Start and size of ``parts`` nearly equal segments of a line."""
-    edges = [length * n // parts for n in range(parts + 1)]
-    return [(a, b - a) for a, b in zip(edges, edges[1:], strict=False)]
-
-
-def line_keys(line: str, max_edits: int) -> tuple[list[int], list[int], list[int]]:
-    """Hashes under which a line is indexed, and those with which it looks for lines as long and shorter ones."""
-    data, n, parts = line.encode("utf-32-le", "surrogatepass"), len(line), max_edits + 1
-    own, as_long, shorter = [], [], []
-    for length in range(max(parts, n - max_edits), n + 1):
-        longer = n - length
-        probes = shorter if longer else as_long
-        for i, (start, size) in enumerate(segments(length, parts)):
-            # i edits at most lie before the segment and max_edits - i after it.
-            low = max(0, start - i, start + longer - (max_edits - i))
-            high = min(n - size, start + i, start + longer + (max_edits - i))
-            for at in range(low, high + 1):
-                probes.append(xxhash.xxh64_intdigest(data[4 * at : 4 * (at + size)], length * parts + i))
-            if not longer:
-                own.append(xxhash.xxh64_intdigest(data[4 * start : 4 * (start + size)], length * parts + i))
-    return own, as_long, shorter
-
-
-def within_edits(a: str, b: str, most: int) -> bool:
+#: Quarters: two segments, of which the changed one is split in two again.
+PARTS = 4
+#: What a line leaves out of its surroundings: nothing, a unit that the next one repeats, or another unit.
+GAP, REPEATED_UNIT, UNIT = 0, 1, 2
+
+
+def line_units(line: str, word_lines: int) -> list[str] | str:
+    """What one edit changes: the words of a long line, the characters of a short one."""
+    words = line.split(" ")
+    return words if len(words) >= word_lines else line
+
+
+class Surroundings:
+    """Hashes of what stands before one place of a line and after another."""
+
+    def __init__(self, units: list[str] | str):
+        if isinstance(units, str):
+            self.width, self.data = 4, units.encode("utf-32-le", "surrogatepass")
+        else:
+            self.width = 8
+            self.data = b"".join(xxhash.xxh64_digest(word.encode("utf-8", "surrogatepass")) for word in units)
+        self.back = self.data[::-1]
+        self.units = units
+
+    def around(self, before: int, after: int) -> int:
+        """Hash of the units up to ``before`` and those from ``after`` on."""
+        start, end = self.data[: self.width * before], self.back[: len(self.data) - self.width * after]
+        return self._join(xxhash.xxh64_intdigest(start, self.width), xxhash.xxh64_intdigest(end))
+
+    def quarters(self) -> list[tuple[int, int, int, int]]:
+        """``(hash, left out, first, stop)`` of each quarter, with no unit left out there and with one."""
+        n, found = len(self.units), []
+        for out in (0, 1):
+            edges = [(n - out) * i // PARTS for i in range(PARTS + 1)]
+            # The end of the line is a place too, of its last quarter.
+            stops = [*edges[1:-1], edges[-1] + 1]
+            found += [(self.around(edges[i], edges[i + 1] + out), out, edges[i], stops[i]) for i in range(PARTS)]
+        return found
+
+    def places(self, out: int, first: int, stop: int) -> list[tuple[int, int]]:
+        """``(hash, role)`` of every place of a quarter, with ``out`` units left out there."""
+        n = len(self.units)
+        before = self._running(self.data, self.width, first, stop - 1)
+        after = self._running(self.back, 0, n - out - stop + 1, n - out - first)[::-1]
+        roles = [
+            GAP if not out else REPEATED_UNIT if self.units[p : p + 1] == self.units[p + 1 : p + 2] else UNIT
+            for p in range(first, stop)
+        ]
+        return [(self._join(a, b), role) for a, b, role in zip(before, after, roles, strict=True)]
+
+    def _running(self, data: bytes, seed: int, first: int, last: int) -> list[int]:
+        """Hashes of the first ``first`` to ``last`` units of ``data``."""
+        if last < first:
+            return []
+        state = xxhash.xxh64(data[: self.width * first], seed)
+        found = [state.intdigest()]
+        for at in range(first, last):
+            state.update(data[self.width * at : self.width * (at + 1)])
+            found.append(state.intdigest())
+        return found
+
+    @staticmethod
+    def _join(before: int, after: int) -> int:
+        return (before * 0x9E3779B97F4A7C15 + after) % (1 << 64)
+
+
+def within_edits(a: list[str] | str, b: list[str] | str, most: int) -> bool:
     """Whether the edit distance is at most ``most``.
 
     Each column of the distance table is kept as the steps between its rows,
@@ -85,77 +134,104 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return distance <= most
 
 
-def _link_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``(hash, link)`` rows: lines within ``max_edits`` of each other share a ``link``."""
-    lines = docs.select(F.explode(_lines("text")).alias("line")).filter(F.length("line") >= min_chars)
+def _lines(text_col: str):
+    text = F.regexp_replace(F.coalesce(text_col, F.lit("")), "[\t\r\x0b\x0c ]{2,}|[\t\r\x0b\x0c]", " ")
+    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines, hashes = batch["line"].to_pylist(), batch["hash"].to_numpy()
-            for at in range(0, len(lines), 1000):
-                found = [line_keys(line, max_edits) for line in lines[at : at + 1000]]
-                for role in range(3):
-                    counts = [len(f[role]) for f in found]
-                    key = np.fromiter((k for f in found for k in f[role]), np.uint64, sum(counts))
-                    own = np.repeat(hashes[at : at + 1000], counts)
-                    roles = pa.array(np.full(len(key), role, np.int8))
-                    yield pa.RecordBatch.from_arrays([pa.array(key.view("i8")), pa.array(own), roles], names)
-
-    names = ["key", "hash", "role"]
+
+def _link_lines(docs: DataFrame, word_lines: int, min_chars: int) -> DataFrame:
+    """``(hash, link, role)`` rows: all lines with the same ``link`` are one edit apart."""
+    lines = docs.select(F.explode(_lines("text")).alias("line")).filter(F.length("line") >= min_chars)
     hashed = lines.select("line", F.xxhash64("line").alias("hash"))
-    all_keys = stage(hashed.dropDuplicates(["hash"]).mapInArrow(keys, "key long, hash long, role tinyint"), "line-keys")
-    index = all_keys.filter("role = 0").select("key", F.col("hash").alias("other"))
-    # Lines of one length find each other both ways; one way is enough.
-    pairs = all_keys.filter("role > 0").join(index, "key").filter("role = 2 OR hash < other")
-    candidates = stage(pairs.select("hash", "other").distinct(), "line-candidates")
 
-    wanted = candidates.select(F.explode(F.array("hash", "other")).alias("hash"))
-    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(wanted, "hash"))
+    def quarters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [Surroundings(line_units(line, word_lines)).quarters() for line in batch["line"].to_pylist()]
+            keys = np.array([key for line in found for key, *_ in line], np.uint64).view("i8")
+            out = np.array([out for line in found for _, out, *_ in line], np.int8)
+            hashes = np.repeat(batch["hash"].to_numpy(), 2 * PARTS)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes), pa.array(out)], ["key", "hash", "out"])
+
+    shared = (
+        hashed.mapInArrow(quarters, "key long, hash long, out tinyint")
+        .groupBy("key")
+        .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("out").alias("out"))
+        .filter("low < high AND out = 1")
+    )
+    bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(shared, "key"))
 
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(in_bitmap(bitmap.value, batch["hash"].to_numpy().view("u8"))))
+            found = [Surroundings(line_units(line, word_lines)).quarters() for line in batch["line"].to_pylist()]
+            keys = np.array([key for line in found for key, *_ in line], np.uint64)
+            yield batch.filter(pa.array(in_bitmap(bitmap.value, keys).reshape(-1, 2 * PARTS).any(axis=1)))
+
+    texts = stage(hashed.mapInArrow(crowded, "line string, hash long").dropDuplicates(["hash"]), "candidate-lines")
 
-    texts = stage(hashed.mapInArrow(needed, "line string, hash long").dropDuplicates(["hash"]), "candidate-lines")
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for line, own in zip(batch["line"].to_pylist(), batch["hash"].to_pylist(), strict=True):
+                around = Surroundings(line_units(line, word_lines))
+                quarters = around.quarters()
+                hits = in_bitmap(bitmap.value, np.array([q[0] for q in quarters], np.uint64))
+                found = [place for q, hit in zip(quarters, hits, strict=True) if hit for place in around.places(*q[1:])]
+                links = np.array([link for link, _ in found], np.uint64).view("i8")
+                roles = np.array([role for _, role in found], np.int8)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), own)), pa.array(links), pa.array(roles)], ["hash", "link", "role"]
+                )
+
+    around = stage(texts.mapInArrow(places, "hash long, link long, role tinyint"), "line-places")
+    groups = around.groupBy("link").agg(F.min("hash").alias("other"), F.max("hash").alias("high"), F.max("role").alias("top"))
+    members = stage(around.join(groups.filter("other < high AND top > 0").select("link", "other"), "link"), "line-groups")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch["line"].to_pylist(), batch["other_line"].to_pylist(), strict=True)
-            yield batch.select(["hash", "other"]).filter(pa.array([within_edits(a, b, max_edits) for a, b in both], pa.bool_()))
+            near = [within_edits(line_units(a, word_lines), line_units(b, word_lines), 1) for a, b in both]
+            yield batch.select(["hash", "link", "role"]).filter(pa.array(near, pa.bool_()))
 
     others = texts.select(F.col("hash").alias("other"), F.col("line").alias("other_line"))
-    linked = candidates.join(texts, "hash").join(others, "other").select("hash", "other", "line", "other_line")
-    links = linked.mapInArrow(verify, "hash long, other long")
-    numbered = stage(links.withColumn("link", F.monotonically_increasing_id()), "line-links")
-    return numbered.select(F.explode(F.array("hash", "other")).alias("hash"), "link")
-
-
-def _lines(text_col: str):
-    return F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\x0b\x0c")))
+    compared = members.join(texts, "hash").join(others, "other").select("hash", "link", "role", "line", "other_line")
+    return stage(compared.mapInArrow(verify, "hash long, link long, role tinyint"), "line-links")
 
 
 def _link_counts(distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """``(hash, near)``: how many lines of the corpus are linked to each line without being equal to it."""
+    """``(hash, near)``: how many lines of the corpus are linked to each line without being equal to it.
+
+    Two lines of one length agree around one place only.  A line and one with
+    a unit more agree around every place of a run of equal units, and count at
+    the run's last.
+    """
     ends = links.join(distinct.select("hash", "copies"), "hash")
-    both = ends.groupBy("link").agg(F.sum("copies").alias("both"))
-    return ends.join(both, "link").groupBy("hash").agg(F.sum(F.col("both") - F.col("copies")).alias("near"))
+    sums = ends.groupBy("link").agg(
+        F.sum(F.when(F.col("role") != GAP, F.col("copies")).otherwise(0)).alias("edited"),
+        F.sum(F.when(F.col("role") == UNIT, F.col("copies")).otherwise(0)).alias("longer"),
+        F.sum(F.when(F.col("role") == GAP, F.col("copies")).otherwise(0)).alias("shorter"),
+    )
+    near = (
+        F.when(F.col("role") == GAP, F.col("longer"))
+        .when(F.col("role") == UNIT, F.col("edited") - F.col("copies") + F.col("shorter"))
+        .otherwise(F.col("edited") - F.col("copies"))
+    )
+    return ends.join(sums, "link").groupBy("hash").agg(F.sum(near).alias("near"))
 
 
 def repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 1, min_chars: int = 20
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", word_lines: int = 20, min_chars: int = 20
 ) -> DataFrame:
     """``(doc_id, n_lines, n_dropped, dropped_lines, classes)`` per document; line numbers count from 0.
 
     ``classes`` has an entry for every line that others repeat or that repeats
     others: its ``line_no``, the place of the line that stays as ``keeper``, and
-    as ``links`` the number of lines equal to it or within ``max_edits`` of it.
+    as ``links`` the number of lines equal to it or one edit away from it.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     places = docs.select("doc_id", F.posexplode(_lines("text")).alias("line_no", "line"))
     places = places.select("doc_id", "line_no", F.when(F.col("line") != "", F.xxhash64("line")).alias("hash"))
     first = F.min(F.struct("doc_id", "line_no")).alias("first")
     distinct = stage(places.filter("hash IS NOT NULL").groupBy("hash").agg(first, F.count("*").alias("copies")), "distinct-lines")
-    near = _link_lines(docs, max_edits, min_chars)
+    near = _link_lines(docs, word_lines, min_chars)
     labels = connected_components(distinct.select("hash"), near, "hash", "link")
     labelled = stage(distinct.join(labels, "hash"), "line-classes")
     keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))

@@ -120,7 +120,7 @@ def edits(a, b):
     return row[-1]
 
 
-def test_edit_check_and_line_keys_miss_nothing():
+def test_edit_check_matches_the_full_table():
     rng = random.Random(3)
     for _ in range(4000):
         a = "".join(rng.choices("abc", k=rng.randint(4, 14)))
@@ -129,12 +129,30 @@ def test_edit_check_and_line_keys_miss_nothing():
             at = rng.randrange(len(b) + 1)
             b[at : at + 1] = rng.choice(["", "a", "bc"])
         b, most = "".join(b), rng.randint(1, 3)
-        near = edits(a, b) <= most
-        assert line_dedup.within_edits(a, b, most) == near
-        if near and min(len(a), len(b)) > most:
-            short, long = sorted((a, b), key=len)
-            own, (_, as_long, shorter) = line_dedup.line_keys(short, most)[0], line_dedup.line_keys(long, most)
-            assert set(own) & {*as_long, *shorter}
+        assert line_dedup.within_edits(a, b, most) == line_dedup.within_edits(list(a), list(b), most) == (edits(a, b) <= most)
+
+
+def test_line_classes_match_all_pairs(spark):
+    """Lines of few letters and words, so that many are near each other, some around several places."""
+    rng = random.Random(11)
+    lines = ["".join(rng.choices("ab", k=rng.randint(1, 7))) for _ in range(60)]
+    lines += [" ".join(rng.choices(["no", "yes"], k=rng.randint(8, 11))) for _ in range(150)]
+    units = [line.split() if len(line.split()) >= 8 else line for line in lines]
+    near = [[type(a) is type(b) and edits(a, b) <= 1 for b in units] for a in units]
+    first = list(range(len(lines)))
+    for _ in lines:
+        first = [min(first[m] for m in range(len(lines)) if near[n][m]) for n in range(len(lines))]
+    got = line_dedup.repeated_lines(rows(spark, lines, 0), word_lines=8, min_chars=1).collect()
+    found = {r.doc_id: (c.keeper.doc_id, c.links) for r in got for c in r.classes}
+    assert found == {n: (first[n], sum(near[n]) - 1) for n in range(len(lines)) if sum(near[n]) > 1}
+    assert {r.doc_id for r in got if r.n_dropped} == {n for n in range(len(lines)) if first[n] != n}
+
+
+def test_a_long_line_with_one_word_changed(spark):
+    words = [f"word{n}" for n in range(30)]
+    texts = [" ".join(words), " ".join([*words[:9], "another", *words[10:]]), "  ".join(words[1:]), " ".join(words[:15])]
+    got = {r.doc_id: r.n_dropped for r in line_dedup.repeated_lines(rows(spark, texts)).collect()}
+    assert got == {1: 0, 2: 1, 3: 1, 4: 0}
 
 
 def test_repeated_lines(spark):
