@@ -5,25 +5,24 @@ with the line: it is a whole word in lines of ``word_lines`` words or more, and
 a character in shorter ones, as a changed word may be all that such a line says.
 
 A line split into two segments, one more than the edits allowed, has one that
-the other line contains unchanged.  The changed one is split again, so that all
-but a quarter agrees.  Every line is indexed by what surrounds each of its
-quarters, and probes the places that quarters have in a line one shorter.  No
-pairs are made of lines that share such surroundings.  They are indexed again
-by what surrounds every single word or character of the quarter: lines that
-agree there are all linked with one another.  Each is compared with the first
-of them by a bit-parallel edit distance over the band of allowed shifts.  Work
-so grows with the length of such lines, not with the square of their number.
-
-Only hashes are shuffled, and the texts of lines that share surroundings,
+the other line contains unchanged.  So every line is indexed by its halves, and
+probes the places that halves have in a line one shorter.  No pairs are made of
+lines that share a half.  They are indexed again by what surrounds every single
+word or character of the other half: lines that agree there are all linked with
+one another.  Each is compared with the first of them by a bit-parallel edit
+distance over the band of allowed shifts.  Work so grows with the length of such
+lines, not with the square of their number.
+
+Only hashes are shuffled, and the texts of lines that share a half,
 found by a bitmap of fixed size.  Repeated lines are one hash, so a line that
 every document has costs no more than any other.
 
 Of linked lines, directly or over others, the first by document id and line
 number stays and names their class.  Blank lines are never dropped; lines shorter than ``min_chars``
-count as repeated only when equal.  White space around a line is ignored, and
-any within it counts as one space.  A space more inside a word of a long line
-changes two words and links nothing.  Rows that share an id count as one
-document, a NULL text as empty.
+count as repeated only when equal.  White space around a line is ignored.
+Words end at single spaces, so a second space is a word more, and a space inside
+a word changes two words.  Rows that share an id count as one document, a NULL
+text as empty.
 """
 
 from __future__ import annotations
@@ -40,8 +39,6 @@ from ledgerline.llm.bitmap import hash_bitmap, in_bitmap
 from ledgerline.llm.staging import stage
 from ledgerline.operators.components import connected_components
 
-#: Quarters: two segments, of which the changed one is split in two again.
-PARTS = 4
 #: What a line leaves out of its surroundings: nothing, a unit that the next one repeats, or another unit.
 GAP, REPEATED_UNIT, UNIT = 0, 1, 2
 
@@ -52,58 +49,43 @@ def line_units(line: str, word_lines: int) -> list[str] | str:
     return words if len(words) >= word_lines else line
 
 
-class Surroundings:
-    """Hashes of what stands before one place of a line and after another."""
-
-    def __init__(self, units: list[str] | str):
-        if isinstance(units, str):
-            self.width, self.data = 4, units.encode("utf-32-le", "surrogatepass")
-        else:
-            self.width = 8
-            self.data = b"".join(xxhash.xxh64_digest(word.encode("utf-8", "surrogatepass")) for word in units)
-        self.back = self.data[::-1]
-        self.units = units
-
-    def around(self, before: int, after: int) -> int:
-        """Hash of the units up to ``before`` and those from ``after`` on."""
-        start, end = self.data[: self.width * before], self.back[: len(self.data) - self.width * after]
-        return self._join(xxhash.xxh64_intdigest(start, self.width), xxhash.xxh64_intdigest(end))
-
-    def quarters(self) -> list[tuple[int, int, int, int]]:
-        """``(hash, left out, first, stop)`` of each quarter, with no unit left out there and with one."""
-        n, found = len(self.units), []
-        for out in (0, 1):
-            edges = [(n - out) * i // PARTS for i in range(PARTS + 1)]
-            # The end of the line is a place too, of its last quarter.
-            stops = [*edges[1:-1], edges[-1] + 1]
-            found += [(self.around(edges[i], edges[i + 1] + out), out, edges[i], stops[i]) for i in range(PARTS)]
-        return found
-
-    def places(self, out: int, first: int, stop: int) -> list[tuple[int, int]]:
-        """``(hash, role)`` of every place of a quarter, with ``out`` units left out there."""
-        n = len(self.units)
-        before = self._running(self.data, self.width, first, stop - 1)
-        after = self._running(self.back, 0, n - out - stop + 1, n - out - first)[::-1]
-        roles = [
-            GAP if not out else REPEATED_UNIT if self.units[p : p + 1] == self.units[p + 1 : p + 2] else UNIT
-            for p in range(first, stop)
-        ]
-        return [(self._join(a, b), role) for a, b, role in zip(before, after, roles, strict=True)]
-
-    def _running(self, data: bytes, seed: int, first: int, last: int) -> list[int]:
-        """Hashes of the first ``first`` to ``last`` units of ``data``."""
-        if last < first:
-            return []
-        state = xxhash.xxh64(data[: self.width * first], seed)
-        found = [state.intdigest()]
-        for at in range(first, last):
-            state.update(data[self.width * at : self.width * (at + 1)])
-            found.append(state.intdigest())
-        return found
-
-    @staticmethod
-    def _join(before: int, after: int) -> int:
-        return (before * 0x9E3779B97F4A7C15 + after) % (1 << 64)
+def half_keys(units: list[str] | str) -> list[int]:
+    """Hashes of both halves of a line, and of the places they have in a line one unit shorter.
+
+    Each stands for a change in the other half: the second half comes first.
+    """
+    n, keys = len(units), []
+    for out in (0, 1):
+        middle = (n - out) // 2
+        for half, part in enumerate((units[middle + out :], units[:middle])):
+            text = part if isinstance(part, str) else " ".join(part)
+            keys.append(xxhash.xxh64_intdigest(text, 2 * (n - out) + half))
+    return keys
+
+
+def surroundings(units: list[str] | str, key: int) -> list[tuple[int, int]]:
+    """``(hash, role)`` of what surrounds every place in the half that ``half_keys(units)[key]`` leaves open."""
+    out, half = divmod(key, 2)
+    rest = len(units) - out
+    first, stop = (rest // 2, rest + 1) if half else (0, rest // 2)  # the end of the line is a place too
+    before = running_hashes(units, int(isinstance(units, str)), stop)[first:]
+    after = running_hashes(units[::-1], 2, rest - first + 1)[::-1]
+    found = []
+    for p, start, end in zip(range(first, stop), before, after, strict=False):
+        repeated = units[p : p + 1] == units[p + 1 : p + 2]
+        role = GAP if not out else REPEATED_UNIT if repeated else UNIT
+        found.append(((start * 0x9E3779B97F4A7C15 + end) % (1 << 64), role))
+    return found
+
+
+def running_hashes(units: list[str] | str, seed: int, count: int) -> list[int]:
+    """Hashes of the first 0, 1, 2 ... units, ``count`` in all."""
+    state = xxhash.xxh64(seed=seed)
+    found = [state.intdigest()]
+    for unit in units[: count - 1]:
+        state.update(unit + " ")
+        found.append(state.intdigest())
+    return found
 
 
 def within_edits(a: list[str] | str, b: list[str] | str, most: int) -> bool:
@@ -135,8 +117,7 @@ def within_edits(a: list[str] | str, b: list[str] | str, most: int) -> bool:
 
 
 def _lines(text_col: str):
-    text = F.regexp_replace(F.coalesce(text_col, F.lit("")), "[\t\r\x0b\x0c ]{2,}|[\t\r\x0b\x0c]", " ")
-    return F.transform(F.split(text, "\n"), lambda line: F.btrim(line))
+    return F.transform(F.split(F.coalesce(text_col, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\r\x0b\x0c")))
 
 
 def _link_lines(docs: DataFrame, word_lines: int, min_chars: int) -> DataFrame:
@@ -144,37 +125,36 @@ def _link_lines(docs: DataFrame, word_lines: int, min_chars: int) -> DataFrame:
     lines = docs.select(F.explode(_lines("text")).alias("line")).filter(F.length("line") >= min_chars)
     hashed = lines.select("line", F.xxhash64("line").alias("hash"))
 
-    def quarters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([half_keys(line_units(line, word_lines)) for line in batch["line"].to_pylist()], np.uint64).reshape(-1, 4)
+
+    def halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Surroundings(line_units(line, word_lines)).quarters() for line in batch["line"].to_pylist()]
-            keys = np.array([key for line in found for key, *_ in line], np.uint64).view("i8")
-            out = np.array([out for line in found for _, out, *_ in line], np.int8)
-            hashes = np.repeat(batch["hash"].to_numpy(), 2 * PARTS)
+            keys, hashes = keys_of(batch).ravel().view("i8"), np.repeat(batch["hash"].to_numpy(), 4)
+            out = np.tile(np.array([0, 0, 1, 1], np.int8), batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(hashes), pa.array(out)], ["key", "hash", "out"])
 
     shared = (
-        hashed.mapInArrow(quarters, "key long, hash long, out tinyint")
+        hashed.mapInArrow(halves, "key long, hash long, out tinyint")
         .groupBy("key")
         .agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("out").alias("out"))
         .filter("low < high AND out = 1")
     )
     bitmap = docs.sparkSession.sparkContext.broadcast(hash_bitmap(shared, "key"))
 
-    def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [Surroundings(line_units(line, word_lines)).quarters() for line in batch["line"].to_pylist()]
-            keys = np.array([key for line in found for key, *_ in line], np.uint64)
-            yield batch.filter(pa.array(in_bitmap(bitmap.value, keys).reshape(-1, 2 * PARTS).any(axis=1)))
+            hits = in_bitmap(bitmap.value, keys_of(batch).ravel()).reshape(-1, 4)
+            yield batch.filter(pa.array(hits.any(axis=1)))
 
-    texts = stage(hashed.mapInArrow(crowded, "line string, hash long").dropDuplicates(["hash"]), "candidate-lines")
+    texts = stage(hashed.mapInArrow(sharing, "line string, hash long").dropDuplicates(["hash"]), "candidate-lines")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for line, own in zip(batch["line"].to_pylist(), batch["hash"].to_pylist(), strict=True):
-                around = Surroundings(line_units(line, word_lines))
-                quarters = around.quarters()
-                hits = in_bitmap(bitmap.value, np.array([q[0] for q in quarters], np.uint64))
-                found = [place for q, hit in zip(quarters, hits, strict=True) if hit for place in around.places(*q[1:])]
+            hits = in_bitmap(bitmap.value, keys_of(batch).ravel()).reshape(-1, 4)
+            for line, own, hit in zip(batch["line"].to_pylist(), batch["hash"].to_pylist(), hits, strict=True):
+                units = line_units(line, word_lines)
+                found = [place for key in np.flatnonzero(hit) for place in surroundings(units, int(key))]
                 links = np.array([link for link, _ in found], np.uint64).view("i8")
                 roles = np.array([role for _, role in found], np.int8)
                 yield pa.RecordBatch.from_arrays(

@@ -150,7 +150,7 @@ def test_line_classes_match_all_pairs(spark):
 
 def test_a_long_line_with_one_word_changed(spark):
     words = [f"word{n}" for n in range(30)]
-    texts = [" ".join(words), " ".join([*words[:9], "another", *words[10:]]), "  ".join(words[1:]), " ".join(words[:15])]
+    texts = [" ".join(words), " ".join([*words[:9], "another", *words[10:]]), "  ".join([" ".join(words[:9]), " ".join(words[9:])]), " ".join(words[:15])]
     got = {r.doc_id: r.n_dropped for r in line_dedup.repeated_lines(rows(spark, texts)).collect()}
     assert got == {1: 0, 2: 1, 3: 1, 4: 0}
 
