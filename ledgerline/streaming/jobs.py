@@ -153,10 +153,14 @@ def stream_orders_after_account_change(
     """Start a query appending :func:`orders_after_account_change` to a Parquet table.
 
     The state of both streams grows with them and is kept in RocksDB, on disk.
-    It is saved together with the sources' progress, so a restart goes on
-    without lost or repeated alerts.
+    State format 3 has one store per partition of the join instead of four,
+    each of which takes some 5 MB however few its rows.  State is saved
+    together with the sources' progress, so a restart goes on without lost or
+    repeated alerts.
     """
-    orders_stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    conf = orders_stream.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    conf.set("spark.sql.streaming.join.stateFormatVersion", "3")
     return (
         orders_after_account_change(orders_stream, accounts_stream)
         .writeStream.format("parquet")

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from ledgerline import catalog
 from ledgerline.plans import activity, ledger, retention
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
@@ -154,6 +155,15 @@ def test_alerts_do_not_depend_on_arrival(spark, tmp_path):
     assert seen == [0, 1, 4]
 
 
+def test_alerts_read_tables_of_many_files(spark, tmp_path):
+    orders = placed(spark, [("A", T), ("B", T + HOUR), ("C", T - HOUR)])
+    orders.repartition(3).write.parquet(str(tmp_path / "sales_orders.parquet"))
+    changes = spark.createDataFrame([account("A"), account("B"), account("C")], ACCOUNT_SCHEMA)
+    changes.repartition(3).write.partitionBy("customer_id").parquet(str(tmp_path / "customer_accounts.parquet"))
+    got = catalog.streaming_orders_after_account_change(spark, str(tmp_path))
+    assert rows_of(got) == [("O0", "A", T, T), ("O1", "B", T + HOUR, T)]
+
+
 def test_profiles_of_one_person_are_merged(spark, tmp_path):
     home = ("1 St", None, None, None, "PT")
     rows = [
