@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline import catalog
 from ledgerline.plans import customers as cust
 from ledgerline.plans import orders as ords
 from ledgerline.plans import records as recs
@@ -138,6 +139,16 @@ def test_streaming_record_parse_loads_each_text_once(spark, data_root, tmp_path)
     assert ok, (a[:3], b[:3])
 
 
+def test_streaming_record_parse_reads_a_table_of_many_files(spark, tmp_path):
+    text = "O{},C1,PROD-00001,Desk,Office,2,1.50,3.00,2024-01-15 10:20:30,North,Ann"
+    values = [text.format(n % 7) for n in range(9)] + ["not a record"]      # two texts come twice
+    lines = spark.createDataFrame([(f"f{n % 3}", n, v) for n, v in enumerate(values)],
+                                  "source_file string, line_no long, value string")
+    lines.repartition(3).write.parquet(str(tmp_path / "record_lines.parquet"))
+    got = catalog.streaming_record_parse(spark, str(tmp_path))
+    assert sorted(r.order_id for r in got.collect()) == [f"O{n}" for n in range(7)]
+
+
 def test_hourly_watermark_drops_rows_for_closed_hours(spark, tmp_path):
     t = dt.datetime(2024, 1, 1, 10, 0)
     m = dt.timedelta(minutes=1)
