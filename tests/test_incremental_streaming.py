@@ -117,6 +117,14 @@ def test_streaming_summary_restates_corrections_and_restarts(spark, data_root, t
     assert ok, (a, b)
 
 
+def test_streaming_summary_reads_a_table_of_many_files(spark, tmp_path):
+    orders = made_up_orders(spark)
+    orders.repartition(3).write.parquet(str(tmp_path / "sales_orders.parquet"))
+    got = rows_of(catalog.streaming_sales_summary(spark, str(tmp_path)))
+    ok, a, b = same_multiset(got, rows_of(ords.sales_summary(orders)))
+    assert ok, (a, b)
+
+
 def test_streaming_record_parse_loads_each_text_once(spark, data_root, tmp_path):
     lines = spark.read.parquet(str(data_root / "odd" / "record_lines.parquet"))
     stream_dir = tmp_path / "lines"
