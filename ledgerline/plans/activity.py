@@ -70,19 +70,37 @@ def _joined_up(spans: DataFrame, keys: list[str], minutes: int) -> DataFrame:
     )
 
 
+def orders_near_others(orders: DataFrame, minutes: int) -> DataFrame:
+    """``(customer_id, day, order_ts, amount)`` without orders that surely have no other of the customer nearby.
+
+    Orders are compared within their day.  The first and last of a day may have
+    a neighbour in another one if midnight is near enough.
+    """
+    by_time = Window.partitionBy("customer_id", "day").orderBy("order_ts")
+    before = F.coalesce(F.lag("order_ts").over(by_time), F.col("day").cast("timestamp_ntz"))
+    after = F.coalesce(F.lead("order_ts").over(by_time), F.date_add("day", 1).cast("timestamp_ntz"))
+    nearest = F.least(F.col("order_ts") - before, after - F.col("order_ts"))
+    return (
+        orders.select("customer_id", F.to_date("order_ts").alias("day"), "order_ts", "amount")
+        .withColumn("nearest", nearest)
+        .filter(F.col("nearest") <= F.make_dt_interval(mins=F.lit(minutes)))
+        .drop("nearest")
+    )
+
+
 def customer_order_bursts(orders: DataFrame, minutes: int = 30) -> DataFrame:
     """Two or more orders of a customer, each at most ``minutes`` after the one before.
 
     Bursts are found per customer and day.  Only a day's first and last can go
     on in a neighbouring day, so only those are compared per customer: an
     account with a tenth of all orders is spread over as many tasks as it has
-    days.
+    days.  Most orders stand alone; they are left out first, so that a task
+    sorts its orders once and groups only the others.
     """
-    spans = (
-        ords.clean_sales(orders)
-        .filter(F.col("order_ts").isNotNull())
-        .select("customer_id", F.to_date("order_ts").alias("day"), F.col("order_ts").alias("first_order_at"),
-                F.col("order_ts").alias("last_order_at"), F.lit(1).alias("orders"), F.col("amount").alias("total_amount"))
+    placed = ords.clean_sales(orders).filter(F.col("order_ts").isNotNull())
+    spans = orders_near_others(placed, minutes).select(
+        "customer_id", "day", F.col("order_ts").alias("first_order_at"), F.col("order_ts").alias("last_order_at"),
+        F.lit(1).alias("orders"), F.col("amount").alias("total_amount"),
     )
     daily = _joined_up(spans, ["customer_id", "day"], minutes)
     of_day = Window.partitionBy("customer_id", "day")

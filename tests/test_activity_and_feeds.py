@@ -54,6 +54,17 @@ def test_bursts_match_a_plain_version(spark):
     assert rows_of(activity.customer_order_bursts(placed(spark, rows))) == sorted(want, key=str)
 
 
+def test_orders_that_stand_alone_are_left_out_before_grouping(spark):
+    alone = [("A", T + 12 * HOUR), ("A", T + 13 * HOUR), ("B", T + 31 * MINUTE), ("B", T + DAY - 31 * MINUTE)]
+    near = [("A", T + 15 * HOUR), ("A", T + 15 * HOUR + 30 * MINUTE), ("C", T + 9 * HOUR), ("C", T + 9 * HOUR)]
+    midnight = [("D", T + DAY - 15 * MINUTE), ("D", T + DAY + 15 * MINUTE)]
+    got = activity.orders_near_others(placed(spark, alone + near + midnight), 30)
+    assert rows_of(got.select("customer_id", "order_ts")) == sorted(near + midnight, key=str)
+    # With pauses of up to two days, neighbours can be days apart.
+    far = [("A", T + HOUR), ("A", T + 2 * DAY), ("B", T)]
+    assert rows_of(activity.customer_order_bursts(placed(spark, far), 2 * 24 * 60)) == [("A", T + HOUR, T + 2 * DAY, 2, 2.0)]
+
+
 def test_subtotals_tell_missing_values_from_totals(spark):
     got = activity.sales_report_with_subtotals(placed(spark, [("A", T, "N", 1.0), ("A", None, "N", 2.0), ("B", T, None, 9.0)]))
     months = {(r.order_month, r.all_months): tuple(r)[6:] for r in got.filter("region = 'N' AND product = 'p'").collect()}
