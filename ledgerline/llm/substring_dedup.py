@@ -10,10 +10,11 @@ once.  A gram's cells hold at least the number of documents with any of its
 windows, so a window that two documents share always has two cells of 2 or more.
 
 The second pass reads the texts again and takes only windows estimated
-repeated.  They are grouped exactly, by 128 bits of hashes: first as segments
-of neighbouring windows, then one by one where a gram has different segments.
-The sketch has a fixed size; when it fills up, more windows go through the
-exact grouping and the result stays the same.
+repeated.  They are grouped exactly, by 128 bits of hashes, as segments of
+neighbouring windows.  Only where documents have different segments with one
+gram does a third pass hash their windows, to group them one by one.  The
+sketch has a fixed size; when it fills up, more segments go through the exact
+grouping and the result stays the same.
 
 A NULL text has no words.  Documents without an id count as later than all
 others, and keep what they share with each other only.
@@ -21,7 +22,7 @@ others, and keep what they share with each other only.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,17 +68,19 @@ def _cell_rows(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "cell long")
 
 
-def _repeated_segments(texts: DataFrame, width: int, sketch) -> DataFrame:
-    """``(gram, segment, rank, text_key, start, windows)`` where the sketch says that a window may repeat.
+def _chosen_segments(texts: DataFrame, width: int, chosen: Callable[[np.ndarray], np.ndarray], windows: bool = False) -> DataFrame:
+    """``(gram, segment, rank, text_key, start, size)`` of the segments with ``chosen`` grams.
 
-    ``windows`` holds a hash of each of the segment's windows.
+    With ``windows`` the last three give way to a hash of each of the segment's windows.
     """
-    names = ["gram", "segment", "rank", "text_key", "start", "windows"]
+    names = ["gram", "segment", "rank"] + (["windows"] if windows else ["text_key", "start", "size"])
 
     def table(found: list[tuple]) -> pa.RecordBatch:
-        *columns, sizes, hashes = (np.concatenate(c) for c in zip(*found, strict=True))
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        arrays = [pa.array(c.view("i8")) for c in columns] + [pa.ListArray.from_arrays(offsets, hashes.view("i8"))]
+        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+        arrays = [pa.array(c.view("i8")) for c in columns[: 3 if windows else 6]]
+        if windows:
+            offsets = np.concatenate([[0], np.cumsum(columns[3])]).astype(np.int32)
+            arrays.append(pa.ListArray.from_arrays(offsets, columns[4].view("i8")))
         return pa.RecordBatch.from_arrays(arrays, names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,14 +89,15 @@ def _repeated_segments(texts: DataFrame, width: int, sketch) -> DataFrame:
             for text, rank, key in zip(*(batch[c].to_pylist() for c in ("text", "rank", "text_key")), strict=True):
                 words = _word_hashes(text)
                 grams, starts, sizes = window_segments(words, width, gram_length(width))
-                wanted = in_bitmap(sketch.value, sketch_cells(grams)).all(axis=0)
+                wanted = chosen(grams)
                 if not wanted.any():
                     continue
-                hashes = window_hashes(words, width)[np.repeat(wanted, sizes)]
+                hashes = [window_hashes(words, width)[np.repeat(wanted, sizes)]] if windows else []
                 grams, starts, sizes = grams[wanted], starts[wanted], sizes[wanted]
                 pieces = (words[a:b].tobytes() for a, b in zip(starts, starts + sizes + width - 1, strict=True))
                 segments = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
-                found.append((grams, segments, np.full(len(grams), rank), np.full(len(grams), key), starts, sizes, hashes))
+                place = [] if windows else [np.full(len(grams), key), starts]
+                found.append((grams, segments, np.full(len(grams), rank), *place, sizes, *hashes))
                 rows += len(grams)
                 if rows >= _BATCH:
                     yield table(found)
@@ -101,27 +105,31 @@ def _repeated_segments(texts: DataFrame, width: int, sketch) -> DataFrame:
         if found:
             yield table(found)
 
-    return texts.mapInArrow(run, "gram long, segment long, rank long, text_key long, start long, windows array<long>")
+    return texts.mapInArrow(run, ", ".join(f"{n} {'array<long>' if n == 'windows' else 'long'}" for n in names))
 
 
-def _first_holders(found: DataFrame) -> DataFrame:
-    """``(gram, segment, holders)``: the smallest rank that holds each of the segment's windows.
+def _given_up(texts: DataFrame, found: DataFrame, width: int) -> DataFrame:
+    """``(gram, segment, first, places)`` of the segments that some document has to give up.
 
-    One rank stands for all windows of a segment whose gram has no other segment.
-    Only segments that some document has to give up are returned.
+    Documents after the ``first`` holder give up all of the segment.  The first
+    one gives up the windows at ``places``, which an earlier document holds in
+    another segment; NULL stands for none.
     """
     ranks = [F.min("rank").alias("first"), F.max("rank").alias("last")]
-    segments = stage(found.groupBy("gram", "segment").agg(*ranks, F.first("windows").alias("windows")), "distinct-segments")
-    mixed = stage(segments.groupBy("gram").count().filter("count > 1").select("gram"), "mixed-grams")
-    windows = segments.join(mixed, "gram").select("gram", "segment", "first", F.posexplode("windows").alias("place", "window"))
+    segments = stage(found.groupBy("gram", "segment").agg(*ranks), "distinct-segments")
+    grams = segments.groupBy("gram").agg(F.count("*").alias("variants"), F.min("first").alias("first"), F.max("first").alias("last"))
+    # The leading bits of chosen grams are mostly zeros, as the smallest hashes are chosen.
+    mixed = grams.filter("variants > 1 AND first < last").select(F.shiftleft("gram", 32).alias("gram"))
+    bitmap = texts.sparkSession.sparkContext.broadcast(hash_bitmap(mixed, "gram"))
+    pieces = _chosen_segments(texts, width, lambda grams: in_bitmap(bitmap.value, grams << np.uint64(32)), windows=True)
+    distinct = pieces.groupBy("gram", "segment").agg(F.min("rank").alias("first"), F.first("windows").alias("windows"))
     # Written first, so that the join can split a window that very many segments hold.
-    windows = stage(windows, "mixed-windows")
-    holders = stage(windows.groupBy("gram", "window").agg(F.min("first").alias("holder")), "window-holders")
-    placed = windows.join(holders, ["gram", "window"]).groupBy("gram", "segment")
-    each = placed.agg(F.array_sort(F.collect_list(F.struct("place", "holder"))).alias("each"))
-    known = segments.join(each, ["gram", "segment"], "left")
-    holder = F.coalesce(F.col("each.holder"), F.array("first"))
-    return known.select("gram", "segment", "last", holder.alias("holders")).filter("last > array_min(holders)").drop("last")
+    windows = stage(distinct.select("gram", "segment", "first", F.posexplode("windows").alias("place", "window")), "mixed-windows")
+    holders = windows.groupBy("gram", "window").agg(F.min("first").alias("holder"), F.max("first").alias("last"))
+    holders = stage(holders.filter("holder < last").drop("last"), "window-holders")
+    earlier = windows.join(holders, ["gram", "window"]).filter("holder < first").groupBy("gram", "segment", "first")
+    places = earlier.agg(F.collect_list("place").alias("places"))
+    return segments.filter("first < last").drop("last").join(places, ["gram", "segment", "first"], "full")
 
 
 def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 50) -> DataFrame:
@@ -135,14 +143,15 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     cells = _cell_rows(texts, width).groupBy("cell").count().filter("count > 1")
     sketch = docs.sparkSession.sparkContext.broadcast(hash_bitmap(cells, "cell"))
-    found = stage(_repeated_segments(texts.drop("doc_id"), width, sketch), "repeated-segments")
-    holders = stage(_first_holders(found), "first-holders")
-    given_up = F.transform("holders", lambda holder: holder < F.col("rank"))
+    texts_by_rank = texts.drop("doc_id")
+    repeated = _chosen_segments(texts_by_rank, width, lambda grams: in_bitmap(sketch.value, sketch_cells(grams)).all(axis=0))
+    found = stage(repeated, "repeated-segments")
+    given_up = stage(_given_up(texts_by_rank, found, width), "given-up-segments")
+    places = F.when(F.col("rank") == F.col("first"), F.col("places"))
     runs = (
-        found.select("gram", "segment", "rank", "text_key", "start", F.size("windows").alias("size"))
-        .join(holders, ["gram", "segment"])
-        .select("rank", "text_key", F.struct("start", "size", given_up.alias("repeated")).alias("run"))
-        .filter(F.exists("run.repeated", lambda repeated: repeated))
+        found.join(given_up, ["gram", "segment"])
+        .filter("rank > first OR places IS NOT NULL")
+        .select("rank", "text_key", F.struct("start", "size", places.alias("places")).alias("run"))
         .groupBy("rank", "text_key")
         .agg(F.collect_set("run").alias("runs"))
     )
@@ -154,7 +163,7 @@ def drop_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 words = text.split()
                 change = np.zeros(len(words) + 1, np.int64)
                 for run in runs or ():
-                    at = run["start"] + np.flatnonzero(np.broadcast_to(run["repeated"], run["size"]))
+                    at = run["start"] + np.array(run["places"] or range(run["size"]))
                     change[at] += 1
                     change[at + width] -= 1
                 kept = [word for word, gone in zip(words, np.cumsum(change).tolist(), strict=False) if not gone] if runs else words

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from hashlib import sha256
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import centroids, merkle, substring_dedup
+from ledgerline.llm.staging import stage
 
 DOCS = "doc_id long, text string, rank string"  # rank clashes with a name the operator uses
 
@@ -53,6 +56,22 @@ def test_a_full_sketch_changes_nothing(spark, monkeypatch):
     check_windows(spark, [(1, text), (2, "new " + text), (3, " ".join(map(str, range(100, 140))))], 10)
 
 
+def test_whole_copies_take_less_disk_than_their_text(spark, monkeypatch):
+    sizes = []
+
+    def measured(df, name):
+        table = stage(df, name)
+        sizes.extend(os.path.getsize(urlparse(file).path) for file in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "stage", measured)
+    text = " ".join(map(str, range(100_000, 120_000)))
+    docs = spark.createDataFrame([(doc, text, "x") for doc in range(5)], DOCS).repartition(5, "doc_id")
+    removed = {r.doc_id: r.n_removed for r in substring_dedup.drop_repeated_windows(docs).collect()}
+    assert removed == {0: 0} | dict.fromkeys(range(1, 5), 20_000)
+    assert sum(sizes) < 5 * len(text) / 2
+
+
 def test_white_space_other_than_blanks_parts_words(spark):
     docs = spark.createDataFrame([(1, "a\tb\n\vc\f\r d e", "x")], DOCS)
     assert tuple(substring_dedup.drop_repeated_windows(docs, width=2).first()) == (1, 4, 0, "a b c d e")
